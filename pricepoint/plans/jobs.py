@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepoint.functions.fiscal import fiscal_attributes
-from pricepoint.operators import kpis, pricing
+from pricepoint.operators import clustering, forecast, kpis, legacy, pricing, quality, reports
 from pricepoint.operators.conform import CONFORMED_PRICE_COLUMNS, CONFORMED_SALES_COLUMNS
 from pricepoint.plans.inputs import RetailInputs
+from pricepoint.sources import raw
 
 # The moment used by the point-in-time price report when none is given.
 DEFAULT_AS_OF = "2020-06-01 00:00:00"
@@ -122,3 +123,99 @@ def top_profit_stores_quarter(spark: SparkSession, source_dir: str) -> DataFrame
 
 def daily_profit_pct(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.daily_profit_pct(_enriched(spark, source_dir))
+
+
+# --- data quality ----------------------------------------------------------------
+
+def unpriced_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unpriced_sales(RetailInputs(spark, source_dir).priced_sales)
+
+
+def repriced_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RetailInputs(spark, source_dir)
+    return quality.repriced_sale_days(inputs.conformed_sales, inputs.pricing_changes,
+                                      inputs.bucket_seconds)
+
+
+def store_currency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.store_currency_check(RetailInputs(spark, source_dir).conformed_sales)
+
+
+def live_event_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RetailInputs(spark, source_dir)
+    return quality.live_event_rejects(inputs.sales_events, inputs.price_events)
+
+
+# --- the original event report chain ---------------------------------------------
+
+def _events(spark: SparkSession, source_dir: str):
+    inputs = RetailInputs(spark, source_dir)
+    return inputs.price_events, inputs.sales_events, spark.conf.get("spark.sql.session.timeZone")
+
+
+def legacy_item_day_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.item_day_count(*_events(spark, source_dir))
+
+
+def legacy_item_price_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.item_price_count(*_events(spark, source_dir))
+
+
+def legacy_item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.item_totals(*_events(spark, source_dir))
+
+
+def legacy_store_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.store_totals(*_events(spark, source_dir))
+
+
+def legacy_dated_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.dated_totals(*_events(spark, source_dir))
+
+
+def legacy_daily_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.daily_total(*_events(spark, source_dir))
+
+
+# --- dashboard reports ------------------------------------------------------------
+
+def price_by_minute(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.price_by_minute(*_events(spark, source_dir))
+
+
+def price_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.box_stats(price_by_minute(spark, source_dir))
+
+
+def price_box_stats_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.box_stats_approx(price_by_minute(spark, source_dir))
+
+
+def extract_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.extract_measures(*_events(spark, source_dir))
+
+
+# --- cars and demand ---------------------------------------------------------------
+
+def _cars(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RetailInputs(spark, source_dir).read(raw.CAR_SPECS)
+
+
+def car_numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.numeric_summary(_cars(spark, source_dir), clustering.CAR_NUMERIC)
+
+
+def car_cluster_centers(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = clustering.feature_rows(_cars(spark, source_dir), clustering.CAR_FEATURES)
+    model = clustering.fit_kmeans(rows, clustering.CAR_FEATURES, k=4)
+    return clustering.centers_frame(spark, model, clustering.CAR_FEATURES)
+
+
+def car_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = clustering.feature_rows(_cars(spark, source_dir), clustering.CAR_FEATURES)
+    model = clustering.fit_kmeans(rows, clustering.CAR_FEATURES, k=4)
+    return clustering.assign(model, rows, clustering.CAR_FEATURES)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_next_week(RetailInputs(spark, source_dir).conformed_sales)
