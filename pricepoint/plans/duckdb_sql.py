@@ -218,3 +218,85 @@ def statement(final_sql: str, *deps: str) -> str:
 def step_statement(name: str) -> str:
     """The statement of one shared step on its own."""
     return statement(f"SELECT * FROM {name}", name)
+
+
+def _period_cols(grain: str) -> tuple[str, str, str]:
+    """(select list, group list, not-null condition) of a reporting grain."""
+    return {
+        "day": ("sale_date AS day", "sale_date", "sale_date IS NOT NULL"),
+        "week": ("year_week_number", "year_week_number", "year_week_number IS NOT NULL"),
+        "month": ("fiscal_year, month_number", "fiscal_year, month_number",
+                  "fiscal_year IS NOT NULL AND month_number IS NOT NULL"),
+        "quarter": ("fiscal_year, quarter_number", "fiscal_year, quarter_number",
+                    "fiscal_year IS NOT NULL AND quarter_number IS NOT NULL"),
+    }[grain]
+
+
+def sales_totals_sql(grain: str) -> str:
+    sel, grp, present = _period_cols(grain)
+    return statement(f"""
+SELECT {sel}, sum(quantity) AS units,
+       coalesce(sum(quantity) FILTER (WHERE sale_price IS NULL), 0) AS unpriced_units,
+       sum(revenue_usd) AS revenue_usd
+FROM enriched_sales WHERE {present} GROUP BY {grp}""", "enriched_sales")
+
+
+def top_profit_sql(grain: str, entity: str) -> str:
+    sel, grp, present = _period_cols(grain)
+    out = [c.split(" AS ")[-1].strip() for c in sel.split(",")]
+    return statement(f"""
+SELECT {', '.join(out)}, CAST(rank AS INTEGER) AS rank, {entity}, profit_usd FROM (
+  SELECT *, row_number() OVER (PARTITION BY {', '.join(out)}
+                               ORDER BY profit_usd DESC NULLS LAST, {entity}) AS rank
+  FROM (SELECT {sel}, {entity}, sum(profit_usd) AS profit_usd FROM enriched_sales
+        WHERE profit_usd IS NOT NULL AND {entity} IS NOT NULL AND {present}
+        GROUP BY {grp}, {entity}))
+WHERE rank <= 5""", "enriched_sales")
+
+
+def top_categories_sql(measure: str) -> str:
+    return statement(f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, department_number, department_category_number, value
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY value DESC NULLS LAST,
+                                   department_number, department_category_number) AS rank
+      FROM (SELECT sale_date AS day, department_number, department_category_number,
+                   sum({measure}) AS value
+            FROM enriched_sales
+            WHERE department_number IS NOT NULL AND department_category_number IS NOT NULL
+              AND sale_date IS NOT NULL
+            GROUP BY ALL))
+WHERE rank <= 5""", "enriched_sales")
+
+
+DAILY_PROFIT_PCT = """
+SELECT day, revenue_usd, cost_usd, profit_usd,
+       CASE WHEN cost_usd <> 0 THEN 100 * profit_usd / cost_usd END AS profit_pct
+FROM (SELECT sale_date AS day, sum(revenue_usd) AS revenue_usd, sum(cost_usd) AS cost_usd,
+             sum(profit_usd) AS profit_usd
+      FROM enriched_sales WHERE profit_usd IS NOT NULL AND sale_date IS NOT NULL
+      GROUP BY sale_date)
+"""
+
+
+def report_statements() -> dict[str, str]:
+    """DuckDB statements keyed by report name."""
+    out = {
+        "history_live_sales": step_statement("conformed_sales"),
+        "history_live_prices": step_statement("conformed_prices"),
+        "price_asof_join": step_statement("priced_sales"),
+        "clean_item_keys": step_statement("clean_items"),
+        "enrich_sales": step_statement("enriched_sales"),
+        "daily_profit_pct": statement(DAILY_PROFIT_PCT, "enriched_sales"),
+        "top_categories_amount": top_categories_sql("revenue_usd"),
+        "top_categories_quantity": top_categories_sql("quantity"),
+    }
+    for grain in ("day", "week", "quarter"):
+        out[f"sales_totals_{grain}"] = sales_totals_sql(grain)
+        out[f"top_profit_items_{grain}"] = top_profit_sql(grain, "item_id")
+    for grain in ("day", "week", "month", "quarter"):
+        out[f"top_profit_stores_{grain}"] = top_profit_sql(grain, "store_id")
+    out.update(EXTRA_REPORTS)
+    return out
+
+
+EXTRA_REPORTS: dict[str, str] = {}
