@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepoint.functions.fiscal import fiscal_attributes
-from pricepoint.operators import clustering, forecast, kpis, legacy, pricing, quality, reports
+from pricepoint.operators import (clustering, conform, dimensions, forecast, kpis, legacy,
+                                  pricing, quality, reports)
 from pricepoint.operators.conform import CONFORMED_PRICE_COLUMNS, CONFORMED_SALES_COLUMNS
+from pricepoint.plans import warehouse_jobs
 from pricepoint.plans.inputs import RetailInputs
+from pricepoint.session import work_root
 from pricepoint.sources import raw
+from pricepoint.sources.warehouse import CatalogDatabase, Warehouse
 
 # The moment used by the point-in-time price report when none is given.
 DEFAULT_AS_OF = "2020-06-01 00:00:00"
@@ -219,3 +223,115 @@ def car_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_next_week(RetailInputs(spark, source_dir).conformed_sales)
+
+
+# --- warehouse loads ---------------------------------------------------------------
+
+def _fresh_warehouse(spark: SparkSession, purpose: str):
+    """A new warehouse and staging database below the session's work folder."""
+    root = work_root(spark)
+    warehouse = Warehouse.fresh(spark, root, purpose)
+    database = CatalogDatabase(Warehouse(spark, warehouse.name + "_db",
+                                         warehouse.location + "_db"))
+    return warehouse, database
+
+
+def _dimension_load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    warehouse, database = _fresh_warehouse(spark, f"{name}_load")
+    return warehouse_jobs.load_dimension_table(
+        RetailInputs(spark, source_dir).lines(name), dimensions.SPECS[name], warehouse, database)
+
+
+def calendar_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dimension_load(spark, source_dir, "calendar")
+
+
+def department_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dimension_load(spark, source_dir, "department")
+
+
+def store_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dimension_load(spark, source_dir, "store")
+
+
+def currency_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dimension_load(spark, source_dir, "currency")
+
+
+def item_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dimension_load(spark, source_dir, "item")
+
+
+def price_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    warehouse, _ = _fresh_warehouse(spark, "price_history_load")
+    return warehouse_jobs.load_history_table(
+        RetailInputs(spark, source_dir).read(raw.PRICE_HISTORY),
+        conform.PRICE_HISTORY_FIELDS, warehouse, "price_history", "business_date")
+
+
+def sales_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    warehouse, _ = _fresh_warehouse(spark, "sales_history_load")
+    return warehouse_jobs.load_history_table(
+        RetailInputs(spark, source_dir).read(raw.SALES_HISTORY),
+        conform.SALES_HISTORY_FIELDS, warehouse, "sales_history", "scan_date")
+
+
+def _events_import(spark: SparkSession, source_dir: str, table: str, key: str) -> DataFrame:
+    warehouse, database = _fresh_warehouse(spark, f"{table}_import")
+    database.overwrite(RetailInputs(spark, source_dir).read(table), table)
+    return warehouse_jobs.import_table(database, table, key, warehouse, table)
+
+
+def price_events_import(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _events_import(spark, source_dir, raw.PRICE_EVENTS, "event_id")
+
+
+def sales_events_import(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _events_import(spark, source_dir, raw.SALES_EVENTS, "sales_id")
+
+
+def load_warehouse(spark: SparkSession, source_dir: str):
+    """Run every load into one new warehouse: the five dimensions (staged
+    and promoted in its database), both histories and both event imports."""
+    warehouse, database = _fresh_warehouse(spark, "retail")
+    inputs = RetailInputs(spark, source_dir)
+    for name, spec in dimensions.SPECS.items():
+        warehouse_jobs.load_dimension_table(inputs.lines(name), spec, warehouse, database)
+    warehouse_jobs.load_history_table(inputs.read(raw.PRICE_HISTORY),
+                                      conform.PRICE_HISTORY_FIELDS, warehouse,
+                                      "price_history", "business_date")
+    warehouse_jobs.load_history_table(inputs.read(raw.SALES_HISTORY),
+                                      conform.SALES_HISTORY_FIELDS, warehouse,
+                                      "sales_history", "scan_date")
+    for table, key in ((raw.PRICE_EVENTS, "event_id"), (raw.SALES_EVENTS, "sales_id")):
+        database.overwrite(inputs.read(table), table)
+        warehouse_jobs.import_table(database, table, key, warehouse, table)
+    return warehouse, database
+
+
+# The warehouse tables written by the loads, in load order.
+WAREHOUSE_TABLES = ["calendar", "department", "item", "store", "currency", "price_history",
+                    "sales_history", "price_events", "sales_events"]
+
+
+def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    warehouse, _ = load_warehouse(spark, source_dir)
+    return warehouse_jobs.audit(warehouse, WAREHOUSE_TABLES)
+
+
+def dimension_warehouse_import(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the dimensions into the database, then import them into a second
+    warehouse in two key ranges each."""
+    _, database = _fresh_warehouse(spark, "dimension_source")
+    inputs = RetailInputs(spark, source_dir)
+    scratch, _ = _fresh_warehouse(spark, "dimension_stage")
+    for name, spec in dimensions.SPECS.items():
+        warehouse_jobs.load_dimension_table(inputs.lines(name), spec, scratch, database)
+    target, _ = _fresh_warehouse(spark, "dimension_import")
+    return warehouse_jobs.import_dimensions(spark, database, target)
+
+
+def kpi_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    warehouse, _ = _fresh_warehouse(spark, "kpi_refresh")
+    return warehouse_jobs.refresh_kpis(spark, RetailInputs(spark, source_dir).enriched_sales,
+                                       warehouse)
