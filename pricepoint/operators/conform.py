@@ -70,14 +70,10 @@ CONFORMED_SALES_COLUMNS = ["source", "sales_id", "item_id", "store_id", "sale_ts
                            "sale_date", "quantity", "scan_type", "currency_code"]
 
 
-def conform_sales(sales_history: DataFrame, sales_events: DataFrame) -> DataFrame:
-    """All sales, history and live, one row per (source, sales_id).
-
-    History copies share a ``sales_id`` and are collapsed by an aggregation on
-    that id.  History sale times combine the scan date with the ``HH:mm:ss``
-    scan time; live times are parsed from text.  Quantities keep their sign.
-    """
-    hist = (sales_history
+def conform_history_sales(sales_history: DataFrame) -> DataFrame:
+    """History sales, one row per sales_id (copies are collapsed by an
+    aggregation on the id); the sale time combines scan date and time."""
+    return (sales_history
             .dropDuplicates(["sales_id"])
             .select(F.lit("history").alias("source"), "sales_id", "item_id", "store_id",
                     date_and_time("scan_date", "scan_time").alias("sale_ts"),
@@ -85,8 +81,12 @@ def conform_sales(sales_history: DataFrame, sales_events: DataFrame) -> DataFram
                     F.col("sold_unit_quantity").alias("quantity"),
                     F.col("scan_type").cast("int").alias("scan_type"),
                     clean_code(F.col("currency_code")).alias("currency_code")))
+
+
+def conform_live_sales(sales_events: DataFrame) -> DataFrame:
+    """Live sales with the sale time parsed from text."""
     ts = text_timestamp("sales_timestamp")
-    live = sales_events.select(
+    return sales_events.select(
         F.lit("live").alias("source"), "sales_id", "item_id", "store_id",
         ts.alias("sale_ts"),
         # The date of a UTC timestamp parsed from text is the text's own date.
@@ -94,31 +94,43 @@ def conform_sales(sales_history: DataFrame, sales_events: DataFrame) -> DataFram
         F.col("sold_unit_quantity").alias("quantity"),
         F.col("scan_type").cast("int").alias("scan_type"),
         clean_code(F.col("currency_code")).alias("currency_code"))
-    return hist.unionByName(live)
+
+
+def conform_sales(sales_history: DataFrame, sales_events: DataFrame) -> DataFrame:
+    """All sales, history and live, one row per (source, sales_id), with real
+    UTC sale times, signed quantities and cleaned currency codes."""
+    return conform_history_sales(sales_history).unionByName(conform_live_sales(sales_events))
 
 
 CONFORMED_PRICE_COLUMNS = ["source", "event_id", "item_id", "store_id", "activation_ts",
                            "prev_price_amt", "curr_price_amt"]
 
 
-def conform_prices(price_history: DataFrame, price_events: DataFrame,
-                   distinct_history: bool = True) -> DataFrame:
-    """All price changes, history and live, with a UTC activation time.
+def conform_history_prices(price_history: DataFrame, distinct: bool = True) -> DataFrame:
+    """History price changes, which carry no event id.
 
-    History rows have no event id.  ``distinct_history`` collapses exact
-    repeats of history rows; pricing does not need it because repeats never
-    change which price is in force.
+    ``distinct`` collapses exact repeats over every exported column (rows
+    that differ only in, say, the change reason all stay); pricing does not
+    need it because repeats never change which price is in force.
     """
-    if distinct_history:
-        # Distinct over every exported column: rows that differ only in, say,
-        # the change reason are different history rows and all stay.
+    if distinct:
         price_history = price_history.distinct()
-    hist = price_history.select(
+    return price_history.select(
         F.lit("history").alias("source"), F.lit(None).cast("bigint").alias("event_id"),
         "item_id", "store_id", F.col("price_chng_activation_ts").alias("activation_ts"),
         "prev_price_amt", "curr_price_amt")
-    live = price_events.select(
+
+
+def conform_live_prices(price_events: DataFrame) -> DataFrame:
+    """Live price changes with the activation time parsed from text."""
+    return price_events.select(
         F.lit("live").alias("source"), "event_id", "item_id", "store_id",
         text_timestamp("price_chng_activation_ts").alias("activation_ts"),
         "prev_price_amt", "curr_price_amt")
-    return hist.unionByName(live)
+
+
+def conform_prices(price_history: DataFrame, price_events: DataFrame,
+                   distinct_history: bool = True) -> DataFrame:
+    """All price changes, history and live, with a UTC activation time."""
+    return (conform_history_prices(price_history, distinct_history)
+            .unionByName(conform_live_prices(price_events)))

@@ -79,11 +79,12 @@ def usd_measures(quantity, price, rate, unit_cost) -> list:
 
 
 def enrich_sales(priced: DataFrame, items: DataFrame, currencies: DataFrame,
-                 calendar: DataFrame) -> DataFrame:
+                 calendar: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach category, cost, rate and fiscal periods; compute USD measures.
 
     ``items`` is the output of :func:`clean_item_keys`; ``currencies`` and
-    ``calendar`` are loaded dimension rows.
+    ``calendar`` are loaded dimension rows; ``keep`` names further columns
+    of ``priced`` to carry through.
     """
     item_cols = items.select("item_id", "department_number",
                              "department_category_number", "unit_cost")
@@ -98,4 +99,4 @@ def enrich_sales(priced: DataFrame, items: DataFrame, currencies: DataFrame,
         "source", "sales_id", "sale_date", "item_id", "store_id", "quantity", "sale_price",
         "department_number", "department_category_number", "unit_cost", "usd_rate",
         "year_week_number", "fiscal_year", "month_number", "quarter_number",
-        *usd_measures(q, p, r, c))
+        *usd_measures(q, p, r, c), *keep)

@@ -17,9 +17,10 @@ from pricepoint.operators import (clustering, conform, dimensions, forecast, kpi
 from pricepoint.operators.conform import CONFORMED_PRICE_COLUMNS, CONFORMED_SALES_COLUMNS
 from pricepoint.plans import warehouse_jobs
 from pricepoint.plans.inputs import RetailInputs
-from pricepoint.session import work_root
+from pricepoint.session import new_work_dir, work_root
 from pricepoint.sources import raw
 from pricepoint.sources.warehouse import CatalogDatabase, Warehouse
+from pricepoint.streaming.keyed import KeyedCopy
 
 # The moment used by the point-in-time price report when none is given.
 DEFAULT_AS_OF = "2020-06-01 00:00:00"
@@ -335,3 +336,22 @@ def kpi_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse, _ = _fresh_warehouse(spark, "kpi_refresh")
     return warehouse_jobs.refresh_kpis(spark, RetailInputs(spark, source_dir).enriched_sales,
                                        warehouse)
+
+
+# --- keyed copies of the live tables -------------------------------------------------
+
+def _keyed_copy(spark: SparkSession, source_dir: str, table: str, key: str) -> DataFrame:
+    """Load the live table into a new keyed copy twice; the second load
+    replaces every row by key, so the copy equals one load."""
+    rows = RetailInputs(spark, source_dir).read(table)
+    copy = KeyedCopy(spark, new_work_dir(spark, f"{table}-keyed"), key)
+    copy.load(rows)
+    return copy.load(rows)
+
+
+def sales_events_keyed_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _keyed_copy(spark, source_dir, raw.SALES_EVENTS, "sales_id")
+
+
+def price_events_keyed_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _keyed_copy(spark, source_dir, raw.PRICE_EVENTS, "event_id")

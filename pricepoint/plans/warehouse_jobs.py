@@ -19,12 +19,13 @@ from pricepoint.sources.warehouse import CatalogDatabase, JdbcDatabase, Warehous
 
 log = logging.getLogger(__name__)
 
-# Options that make a comma-delimited text table give back every value
-# exactly: quotes are doubled, spaces kept, and null told apart from "".
+# Options that make comma-delimited text give back every value exactly:
+# quotes are doubled, spaces kept, the empty string written as "" and null
+# as the marker \N (as database text dumps do), so the two stay apart.
 CSV_TEXT_OPTIONS = {
     "sep": ",", "quote": '"', "escape": '"', "header": "false",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": '""',
+    "nullValue": "\\N",
 }
 
 Database = CatalogDatabase | JdbcDatabase
@@ -65,7 +66,9 @@ def import_table(database: Database, source_table: str, split_column: str,
     if warehouse.exists(target):
         raise FileExistsError(f"warehouse table {target} already exists")
     rows = database.read_split(source_table, split_column, 2)
-    warehouse.create(rows, target, fmt="csv", options=CSV_TEXT_OPTIONS)
+    path = f"{warehouse.location}/{target}"
+    rows.write.mode("errorifexists").options(**CSV_TEXT_OPTIONS).csv(path)
+    warehouse.register(target, rows.schema, path, "csv", CSV_TEXT_OPTIONS)
     return warehouse.table(target)
 
 

@@ -57,6 +57,12 @@ class Warehouse:
         (df.write.mode("errorifexists").format(fmt).options(**(options or {}))
          .saveAsTable(self.qualified(table)))
 
+    def register(self, table: str, schema, path: str, fmt: str,
+                 options: dict[str, str] | None = None) -> None:
+        """Declare a table over files already written at ``path``."""
+        self.spark.catalog.createTable(f"{self.name}.{table}", path=path, source=fmt,
+                                       schema=schema, **(options or {}))
+
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.name))
 
