@@ -17,6 +17,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Text timestamps accepted from the live tables: yyyy-MM-dd HH:mm:ss, with an
 # optional fraction of a second and an optional T in place of the space.
 TEXT_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)$"
+# Session time-zone names that are UTC.
+UTC_NAMES = ("UTC", "Etc/UTC", "Z", "+00:00", "GMT")
 # A time of day written HH:mm:ss with two digits each.
 TIME_OF_DAY = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
@@ -48,23 +50,28 @@ def decimal_number(text: Column | str, dtype: str = "double") -> Column:
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast(dtype))
 
 
+def _utc_instant(wall_clock: Column, session_tz: str | None) -> Column:
+    """A TIMESTAMP_NTZ read as a UTC wall clock, as an instant (TIMESTAMP)."""
+    if session_tz is None or session_tz in UTC_NAMES:
+        return wall_clock.cast("timestamp")
+    return F.convert_timezone(F.lit("UTC"), F.lit(session_tz), wall_clock).cast("timestamp")
+
+
+def _session_tz() -> str | None:
+    from pyspark.sql import SparkSession
+    active = SparkSession.getActiveSession()
+    return active.conf.get("spark.sql.session.timeZone") if active else None
+
+
 def text_timestamp(text: Column | str) -> Column:
     """Read a text timestamp as UTC, independent of the session time zone.
 
-    Impossible dates and times (such as 2021-02-30 or hour 24) give null.
+    The text must match the accepted form exactly; impossible dates and
+    times (such as 2021-02-30 or hour 24) give null.
     """
     t = _c(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TEXT_TIMESTAMP, i)
-
-    return F.when(
-        t.rlike(TEXT_TIMESTAMP),
-        F.try_make_timestamp(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            part(4).cast("int"), part(5).cast("int"),
-            part(6).cast("decimal(16,6)"), F.lit("UTC")),
-    )
+    wall = F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz")
+    return F.when(t.rlike(TEXT_TIMESTAMP), _utc_instant(wall, _session_tz()))
 
 
 def date_and_time(day: Column | str, time_text: Column | str) -> Column:
@@ -73,16 +80,8 @@ def date_and_time(day: Column | str, time_text: Column | str) -> Column:
     Other time text (empty, ``24:00:00``, a missing leading zero) gives null.
     """
     d, t = _c(day), _c(time_text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIME_OF_DAY, i).cast("int")
-
-    return F.when(
-        t.rlike(TIME_OF_DAY) & d.isNotNull(),
-        F.try_make_timestamp(F.year(d), F.month(d), F.dayofmonth(d),
-                             part(1), part(2), part(3).cast("decimal(16,6)"),
-                             F.lit("UTC")),
-    )
+    wall = F.concat_ws(" ", d.cast("string"), t).try_cast("timestamp_ntz")
+    return F.when(t.rlike(TIME_OF_DAY) & d.isNotNull(), _utc_instant(wall, _session_tz()))
 
 
 def utc_wall_clock(ts: Column | str, session_tz: str) -> Column:
@@ -91,7 +90,7 @@ def utc_wall_clock(ts: Column | str, session_tz: str) -> Column:
     Dates, hours and minutes taken from it are UTC whatever the session zone.
     """
     local = _c(ts).cast("timestamp_ntz")
-    if session_tz in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
+    if session_tz in UTC_NAMES:
         return local
     return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), local)
 

@@ -71,10 +71,13 @@ CONFORMED_SALES_COLUMNS = ["source", "sales_id", "item_id", "store_id", "sale_ts
 
 
 def conform_history_sales(sales_history: DataFrame) -> DataFrame:
-    """History sales, one row per sales_id (copies are collapsed by an
-    aggregation on the id); the sale time combines scan date and time."""
-    return (sales_history
-            .dropDuplicates(["sales_id"])
+    """History sales, one row per sales_id; the sale time combines the scan
+    date and the scan time of day."""
+    # Rows sharing a sales_id are exact copies, so a plain distinct over the
+    # used columns removes them with a hash aggregation.
+    used = ["sales_id", "item_id", "store_id", "scan_date", "scan_time",
+            "sold_unit_quantity", "scan_type", "currency_code"]
+    return (sales_history.select(*used).distinct()
             .select(F.lit("history").alias("source"), "sales_id", "item_id", "store_id",
                     date_and_time("scan_date", "scan_time").alias("sale_ts"),
                     F.col("scan_date").alias("sale_date"),
