@@ -151,7 +151,7 @@ SELECT s.source, s.sales_id, s.item_id, s.store_id, s.sale_ts, s.sale_date, s.qu
 FROM conformed_sales s
 ASOF LEFT JOIN price_winners w
   ON s.item_id = w.item_id AND s.store_id = w.store_id AND s.sale_ts >= w.activation_ts
-LEFT JOIN (SELECT item_id, store_id, arg_min(prev_price_amt, activation_ts) AS prev_price_amt
+LEFT JOIN (SELECT item_id, store_id, first(prev_price_amt ORDER BY activation_ts) AS prev_price_amt
            FROM price_winners GROUP BY item_id, store_id) f
   ON s.item_id = f.item_id AND s.store_id = f.store_id
 """
@@ -295,8 +295,360 @@ def report_statements() -> dict[str, str]:
         out[f"top_profit_items_{grain}"] = top_profit_sql(grain, "item_id")
     for grain in ("day", "week", "month", "quarter"):
         out[f"top_profit_stores_{grain}"] = top_profit_sql(grain, "store_id")
+    out["kpi_batch_refresh"] = _kpi_refresh({k: v for k, v in out.items()
+                                             if k.startswith(("sales_totals", "top_", "daily_"))})
+    out["stream_sales_totals"] = out["sales_totals_day"]
     out.update(EXTRA_REPORTS)
     return out
 
 
-EXTRA_REPORTS: dict[str, str] = {}
+# --- loads ---------------------------------------------------------------------
+
+PRICE_HISTORY_ROWS = """
+SELECT _col0 AS item_id, _col1 AS store_id, timezone('UTC', _col2) AS price_chng_activation_ts,
+       _col3 AS geo_region_cd, _col4 AS price_change_reason, _col5 AS business_date,
+       _col6 AS prev_price_amt, _col7 AS curr_price_amt
+FROM price_history
+"""
+
+SALES_HISTORY_ROWS = """
+SELECT _col0 AS sales_id, _col1 AS Sales_date, _col2 AS store_id, _col3 AS item_id,
+       _col4 AS scan_type, _col5 AS geo_region_cd, _col6 AS currency_code, _col7 AS scan_id,
+       _col8 AS sold_unit_quantity, _col9 AS scan_date, _col10 AS scan_time,
+       _col11 AS scan_dept_nbr
+FROM sales_history
+"""
+
+# Column counts of the nine warehouse tables, as loaded.
+WAREHOUSE_COLUMNS = {"calendar": 13, "department": 7, "item": 13, "store": 14, "currency": 4,
+                     "price_history": 8, "sales_history": 12, "price_events": 9,
+                     "sales_events": 11}
+
+
+def _warehouse_audit() -> str:
+    sources = {"price_history": "price_history", "sales_history": "sales_history",
+               "price_events": "price_events", "sales_events": "sales_events"}
+    parts = []
+    for name, cols in WAREHOUSE_COLUMNS.items():
+        src = sources.get(name, f"{name}_rows")
+        parts.append(f"SELECT '{name}' AS table_name, CAST({cols} AS INTEGER) AS column_count, "
+                     f"count(*) AS row_count FROM {src}")
+    return statement("\nUNION ALL\n".join(parts), *[f"{d}_rows" for d in SPECS])
+
+
+def _dimension_import() -> str:
+    parts = [f"SELECT '{d}' AS table_name, count(*) AS row_count FROM {d}_rows" for d in SPECS]
+    return statement("\nUNION ALL\n".join(parts), *[f"{d}_rows" for d in SPECS])
+
+
+# --- fiscal calendar -------------------------------------------------------------
+
+FISCAL_DATES = """
+SELECT calendar_date,
+       CAST((dayofweek(calendar_date) + 1) % 7 + 1 AS INTEGER) AS week_day_nbr,
+       CAST((calendar_date - week_one) // 7 + 1 AS INTEGER) AS week_number,
+       CAST(fy * 100 + (calendar_date - week_one) // 7 + 1 AS INTEGER) AS year_week_number,
+       CAST(CASE WHEN month(calendar_date) = 1 THEN 12 ELSE month(calendar_date) - 1 END
+            AS INTEGER) AS month_number,
+       CAST((CASE WHEN month(calendar_date) = 1 THEN 12 ELSE month(calendar_date) - 1 END - 1)
+            // 3 + 1 AS INTEGER) AS quarter_number,
+       CAST((CASE WHEN month(calendar_date) = 1 THEN 12 ELSE month(calendar_date) - 1 END - 1)
+            // 6 + 1 AS INTEGER) AS half_year_number
+FROM (
+  SELECT calendar_date, fy,
+         make_date(fy, 2, 1) - CAST((dayofweek(make_date(fy, 2, 1)) + 1) % 7 AS INTEGER)
+           AS week_one
+  FROM (
+    SELECT calendar_date,
+           CASE WHEN calendar_date >= make_date(year(calendar_date), 2, 1)
+                     - CAST((dayofweek(make_date(year(calendar_date), 2, 1)) + 1) % 7 AS INTEGER)
+                THEN year(calendar_date) ELSE year(calendar_date) - 1 END AS fy
+    FROM (SELECT DISTINCT sale_date AS calendar_date FROM conformed_sales
+          WHERE sale_date IS NOT NULL)))
+"""
+
+# --- price history reports ---------------------------------------------------------
+
+PRICE_RANGES = """
+SELECT item_id, store_id, activation_ts AS valid_from,
+       lead(activation_ts) OVER (PARTITION BY item_id, store_id ORDER BY activation_ts)
+         AS valid_to,
+       curr_price_amt AS price
+FROM price_winners
+UNION ALL
+SELECT item_id, store_id, CAST(NULL AS TIMESTAMP), min(activation_ts),
+       first(prev_price_amt ORDER BY activation_ts)
+FROM price_winners GROUP BY item_id, store_id
+"""
+
+PRICES_AS_OF = """
+SELECT item_id, store_id,
+       CASE WHEN max(activation_ts) FILTER (WHERE activation_ts <= TIMESTAMP '2020-06-01 00:00:00')
+                 IS NOT NULL
+            THEN arg_max(curr_price_amt, activation_ts)
+                   FILTER (WHERE activation_ts <= TIMESTAMP '2020-06-01 00:00:00')
+            ELSE first(prev_price_amt ORDER BY activation_ts) END AS price
+FROM price_winners GROUP BY item_id, store_id
+"""
+
+USABLE_DISTINCT = """
+SELECT DISTINCT source, event_id, item_id, store_id, activation_ts, prev_price_amt, curr_price_amt
+FROM conformed_prices
+WHERE item_id IS NOT NULL AND store_id IS NOT NULL AND activation_ts IS NOT NULL
+  AND curr_price_amt IS NOT NULL
+"""
+_step("usable_distinct", USABLE_DISTINCT, "conformed_prices")
+
+PRICE_CHANGE_SUMMARY = """
+SELECT item_id, store_id, count(*) AS changes, count(DISTINCT activation_ts) AS change_times,
+       min(activation_ts) AS first_change, max(activation_ts) AS last_change,
+       min(curr_price_amt) AS min_price, max(curr_price_amt) AS max_price,
+       count(*) FILTER (WHERE source = 'live') AS live_changes
+FROM usable_distinct GROUP BY item_id, store_id
+"""
+
+BROKEN_PRICE_CHAINS = """
+SELECT c.item_id, c.store_id, c.activation_ts, c.source, c.event_id, c.prev_price_amt,
+       c.curr_price_amt, w.curr_price_amt AS expected_prev
+FROM usable_distinct c
+ASOF JOIN price_winners w
+  ON c.item_id = w.item_id AND c.store_id = w.store_id AND c.activation_ts > w.activation_ts
+WHERE c.prev_price_amt IS NULL OR c.prev_price_amt <> w.curr_price_amt
+"""
+
+# --- data quality ------------------------------------------------------------------
+
+UNPRICED_SALES = """
+SELECT sale_date, store_id, count(*) AS sales, sum(quantity) AS units,
+       count(*) FILTER (WHERE price_basis = 'none') AS no_change,
+       count(*) FILTER (WHERE price_basis = 'before_first') AS before_first
+FROM priced_sales WHERE sale_price IS NULL GROUP BY sale_date, store_id
+"""
+
+HISTORY_WINNERS = """
+SELECT item_id, store_id, activation_ts, prev_price_amt, curr_price_amt FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY item_id, store_id, activation_ts
+      ORDER BY curr_price_amt DESC, prev_price_amt DESC NULLS LAST) AS rn
+  FROM conformed_prices
+  WHERE source = 'history' AND item_id IS NOT NULL AND store_id IS NOT NULL
+    AND activation_ts IS NOT NULL AND curr_price_amt IS NOT NULL)
+WHERE rn = 1
+"""
+_step("history_winners", HISTORY_WINNERS, "conformed_prices")
+
+# Sales priced with history changes only.
+HISTORY_PRICED = """
+SELECT s.source, s.sales_id,
+       CASE WHEN w.curr_price_amt IS NOT NULL THEN w.curr_price_amt
+            WHEN f.item_id IS NOT NULL AND s.sale_ts IS NOT NULL THEN f.prev_price_amt
+       END AS sale_price
+FROM conformed_sales s
+ASOF LEFT JOIN history_winners w
+  ON s.item_id = w.item_id AND s.store_id = w.store_id AND s.sale_ts >= w.activation_ts
+LEFT JOIN (SELECT item_id, store_id, first(prev_price_amt ORDER BY activation_ts) AS prev_price_amt
+           FROM history_winners GROUP BY item_id, store_id) f
+  ON s.item_id = f.item_id AND s.store_id = f.store_id
+"""
+_step("history_priced", HISTORY_PRICED, "conformed_sales", "history_winners")
+
+REPRICED_SALE_DAYS = """
+SELECT p.sale_date, count(*) AS repriced_sales, sum(p.quantity) AS repriced_units
+FROM priced_sales p JOIN history_priced b ON p.source = b.source AND p.sales_id = b.sales_id
+WHERE p.sale_price IS DISTINCT FROM b.sale_price
+GROUP BY p.sale_date
+"""
+
+STORE_CURRENCY_CHECK = """
+SELECT store_id, list(DISTINCT currency_code ORDER BY currency_code) AS currency_codes,
+       count(*) AS sales
+FROM conformed_sales WHERE store_id IS NOT NULL AND currency_code IS NOT NULL
+GROUP BY store_id HAVING count(DISTINCT currency_code) >= 2
+"""
+
+
+def _reasons(checks: list[tuple[str, str]]) -> str:
+    parts = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in checks)
+    return f"concat_ws(',', {parts})"
+
+
+LIVE_EVENT_REJECTS = f"""
+SELECT * FROM (
+  SELECT 'sale' AS kind, sales_id AS id,
+         {_reasons([('bad_time', _ts('sales_timestamp') + ' IS NULL'),
+                    ('no_item', 'item_id IS NULL'), ('no_store', 'store_id IS NULL'),
+                    ('no_quantity', 'sold_unit_quantity IS NULL')])} AS reasons
+  FROM sales_events
+  UNION ALL
+  SELECT 'price', event_id,
+         {_reasons([('bad_time', _ts('price_chng_activation_ts') + ' IS NULL'),
+                    ('no_item', 'item_id IS NULL'), ('no_store', 'store_id IS NULL'),
+                    ('no_price', 'curr_price_amt IS NULL')])}
+  FROM price_events)
+WHERE reasons <> ''
+"""
+
+# --- the original event report chain, built literally --------------------------------
+
+LEGACY_EXTRACT = f"""
+SELECT p.item_id, s2.store_id, {_ts('p.price_chng_activation_ts')} AS start_time,
+       {_ts('s1.sales_timestamp')} AS end_time,
+       CAST(p.curr_price_amt AS DOUBLE) AS curr_price_amt
+FROM price_events p
+JOIN sales_events s1 ON p.item_id = s1.item_id
+JOIN sales_events s2 ON p.item_id = s2.item_id
+"""
+_step("legacy_extract", LEGACY_EXTRACT)
+
+LEGACY_PRICE_COUNT = """
+SELECT item_id, CAST(start_time AS DATE) AS date, curr_price_amt, count(*) AS count,
+       curr_price_amt * count(*) AS amount
+FROM legacy_extract GROUP BY 1, 2, 3
+"""
+_step("legacy_price_count", LEGACY_PRICE_COUNT, "legacy_extract")
+
+LEGACY_ITEM_DAY_COUNT = """
+SELECT item_id, CAST(start_time AS DATE) AS date, count(*) AS count
+FROM legacy_extract GROUP BY ALL
+"""
+
+LEGACY_AMOUNT_STORES = """
+SELECT a.item_id, a.date, a.curr_price_amt, a.count, a.amount, x.store_id
+FROM legacy_price_count a JOIN legacy_extract x ON a.item_id = x.item_id
+"""
+_step("legacy_amount_stores", LEGACY_AMOUNT_STORES, "legacy_price_count", "legacy_extract")
+
+LEGACY_ITEM_TOTALS = """
+SELECT item_id, count(*) AS item_count, sum(amount) AS total
+FROM legacy_amount_stores GROUP BY item_id
+"""
+_step("legacy_item_totals", LEGACY_ITEM_TOTALS, "legacy_amount_stores")
+
+LEGACY_STORE_TOTALS = """
+SELECT DISTINCT s.item_id, s.store_id, t.item_count, t.total
+FROM (SELECT DISTINCT item_id, store_id FROM legacy_amount_stores) s
+JOIN legacy_item_totals t ON s.item_id = t.item_id
+"""
+_step("legacy_store_totals", LEGACY_STORE_TOTALS, "legacy_amount_stores", "legacy_item_totals")
+
+LEGACY_DATED_TOTALS = """
+SELECT DISTINCT t.item_id, t.store_id, t.item_count, t.total, d.date
+FROM legacy_store_totals t
+JOIN (SELECT DISTINCT item_id, date FROM legacy_price_count) d ON t.item_id = d.item_id
+"""
+_step("legacy_dated_totals", LEGACY_DATED_TOTALS, "legacy_store_totals", "legacy_price_count")
+
+LEGACY_DAILY_TOTAL = """
+SELECT date, sum(total) AS total FROM legacy_dated_totals GROUP BY date
+"""
+
+# --- dashboard measures of the extract -----------------------------------------------
+
+PRICE_BY_MINUTE = """
+SELECT CAST(hour(start_time) AS INTEGER) AS start_hour,
+       CAST(minute(start_time) AS INTEGER) AS start_minute,
+       CAST(hour(end_time) AS INTEGER) AS end_hour,
+       CAST(minute(end_time) AS INTEGER) AS end_minute,
+       avg(curr_price_amt) AS avg_price,
+       CAST(sum(item_id) AS DECIMAL(38,0)) AS sum_item_id,
+       avg(store_id) AS avg_store_id
+FROM legacy_extract GROUP BY ALL
+"""
+_step("price_marks", PRICE_BY_MINUTE, "legacy_extract")
+
+# Non-null mark values per cell and measure.
+MARK_VALUES = """
+SELECT start_hour, start_minute, end_minute, measure, value FROM (
+  SELECT start_hour, start_minute, end_minute, 'avg_price' AS measure, avg_price AS value
+  FROM price_marks
+  UNION ALL
+  SELECT start_hour, start_minute, end_minute, 'sum_item_id', CAST(sum_item_id AS DOUBLE)
+  FROM price_marks
+  UNION ALL
+  SELECT start_hour, start_minute, end_minute, 'avg_store_id', avg_store_id
+  FROM price_marks) WHERE value IS NOT NULL
+"""
+_step("mark_values", MARK_VALUES, "price_marks")
+
+PRICE_BOX_STATS = """
+SELECT q.start_hour, q.start_minute, q.end_minute, q.measure, q.q1, q.median, q.q3,
+       min(v.value) FILTER (WHERE v.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS low,
+       max(v.value) FILTER (WHERE v.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS high
+FROM (SELECT start_hour, start_minute, end_minute, measure,
+             quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3
+      FROM mark_values GROUP BY ALL) q
+JOIN mark_values v
+  ON q.start_hour IS NOT DISTINCT FROM v.start_hour
+ AND q.start_minute IS NOT DISTINCT FROM v.start_minute
+ AND q.end_minute IS NOT DISTINCT FROM v.end_minute AND q.measure = v.measure
+GROUP BY ALL
+"""
+
+EXTRACT_MEASURES = """
+SELECT CAST(year(start_time) AS INTEGER) AS start_year, CAST(year(end_time) AS INTEGER) AS end_year,
+       count(*) AS record_count,
+       CAST(sum(item_id) AS DECIMAL(38,0)) AS sum_item_id,
+       CAST(sum(store_id) AS DECIMAL(38,0)) AS sum_store_id,
+       sum(curr_price_amt) AS sum_price, avg(item_id) AS avg_item_id,
+       avg(store_id) AS avg_store_id, avg(curr_price_amt) AS avg_price
+FROM legacy_extract GROUP BY ALL
+"""
+
+# --- cars ------------------------------------------------------------------------------
+
+CAR_NUMERIC_SUMMARY = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev,
+       min(v) AS min, max(v) AS max
+FROM (SELECT CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan%' THEN NULL
+                 ELSE CAST({c} AS DOUBLE) END AS v
+      FROM car_specs)"""
+    for c in ["mpg", "cylinders", "displacement", "weight", "acceleration", "model_year",
+              "origin"])
+
+
+def _kpi_refresh(kpi_sql: dict[str, str]) -> str:
+    """Row counts of enriched sales and of every KPI statement."""
+    parts = ["SELECT 'enriched_sales' AS table_name, "
+             f"(SELECT count(*) FROM ({step_statement('enriched_sales')})) AS row_count"]
+    parts += [f"SELECT '{name}', (SELECT count(*) FROM ({sql}))" for name, sql in kpi_sql.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+EXTRA_REPORTS: dict[str, str] = {
+    "calendar_load": step_statement("calendar_rows"),
+    "department_load": step_statement("department_rows"),
+    "store_load": step_statement("store_rows"),
+    "currency_load": step_statement("currency_rows"),
+    "item_load": step_statement("item_rows"),
+    "price_history_load": PRICE_HISTORY_ROWS,
+    "sales_history_load": SALES_HISTORY_ROWS,
+    "price_events_import": "SELECT * FROM price_events",
+    "sales_events_import": "SELECT * FROM sales_events",
+    "price_events_keyed_copy": "SELECT * FROM price_events",
+    "sales_events_keyed_copy": "SELECT * FROM sales_events",
+    "price_events_incremental_ingest": "SELECT * FROM price_events",
+    "sales_events_incremental_ingest": "SELECT * FROM sales_events",
+    "warehouse_audit": _warehouse_audit(),
+    "dimension_warehouse_import": _dimension_import(),
+    "fiscal_period_derive": statement(FISCAL_DATES, "conformed_sales"),
+    "price_ranges": statement(PRICE_RANGES, "price_winners"),
+    "prices_as_of": statement(PRICES_AS_OF, "price_winners"),
+    "price_change_summary": statement(PRICE_CHANGE_SUMMARY, "usable_distinct"),
+    "broken_price_chains": statement(BROKEN_PRICE_CHAINS, "usable_distinct", "price_winners"),
+    "unpriced_sales": statement(UNPRICED_SALES, "priced_sales"),
+    "repriced_sale_days": statement(REPRICED_SALE_DAYS, "priced_sales", "history_priced"),
+    "store_currency_check": statement(STORE_CURRENCY_CHECK, "conformed_sales"),
+    "live_event_rejects": LIVE_EVENT_REJECTS,
+    "legacy_item_day_count": statement(LEGACY_ITEM_DAY_COUNT, "legacy_extract"),
+    "legacy_item_price_count": step_statement("legacy_price_count"),
+    "legacy_item_totals": step_statement("legacy_item_totals"),
+    "legacy_store_totals": step_statement("legacy_store_totals"),
+    "legacy_dated_totals": step_statement("legacy_dated_totals"),
+    "legacy_daily_total": statement(LEGACY_DAILY_TOTAL, "legacy_dated_totals"),
+    "price_by_minute": step_statement("price_marks"),
+    "price_box_stats": statement(PRICE_BOX_STATS, "mark_values"),
+    "extract_measures": statement(EXTRACT_MEASURES, "legacy_extract"),
+    "car_numeric_summary": CAR_NUMERIC_SUMMARY,
+    "stream_priced_sales": step_statement("priced_sales"),
+}
