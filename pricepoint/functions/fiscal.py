@@ -1,9 +1,10 @@
-"""The chain's fiscal calendar as column expressions.
+"""The chain's fiscal calendar as Spark SQL expressions.
 
 Fiscal years start in February and weeks start on Saturday.  Week 1 of fiscal
 year Y is the Saturday-start week that holds 1 February of Y, so a fiscal year
 can begin in late January.  Months are numbered from February (1) to January
-(12), independently of the week-based year.
+(12), independently of the week-based year.  Each function takes the SQL text
+of a DATE expression and returns SQL text.
 """
 
 from __future__ import annotations
@@ -12,54 +13,52 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _week_one_start(year: Column) -> Column:
+def _week_one_start(year: str) -> str:
     """The Saturday on or before 1 February of ``year``."""
-    feb_first = F.make_date(year, F.lit(2), F.lit(1))
-    return F.date_sub(F.next_day(feb_first, "Sat"), 7)
+    return f"date_sub(next_day(make_date({year}, 2, 1), 'Sat'), 7)"
 
 
-def week_day_nbr(day: Column) -> Column:
+def week_day_nbr(day: str) -> str:
     """1 for Saturday through 7 for Friday."""
-    return (F.dayofweek(day) % 7 + 1).cast("int")
+    return f"CAST(dayofweek({day}) % 7 + 1 AS INT)"
 
 
-def fiscal_year(day: Column) -> Column:
+def fiscal_year(day: str) -> str:
     """The latest fiscal year whose week 1 starts on or before ``day``."""
-    y = F.year(day)
-    return F.when(day >= _week_one_start(y), y).otherwise(y - 1).cast("int")
+    return (f"CAST(CASE WHEN {day} >= {_week_one_start(f'year({day})')} "
+            f"THEN year({day}) ELSE year({day}) - 1 END AS INT)")
 
 
-def week_number(day: Column) -> Column:
+def week_number(day: str) -> str:
     """Week of the fiscal year, counted from week 1."""
-    start = _week_one_start(fiscal_year(day))
-    return (F.floor(F.datediff(day, start) / 7) + 1).cast("int")
+    return f"CAST(datediff({day}, {_week_one_start(fiscal_year(day))}) DIV 7 + 1 AS INT)"
 
 
-def year_week_number(day: Column) -> Column:
+def year_week_number(day: str) -> str:
     """Fiscal year x 100 + fiscal week."""
-    return (fiscal_year(day) * 100 + week_number(day)).cast("int")
+    return f"CAST({fiscal_year(day)} * 100 + {week_number(day)} AS INT)"
 
 
-def month_number(day: Column) -> Column:
+def month_number(day: str) -> str:
     """1 for February through 12 for January."""
-    return ((F.month(day) + 10) % 12 + 1).cast("int")
+    return f"CAST((month({day}) + 10) % 12 + 1 AS INT)"
 
 
-def quarter_number(day: Column) -> Column:
-    return (F.floor((month_number(day) - 1) / 3) + 1).cast("int")
+def quarter_number(day: str) -> str:
+    return f"CAST(({month_number(day)} - 1) DIV 3 + 1 AS INT)"
 
 
-def half_year_number(day: Column) -> Column:
-    return (F.floor((month_number(day) - 1) / 6) + 1).cast("int")
+def half_year_number(day: str) -> str:
+    return f"CAST(({month_number(day)} - 1) DIV 6 + 1 AS INT)"
 
 
-def fiscal_attributes(day: Column) -> list[Column]:
-    """All derived attributes of a date, aliased, for one ``select``."""
-    return [
-        week_day_nbr(day).alias("week_day_nbr"),
-        week_number(day).alias("week_number"),
-        year_week_number(day).alias("year_week_number"),
-        month_number(day).alias("month_number"),
-        quarter_number(day).alias("quarter_number"),
-        half_year_number(day).alias("half_year_number"),
-    ]
+def fiscal_attributes_sql(day: str) -> list[str]:
+    """All derived attributes of a date, aliased, for one ``selectExpr``."""
+    return [f"{week_day_nbr(day)} AS week_day_nbr", f"{week_number(day)} AS week_number",
+            f"{year_week_number(day)} AS year_week_number",
+            f"{month_number(day)} AS month_number", f"{quarter_number(day)} AS quarter_number",
+            f"{half_year_number(day)} AS half_year_number"]
+
+
+def fiscal_attributes(day: str) -> list[Column]:
+    return [F.expr(e) for e in fiscal_attributes_sql(day)]

@@ -1,13 +1,16 @@
 """Parsing of text fields and timestamps into typed columns.
 
-All rules are null-safe: text that does not match a rule gives null rather
-than an error, so one bad field never fails a load.  Everything here is a
-built-in Spark expression and stays inside whole-stage code generation.
+Every rule is null-safe: text that does not match gives null rather than an
+error, so one bad field never fails a load.  The rules are written as Spark
+SQL expression text (``*_sql`` functions) so a whole projection can be handed
+to Catalyst in one ``selectExpr`` call; the Column-returning wrappers parse
+that text with ``F.expr``.  All of it is built-in and stays inside whole-stage
+code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A whole number: optional sign and decimal digits.
@@ -16,85 +19,109 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Text timestamps accepted from the live tables: yyyy-MM-dd HH:mm:ss, with an
 # optional fraction of a second and an optional T in place of the space.
-TEXT_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)$"
+TEXT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+# A time of day written HH:mm:ss with two digits each.
+TIME_OF_DAY = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Session time-zone names that are UTC.
 UTC_NAMES = ("UTC", "Etc/UTC", "Z", "+00:00", "GMT")
-# A time of day written HH:mm:ss with two digits each.
-TIME_OF_DAY = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def split_fields(line: Column | str, sep: str = "\t") -> Column:
-    """Split a line on a literal separator with no quoting rules."""
-    return F.split(_c(line), sep, -1)
+def session_time_zone() -> str | None:
+    active = SparkSession.getActiveSession()
+    return active.conf.get("spark.sql.session.timeZone") if active else None
 
 
-def field(parts: Column, index: int) -> Column:
+def field_sql(parts: str, index: int) -> str:
     """Zero-based field of a split line; null past the end of the line."""
-    return F.get(parts, index)
+    return f"get({parts}, {index})"
 
 
-def whole_number(text: Column | str, dtype: str = "int") -> Column:
-    """Trimmed text as an integer type, or null when it is not a whole number
-    or does not fit the type."""
-    t = F.trim(_c(text))
-    return F.when(t.rlike(WHOLE_NUMBER), t.try_cast(dtype))
+def split_sql(line: str, sep: str = "\t") -> str:
+    """Split on a literal separator with no quoting rules."""
+    return f"split({line}, {sql_string(sep)}, -1)"
 
 
-def decimal_number(text: Column | str, dtype: str = "double") -> Column:
-    """Trimmed text as a number, null for text such as ``NULL`` or empty."""
-    t = F.trim(_c(text))
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast(dtype))
+def whole_number_sql(text: str, dtype: str = "int") -> str:
+    """Trimmed text as an integer type; null when not a whole number or too big."""
+    return (f"CASE WHEN trim({text}) RLIKE {sql_string(WHOLE_NUMBER)} "
+            f"THEN try_cast(trim({text}) AS {dtype}) END")
 
 
-def _utc_instant(wall_clock: Column, session_tz: str | None) -> Column:
-    """A TIMESTAMP_NTZ read as a UTC wall clock, as an instant (TIMESTAMP)."""
-    if session_tz is None or session_tz in UTC_NAMES:
-        return wall_clock.cast("timestamp")
-    return F.convert_timezone(F.lit("UTC"), F.lit(session_tz), wall_clock).cast("timestamp")
+def decimal_number_sql(text: str, dtype: str = "double") -> str:
+    """Trimmed text as a number; null for text such as ``NULL`` or empty."""
+    return (f"CASE WHEN trim({text}) RLIKE {sql_string(DECIMAL_NUMBER)} "
+            f"THEN try_cast(trim({text}) AS {dtype}) END")
 
 
-def _session_tz() -> str | None:
-    from pyspark.sql import SparkSession
-    active = SparkSession.getActiveSession()
-    return active.conf.get("spark.sql.session.timeZone") if active else None
+def _utc_instant_sql(wall_clock: str, session_tz: str | None) -> str:
+    """A TIMESTAMP_NTZ read as a UTC wall clock, as an instant (TIMESTAMP)."""
+    if session_tz is None or session_tz in UTC_NAMES:
+        return f"CAST({wall_clock} AS TIMESTAMP)"
+    return (f"CAST(convert_timezone('UTC', {sql_string(session_tz)}, {wall_clock}) "
+            f"AS TIMESTAMP)")
 
 
-def text_timestamp(text: Column | str) -> Column:
-    """Read a text timestamp as UTC, independent of the session time zone.
+def text_timestamp_sql(text: str, session_tz: str | None = None) -> str:
+    """Read a text timestamp as UTC, whatever the session time zone.
 
     The text must match the accepted form exactly; impossible dates and
     times (such as 2021-02-30 or hour 24) give null.
     """
-    t = _c(text)
-    wall = F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz")
-    return F.when(t.rlike(TEXT_TIMESTAMP), _utc_instant(wall, _session_tz()))
+    tz = session_tz or session_time_zone()
+    wall = f"try_cast(replace({text}, 'T', ' ') AS TIMESTAMP_NTZ)"
+    return (f"CASE WHEN {text} RLIKE {sql_string(TEXT_TIMESTAMP)} "
+            f"THEN {_utc_instant_sql(wall, tz)} END")
+
+
+def date_and_time_sql(day: str, time_text: str, session_tz: str | None = None) -> str:
+    """A date and a ``HH:mm:ss`` time of day as a UTC timestamp; other time
+    text (empty, ``24:00:00``, a missing leading zero) gives null."""
+    tz = session_tz or session_time_zone()
+    wall = f"try_cast(concat_ws(' ', CAST({day} AS STRING), {time_text}) AS TIMESTAMP_NTZ)"
+    return (f"CASE WHEN {time_text} RLIKE {sql_string(TIME_OF_DAY)} AND {day} IS NOT NULL "
+            f"THEN {_utc_instant_sql(wall, tz)} END")
+
+
+def utc_wall_clock_sql(ts: str, session_tz: str | None = None) -> str:
+    """The UTC wall-clock reading of a timestamp, as TIMESTAMP_NTZ."""
+    tz = session_tz or session_time_zone()
+    local = f"CAST({ts} AS TIMESTAMP_NTZ)"
+    if tz is None or tz in UTC_NAMES:
+        return local
+    return f"convert_timezone({sql_string(tz)}, 'UTC', {local})"
 
 
-def date_and_time(day: Column | str, time_text: Column | str) -> Column:
-    """Combine a date with a ``HH:mm:ss`` time of day into a UTC timestamp.
+def utc_date_sql(ts: str, session_tz: str | None = None) -> str:
+    """The UTC calendar date of a timestamp."""
+    return f"to_date({utc_wall_clock_sql(ts, session_tz)})"
 
-    Other time text (empty, ``24:00:00``, a missing leading zero) gives null.
-    """
-    d, t = _c(day), _c(time_text)
-    wall = F.concat_ws(" ", d.cast("string"), t).try_cast("timestamp_ntz")
-    return F.when(t.rlike(TIME_OF_DAY) & d.isNotNull(), _utc_instant(wall, _session_tz()))
 
+# Column-returning forms, for DataFrame code that composes Columns.
 
-def utc_wall_clock(ts: Column | str, session_tz: str) -> Column:
-    """The UTC wall-clock reading of a timestamp, as TIMESTAMP_NTZ.
+def whole_number(text: str, dtype: str = "int") -> Column:
+    return F.expr(whole_number_sql(text, dtype))
 
-    Dates, hours and minutes taken from it are UTC whatever the session zone.
-    """
-    local = _c(ts).cast("timestamp_ntz")
-    if session_tz in UTC_NAMES:
-        return local
-    return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), local)
 
+def decimal_number(text: str, dtype: str = "double") -> Column:
+    return F.expr(decimal_number_sql(text, dtype))
 
-def utc_date(ts: Column | str, session_tz: str) -> Column:
-    """The UTC calendar date of a timestamp."""
-    return F.to_date(utc_wall_clock(ts, session_tz))
+
+def text_timestamp(text: str) -> Column:
+    return F.expr(text_timestamp_sql(text))
+
+
+def date_and_time(day: str, time_text: str) -> Column:
+    return F.expr(date_and_time_sql(day, time_text))
+
+
+def utc_date(ts: str, session_tz: str | None = None) -> Column:
+    return F.expr(utc_date_sql(ts, session_tz))
+
+
+def utc_wall_clock(ts: str, session_tz: str | None = None) -> Column:
+    return F.expr(utc_wall_clock_sql(ts, session_tz))

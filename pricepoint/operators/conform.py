@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricepoint.functions.parsing import date_and_time, text_timestamp
+from pricepoint.functions.parsing import date_and_time_sql, text_timestamp_sql
 
 # Exported price-history columns, in export order, with their types.
 PRICE_HISTORY_FIELDS = (
@@ -60,10 +60,13 @@ def load_sales_history(raw: DataFrame) -> DataFrame:
     return name_by_position(raw, SALES_HISTORY_FIELDS)
 
 
-def clean_code(col) -> F.Column:
+def clean_code_sql(col: str) -> str:
     """Trimmed, upper-cased code; empty text becomes null."""
-    c = F.upper(F.trim(col))
-    return F.when(c != "", c)
+    return f"nullif(upper(trim({col})), '')"
+
+
+def clean_code(col: str):
+    return F.expr(clean_code_sql(col))
 
 
 CONFORMED_SALES_COLUMNS = ["source", "sales_id", "item_id", "store_id", "sale_ts",
@@ -78,25 +81,23 @@ def conform_history_sales(sales_history: DataFrame) -> DataFrame:
     used = ["sales_id", "item_id", "store_id", "scan_date", "scan_time",
             "sold_unit_quantity", "scan_type", "currency_code"]
     return (sales_history.select(*used).distinct()
-            .select(F.lit("history").alias("source"), "sales_id", "item_id", "store_id",
-                    date_and_time("scan_date", "scan_time").alias("sale_ts"),
-                    F.col("scan_date").alias("sale_date"),
-                    F.col("sold_unit_quantity").alias("quantity"),
-                    F.col("scan_type").cast("int").alias("scan_type"),
-                    clean_code(F.col("currency_code")).alias("currency_code")))
+            .selectExpr("'history' AS source", "sales_id", "item_id", "store_id",
+                        f"{date_and_time_sql('scan_date', 'scan_time')} AS sale_ts",
+                        "scan_date AS sale_date", "sold_unit_quantity AS quantity",
+                        "CAST(scan_type AS INT) AS scan_type",
+                        f"{clean_code_sql('currency_code')} AS currency_code"))
 
 
 def conform_live_sales(sales_events: DataFrame) -> DataFrame:
-    """Live sales with the sale time parsed from text."""
-    ts = text_timestamp("sales_timestamp")
-    return sales_events.select(
-        F.lit("live").alias("source"), "sales_id", "item_id", "store_id",
-        ts.alias("sale_ts"),
-        # The date of a UTC timestamp parsed from text is the text's own date.
-        F.when(ts.isNotNull(), F.to_date(F.substring("sales_timestamp", 1, 10))).alias("sale_date"),
-        F.col("sold_unit_quantity").alias("quantity"),
-        F.col("scan_type").cast("int").alias("scan_type"),
-        clean_code(F.col("currency_code")).alias("currency_code"))
+    """Live sales with the sale time parsed from text.  The date of a UTC
+    timestamp read from text is the text's own date."""
+    ts = text_timestamp_sql("sales_timestamp")
+    return sales_events.selectExpr(
+        "'live' AS source", "sales_id", "item_id", "store_id", f"{ts} AS sale_ts",
+        f"CASE WHEN ({ts}) IS NOT NULL THEN to_date(substring(sales_timestamp, 1, 10)) END "
+        "AS sale_date",
+        "sold_unit_quantity AS quantity", "CAST(scan_type AS INT) AS scan_type",
+        f"{clean_code_sql('currency_code')} AS currency_code")
 
 
 def conform_sales(sales_history: DataFrame, sales_events: DataFrame) -> DataFrame:
@@ -118,17 +119,16 @@ def conform_history_prices(price_history: DataFrame, distinct: bool = True) -> D
     """
     if distinct:
         price_history = price_history.distinct()
-    return price_history.select(
-        F.lit("history").alias("source"), F.lit(None).cast("bigint").alias("event_id"),
-        "item_id", "store_id", F.col("price_chng_activation_ts").alias("activation_ts"),
-        "prev_price_amt", "curr_price_amt")
+    return price_history.selectExpr(
+        "'history' AS source", "CAST(NULL AS BIGINT) AS event_id", "item_id", "store_id",
+        "price_chng_activation_ts AS activation_ts", "prev_price_amt", "curr_price_amt")
 
 
 def conform_live_prices(price_events: DataFrame) -> DataFrame:
     """Live price changes with the activation time parsed from text."""
-    return price_events.select(
-        F.lit("live").alias("source"), "event_id", "item_id", "store_id",
-        text_timestamp("price_chng_activation_ts").alias("activation_ts"),
+    return price_events.selectExpr(
+        "'live' AS source", "event_id", "item_id", "store_id",
+        f"{text_timestamp_sql('price_chng_activation_ts')} AS activation_ts",
         "prev_price_amt", "curr_price_amt")
 
 

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepoint.functions.parsing import decimal_number, field, split_fields, whole_number
+from pricepoint.functions.parsing import (decimal_number_sql, field_sql, split_sql, sql_string,
+                                         whole_number_sql)
 
 
 @dataclass(frozen=True)
@@ -80,48 +81,47 @@ CURRENCY = DimensionSpec("currency", (
 SPECS = {s.name: s for s in (CALENDAR, DEPARTMENT, ITEM, STORE, CURRENCY)}
 
 
-def _typed(parts: Column, index: int, dtype: str) -> Column:
-    raw = field(parts, index)
+def _typed_sql(parts: str, index: int, dtype: str) -> str:
+    raw = field_sql(parts, index)
     if dtype in ("int", "bigint"):
-        return whole_number(raw, dtype)
+        return whole_number_sql(raw, dtype)
     if dtype == "double":
-        return decimal_number(raw, "double")
+        return decimal_number_sql(raw, "double")
     return raw
 
 
-def typed_fields(spec: DimensionSpec, line: Column | str = "value") -> list[Column]:
-    """One expression per field; the line is split once and reused."""
-    parts = split_fields(line)
-    return [_typed(parts, i, t).alias(n) for i, (n, t) in enumerate(spec.fields)]
+def typed_fields_sql(spec: DimensionSpec, parts: str = "_parts") -> list[str]:
+    """One SQL expression per field over the already split line ``parts``."""
+    return [f"{_typed_sql(parts, i, t)} AS {n}" for i, (n, t) in enumerate(spec.fields)]
 
 
-def _key_struct(spec: DimensionSpec, line: Column) -> Column:
-    """The line's key, null when any key field is null."""
-    parts = split_fields(line)
+def _key_sql(spec: DimensionSpec, parts: str = "_parts") -> str:
+    """The line's key as a struct, null when any key field is null."""
     idx = {n: i for i, n in enumerate(spec.columns)}
-    cols = [_typed(parts, idx[k], dict(spec.fields)[k]) for k in spec.key]
-    present = cols[0].isNotNull()
-    for c in cols[1:]:
-        present = present & c.isNotNull()
-    return F.when(present, F.struct(*[c.alias(k) for k, c in zip(spec.key, cols)]))
+    types = dict(spec.fields)
+    cols = [(k, _typed_sql(parts, idx[k], types[k])) for k in spec.key]
+    present = " AND ".join(f"({c}) IS NOT NULL" for _, c in cols)
+    pairs = ", ".join(f"'{k}', {c}" for k, c in cols)
+    return f"CASE WHEN {present} THEN named_struct({pairs}) END"
 
 
 def candidate_lines(lines: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Lines that may become rows: not the header and not empty, with their key."""
-    value = F.col("value")
     return (lines
-            .where(value.isNotNull() & (value != F.lit(spec.header)) & (value != F.lit("")))
-            .select(value, _key_struct(spec, value).alias("_key")))
+            .where(f"value IS NOT NULL AND value <> {sql_string(spec.header)} AND value <> ''")
+            .selectExpr("value", f"{split_sql('value')} AS _parts")
+            .selectExpr("value", f"{_key_sql(spec)} AS _key"))
 
 
 def load_dimension(lines: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The typed rows of a dimension: one per distinct line with a unique key."""
     by_key = (candidate_lines(lines, spec)
-              .where(F.col("_key").isNotNull())
+              .where("_key IS NOT NULL")
               .groupBy("_key")
-              .agg(F.min("value").alias("_first"), F.max("value").alias("_last")))
-    return (by_key.where(F.col("_first") == F.col("_last"))
-            .select(*typed_fields(spec, F.col("_first"))))
+              .agg(F.expr("min(value) AS _first"), F.expr("max(value) AS _last")))
+    return (by_key.where("_first = _last")
+            .selectExpr(f"{split_sql('_first')} AS _parts")
+            .selectExpr(*typed_fields_sql(spec)))
 
 
 def dimension_rejects(lines: DataFrame, spec: DimensionSpec) -> DataFrame:

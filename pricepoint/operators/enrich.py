@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepoint.functions.parsing import whole_number
-from pricepoint.operators.conform import clean_code
+from pricepoint.functions.parsing import whole_number_sql
+from pricepoint.operators.conform import clean_code_sql
 
 ENRICHED_COLUMNS = [
     "source", "sales_id", "sale_date", "item_id", "store_id", "quantity", "sale_price",
@@ -30,11 +30,12 @@ def clean_item_keys(items: DataFrame, departments: DataFrame) -> DataFrame:
     A key such as ``dept-num:2`` becomes the whole number after its last
     colon; anything else becomes null.
     """
-    def key(c: str):
-        return whole_number(F.substring_index(F.col(c), ":", -1), "int").alias(c)
-
     keys = ["department_number", "department_category_number", "department_sub_catg_number"]
-    cleaned = items.select("item_id", *[key(c) for c in keys], "unit_cost")
+    cleaned = items.selectExpr(
+        "item_id",
+        *[f"{whole_number_sql(f'substring_index({c}, {chr(39)}:{chr(39)}, -1)')} AS {c}"
+          for c in keys],
+        "unit_cost")
     descriptions = departments.select(*keys, "department_description",
                                       "department_category_description",
                                       "department_sub_catg_desc")
@@ -46,36 +47,34 @@ def clean_item_keys(items: DataFrame, departments: DataFrame) -> DataFrame:
 def usd_rates(currencies: DataFrame) -> DataFrame:
     """One rate per cleaned currency code; null when several rows share a code."""
     return (currencies
-            .select(clean_code(F.col("currency_code")).alias("currency_code"),
-                    "usd_exchange_rate")
-            .where(F.col("currency_code").isNotNull())
+            .selectExpr(f"{clean_code_sql('currency_code')} AS currency_code",
+                        "usd_exchange_rate")
+            .where("currency_code IS NOT NULL")
             .groupBy("currency_code")
-            .agg(F.count(F.lit(1)).alias("_n"), F.first("usd_exchange_rate").alias("_rate"))
-            .select("currency_code",
-                    F.when(F.col("_n") == 1, F.col("_rate")).alias("usd_rate")))
+            .agg(F.expr("count(1) AS _n"), F.expr("first(usd_exchange_rate) AS _rate"))
+            .selectExpr("currency_code", "CASE WHEN _n = 1 THEN _rate END AS usd_rate"))
 
 
 def fiscal_lookup(calendar: DataFrame) -> DataFrame:
     """Calendar rows keyed by date text, with integer fiscal periods."""
-    return calendar.select(
-        F.col("calendar_date").alias("_date_text"),
-        F.col("year_week_number"),
-        F.floor(F.col("year_week_number") / 100).cast("int").alias("fiscal_year"),
-        whole_number("month_number", "int").alias("month_number"),
-        whole_number("quarter_number", "int").alias("quarter_number"))
+    return calendar.selectExpr(
+        "calendar_date AS _date_text", "year_week_number",
+        "CAST(year_week_number DIV 100 AS INT) AS fiscal_year",
+        f"{whole_number_sql('month_number')} AS month_number",
+        f"{whole_number_sql('quarter_number')} AS quarter_number")
 
 
-def usd_measures(quantity, price, rate, unit_cost) -> list:
+def usd_measures_sql() -> list[str]:
     """Revenue, cost and profit in US dollars.
 
     Price is in the sale's currency and the rate is dollars per unit of it;
     cost is already in dollars.  quantity x price is exact in decimal and
     becomes a double only when the double rate or cost enters.
     """
-    revenue = (quantity * price).cast("double") * rate
-    cost = quantity.cast("double") * unit_cost
-    return [revenue.alias("revenue_usd"), cost.alias("cost_usd"),
-            (revenue - cost).alias("profit_usd")]
+    revenue = "CAST(quantity * sale_price AS DOUBLE) * usd_rate"
+    cost = "CAST(quantity AS DOUBLE) * unit_cost"
+    return [f"{revenue} AS revenue_usd", f"{cost} AS cost_usd",
+            f"{revenue} - {cost} AS profit_usd"]
 
 
 def enrich_sales(priced: DataFrame, items: DataFrame, currencies: DataFrame,
@@ -91,12 +90,6 @@ def enrich_sales(priced: DataFrame, items: DataFrame, currencies: DataFrame,
     joined = (priced
               .join(item_cols, "item_id", "left")
               .join(usd_rates(currencies), "currency_code", "left")
-              .withColumn("_date_text", F.date_format("sale_date", "yyyy-MM-dd"))
+              .withColumn("_date_text", F.expr("date_format(sale_date, 'yyyy-MM-dd')"))
               .join(fiscal_lookup(calendar), "_date_text", "left"))
-    q, p, r, c = (F.col("quantity"), F.col("sale_price"), F.col("usd_rate"),
-                  F.col("unit_cost"))
-    return joined.select(
-        "source", "sales_id", "sale_date", "item_id", "store_id", "quantity", "sale_price",
-        "department_number", "department_category_number", "unit_cost", "usd_rate",
-        "year_week_number", "fiscal_year", "month_number", "quarter_number",
-        *usd_measures(q, p, r, c), *keep)
+    return joined.selectExpr(*ENRICHED_COLUMNS[:15], *usd_measures_sql(), *keep)

@@ -17,10 +17,8 @@ from pricepoint.functions import fiscal
 
 def weekly_units(sales: DataFrame) -> DataFrame:
     """Units per item and fiscal week, with a running week ordinal."""
-    day = F.col("sale_date")
-    start = F.date_sub(day, fiscal.week_day_nbr(day) - 1)
-    return (sales.where(F.col("item_id").isNotNull() & day.isNotNull()
-                        & F.col("quantity").isNotNull())
+    start = F.expr(f"date_sub(sale_date, {fiscal.week_day_nbr('sale_date')} - 1)")
+    return (sales.where("item_id IS NOT NULL AND sale_date IS NOT NULL AND quantity IS NOT NULL")
             .groupBy("item_id", start.alias("week_start"))
             .agg(F.sum("quantity").alias("units")))
 
@@ -48,7 +46,7 @@ def forecast_next_week(sales: DataFrame, window_weeks: int = 8) -> DataFrame:
     next_week = F.date_add("last_week", 7)
     return per_item.select(
         "item_id", next_week.alias("forecast_week_start"),
-        fiscal.year_week_number(next_week).alias("forecast_year_week"),
+        F.expr(fiscal.year_week_number("date_add(last_week, 7)")).alias("forecast_year_week"),
         (F.col("sy") / F.lit(n)).alias("forecast_units"),
         slope.alias("weekly_trend"),
         F.col("weeks_with_sales").cast("int").alias("weeks_with_sales"),

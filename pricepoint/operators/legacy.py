@@ -19,17 +19,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepoint.functions.parsing import text_timestamp, utc_date
+from pricepoint.functions.parsing import text_timestamp_sql, utc_date_sql
 
 WIDE = "decimal(38,0)"
 
 
 def _price_rows(price_events: DataFrame, session_tz: str) -> DataFrame:
-    start = text_timestamp("price_chng_activation_ts")
-    return (price_events.where(F.col("item_id").isNotNull())
-            .select("item_id", utc_date(start, session_tz).alias("date"),
-                    F.col("curr_price_amt").cast("double").alias("curr_price_amt"),
-                    F.col("curr_price_amt").alias("_exact_price")))
+    start = text_timestamp_sql("price_chng_activation_ts", session_tz)
+    return (price_events.where("item_id IS NOT NULL")
+            .selectExpr("item_id", f"{utc_date_sql(start, session_tz)} AS date",
+                        "CAST(curr_price_amt AS DOUBLE) AS curr_price_amt",
+                        "curr_price_amt AS _exact_price"))
 
 
 def sales_per_item(sales_events: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
@@ -33,43 +33,36 @@ KEY = ["item_id", "store_id"]
 
 def usable_changes(prices: DataFrame) -> DataFrame:
     """Changes that can price a sale: item, store, time and price all known."""
-    return prices.where(F.col("item_id").isNotNull() & F.col("store_id").isNotNull()
-                        & F.col("activation_ts").isNotNull()
-                        & F.col("curr_price_amt").isNotNull())
+    return prices.where("item_id IS NOT NULL AND store_id IS NOT NULL "
+                        "AND activation_ts IS NOT NULL AND curr_price_amt IS NOT NULL")
 
 
-def time_bucket(ts: Column, bucket_seconds: int) -> Column:
+def time_bucket_sql(ts: str, bucket_seconds: int) -> str:
     """Index of the fixed-width time bucket holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    return f"CAST(floor(unix_micros({ts}) / {bucket_seconds * 1_000_000}) AS BIGINT)"
 
 
-def _goodness() -> Column:
-    """Ordering among changes at one time; the greatest is the winner."""
-    return F.struct(F.col("event_id").isNotNull().alias("has_id"),
-                    F.coalesce(F.col("event_id"), F.lit(0)).alias("id"),
-                    F.col("curr_price_amt").alias("curr"),
-                    F.col("prev_price_amt").alias("prev"))
-
-
-def _latest_winner_order() -> Column:
-    """Greatest for the winner at the latest time."""
-    return F.struct(F.col("activation_ts").alias("t"), _goodness().alias("g"))
-
-
-def _earliest_winner_order() -> Column:
-    """Greatest for the winner at the earliest time."""
-    return F.struct((-F.unix_micros("activation_ts")).alias("t"), _goodness().alias("g"))
+# Ordering among changes at one time; the greatest is the winner: a change
+# with an event id beats one without, then the highest id, current price and
+# previous price.
+GOODNESS = ("named_struct('has_id', event_id IS NOT NULL, 'id', coalesce(event_id, 0), "
+            "'curr', curr_price_amt, 'prev', prev_price_amt)")
+# Greatest for the winner at the latest time.
+LATEST_WINNER = f"named_struct('t', activation_ts, 'g', {GOODNESS})"
+# Greatest for the winner at the earliest time.
+EARLIEST_WINNER = f"named_struct('t', -unix_micros(activation_ts), 'g', {GOODNESS})"
+KEY_SQL = "item_id, store_id"
 
 
 def bucket_summaries(changes: DataFrame, bucket_seconds: int) -> DataFrame:
     """Per (item, store, bucket): closing price, opening previous price and
     first activation time.  Partial aggregation keeps hot keys cheap."""
     return (changes
-            .withColumn("bucket", time_bucket(F.col("activation_ts"), bucket_seconds))
+            .selectExpr("*", f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket")
             .groupBy(*KEY, "bucket")
-            .agg(F.max_by("curr_price_amt", _latest_winner_order()).alias("close_price"),
-                 F.max_by("prev_price_amt", _earliest_winner_order()).alias("open_prev"),
-                 F.min("activation_ts").alias("first_ts")))
+            .agg(F.expr(f"max_by(curr_price_amt, {LATEST_WINNER}) AS close_price"),
+                 F.expr(f"max_by(prev_price_amt, {EARLIEST_WINNER}) AS open_prev"),
+                 F.expr("min(activation_ts) AS first_ts")))
 
 
 def price_sales_as_of(sales: DataFrame, prices: DataFrame,
@@ -83,71 +76,60 @@ def price_sales_as_of(sales: DataFrame, prices: DataFrame,
     """
     changes = usable_changes(prices).select(*KEY, "activation_ts", "event_id",
                                             "prev_price_amt", "curr_price_amt")
-    sale_cols = sales.columns
-    pricable = (F.col("item_id").isNotNull() & F.col("store_id").isNotNull()
-                & F.col("sale_ts").isNotNull())
-    priced_in = sales.where(pricable).withColumn(
-        "bucket", time_bucket(F.col("sale_ts"), bucket_seconds))
+    schema = sales.schema
+    sale_cols = [f.name for f in schema.fields]
+    others = [c for c in sale_cols if c not in KEY]
+    price_type = changes.schema["curr_price_amt"].dataType.simpleString()
+    pricable = "item_id IS NOT NULL AND store_id IS NOT NULL AND sale_ts IS NOT NULL"
+    bucket = time_bucket_sql("sale_ts", bucket_seconds)
+    priced_in = sales.where(pricable)
 
     # Across buckets: for every bucket holding sales, the last closing price
     # of an earlier bucket and the key's opening previous price.
     summaries = bucket_summaries(changes, bucket_seconds)
-    sale_buckets = priced_in.select(*KEY, "bucket").distinct()
-    markers = (sale_buckets
-               .select(*KEY, "bucket", F.lit(0).alias("is_change"),
-                       F.lit(None).cast(summaries.schema["close_price"].dataType).alias("close_price"),
-                       F.lit(None).cast(summaries.schema["open_prev"].dataType).alias("open_prev"))
-               .unionByName(summaries.select(*KEY, "bucket", F.lit(1).alias("is_change"),
-                                             "close_price", "open_prev")))
-    by_key = Window.partitionBy(*KEY)
-    earlier = (Window.partitionBy(*KEY).orderBy("bucket", "is_change")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    first = F.min(F.when(F.col("is_change") == 1,
-                         F.struct("bucket", "open_prev"))).over(by_key)
+    markers = (priced_in.selectExpr(*KEY, f"{bucket} AS bucket").distinct()
+               .selectExpr(*KEY, "bucket", "0 AS is_change",
+                           f"CAST(NULL AS {price_type}) AS close_price",
+                           f"CAST(NULL AS {price_type}) AS open_prev")
+               .unionByName(summaries.selectExpr(*KEY, "bucket", "1 AS is_change",
+                                                 "close_price", "open_prev")))
     carry = (markers
-             .select(*KEY, "bucket", "is_change",
-                     F.last("close_price", ignorenulls=True).over(earlier).alias("carry_price"),
-                     first.alias("first_change"))
-             .where(F.col("is_change") == 0)
-             .select(*KEY, "bucket", "carry_price",
-                     F.col("first_change.open_prev").alias("first_prev"),
-                     F.col("first_change").isNotNull().alias("has_change")))
+             .selectExpr(
+                 *KEY, "bucket", "is_change",
+                 f"last(close_price, true) OVER (PARTITION BY {KEY_SQL} ORDER BY bucket, "
+                 "is_change ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carry_price",
+                 "min(CASE WHEN is_change = 1 THEN named_struct('bucket', bucket, "
+                 f"'open_prev', open_prev) END) OVER (PARTITION BY {KEY_SQL}) AS first_change")
+             .where("is_change = 0")
+             .selectExpr(*KEY, "bucket", "carry_price", "first_change.open_prev AS first_prev",
+                         "first_change IS NOT NULL AS has_change"))
 
     # Within a bucket: order changes before sales at equal times, and among
     # tied changes put the winner last, so the last non-null change price
     # seen by a sale is the price in force.
-    change_rows = changes.select(
-        *KEY, time_bucket(F.col("activation_ts"), bucket_seconds).alias("bucket"),
-        F.col("activation_ts").alias("_t"), F.lit(0).alias("_kind"), _goodness().alias("_g"),
-        F.col("curr_price_amt").alias("_p"),
-        *[F.lit(None).cast(sales.schema[c].dataType).alias(c)
-          for c in sale_cols if c not in KEY])
-    sale_rows = priced_in.select(
-        *KEY, "bucket", F.col("sale_ts").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast(change_rows.schema["_g"].dataType).alias("_g"),
-        F.lit(None).cast(change_rows.schema["_p"].dataType).alias("_p"),
-        *[c for c in sale_cols if c not in KEY])
-    in_bucket = (Window.partitionBy(*KEY, "bucket").orderBy("_t", "_kind", "_g")
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    change_rows = changes.selectExpr(
+        *KEY, f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket",
+        "activation_ts AS _t", "0 AS _kind", f"{GOODNESS} AS _g", "curr_price_amt AS _p",
+        *[f"CAST(NULL AS {schema[c].dataType.simpleString()}) AS {c}" for c in others])
+    goodness_type = change_rows.schema["_g"].dataType.simpleString()
+    sale_rows = priced_in.selectExpr(
+        *KEY, f"{bucket} AS bucket", "sale_ts AS _t", "1 AS _kind",
+        f"CAST(NULL AS {goodness_type}) AS _g", f"CAST(NULL AS {price_type}) AS _p", *others)
     within = (change_rows.unionByName(sale_rows)
-              .withColumn("_in_bucket", F.last("_p", ignorenulls=True).over(in_bucket))
-              .where(F.col("_kind") == 1)
-              .drop("_t", "_kind", "_g", "_p"))
-
-    joined = within.join(carry, [*KEY, "bucket"], "left")
-    change_price = F.coalesce(F.col("_in_bucket"), F.col("carry_price"))
-    basis = (F.when(change_price.isNotNull(), F.lit("change"))
-             .when(F.col("has_change"), F.lit("before_first"))
-             .otherwise(F.lit("none")))
-    price_type = changes.schema["curr_price_amt"].dataType
-    priced = joined.select(
-        *sale_cols,
-        F.when(change_price.isNotNull(), change_price)
-         .when(F.col("has_change"), F.col("first_prev")).cast(price_type).alias("sale_price"),
-        basis.alias("price_basis"))
-    unpriced = sales.where(~pricable | pricable.isNull()).select(
-        *sale_cols, F.lit(None).cast(price_type).alias("sale_price"),
-        F.lit("none").alias("price_basis"))
+              .selectExpr("*", f"last(_p, true) OVER (PARTITION BY {KEY_SQL}, bucket "
+                               "ORDER BY _t, _kind, _g ROWS BETWEEN UNBOUNDED PRECEDING "
+                               "AND CURRENT ROW) AS _in_bucket")
+              .where("_kind = 1"))
+
+    change_price = "coalesce(_in_bucket, carry_price)"
+    priced = (within.join(carry, [*KEY, "bucket"], "left")
+              .selectExpr(*sale_cols,
+                          f"CAST(CASE WHEN {change_price} IS NOT NULL THEN {change_price} "
+                          f"WHEN has_change THEN first_prev END AS {price_type}) AS sale_price",
+                          f"CASE WHEN {change_price} IS NOT NULL THEN 'change' "
+                          "WHEN has_change THEN 'before_first' ELSE 'none' END AS price_basis"))
+    unpriced = sales.where(f"NOT ({pricable})").selectExpr(
+        *sale_cols, f"CAST(NULL AS {price_type}) AS sale_price", "'none' AS price_basis")
     return priced.unionByName(unpriced)
 
 
@@ -158,31 +140,29 @@ def price_ranges(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     null start priced at the first winner's previous price, then one range
     per time, the last one open-ended.
     """
-    changes = usable_changes(prices).withColumn(
-        "bucket", time_bucket(F.col("activation_ts"), bucket_seconds))
+    changes = usable_changes(prices).selectExpr(
+        "*", f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket")
     # One exchange by (item, store, bucket) serves the per-time winners, the
     # per-bucket summaries and the within-bucket window.
     winners = (changes.repartition(*KEY, "bucket")
                .groupBy(*KEY, "bucket", "activation_ts")
-               .agg(F.max(_goodness()).alias("w")))
+               .agg(F.expr(f"max({GOODNESS}) AS w")))
     buckets = (winners.groupBy(*KEY, "bucket")
-               .agg(F.min("activation_ts").alias("first_ts"),
-                    F.min_by("w.prev", "activation_ts").alias("open_prev")))
-    key_order = Window.partitionBy(*KEY).orderBy("bucket")
-    bucket_links = buckets.select(
+               .agg(F.expr("min(activation_ts) AS first_ts"),
+                    F.expr("min_by(w.prev, activation_ts) AS open_prev")))
+    bucket_links = buckets.selectExpr(
         *KEY, "bucket", "first_ts", "open_prev",
-        F.lead("first_ts").over(key_order).alias("next_bucket_ts"),
-        F.row_number().over(key_order).alias("_n"))
-    in_bucket = Window.partitionBy(*KEY, "bucket").orderBy("activation_ts")
+        f"lead(first_ts) OVER (PARTITION BY {KEY_SQL} ORDER BY bucket) AS next_bucket_ts",
+        f"row_number() OVER (PARTITION BY {KEY_SQL} ORDER BY bucket) AS _n")
     ranges = (winners
-              .withColumn("_next", F.lead("activation_ts").over(in_bucket))
+              .selectExpr("*", f"lead(activation_ts) OVER (PARTITION BY {KEY_SQL}, bucket "
+                               "ORDER BY activation_ts) AS _next")
               .join(bucket_links.select(*KEY, "bucket", "next_bucket_ts"), [*KEY, "bucket"])
-              .select(*KEY, F.col("activation_ts").alias("valid_from"),
-                      F.coalesce("_next", "next_bucket_ts").alias("valid_to"),
-                      F.col("w.curr").alias("price")))
-    opening = (bucket_links.where(F.col("_n") == 1)
-               .select(*KEY, F.lit(None).cast("timestamp").alias("valid_from"),
-                       F.col("first_ts").alias("valid_to"), F.col("open_prev").alias("price")))
+              .selectExpr(*KEY, "activation_ts AS valid_from",
+                          "coalesce(_next, next_bucket_ts) AS valid_to", "w.curr AS price"))
+    opening = (bucket_links.where("_n = 1")
+               .selectExpr(*KEY, "CAST(NULL AS TIMESTAMP) AS valid_from",
+                           "first_ts AS valid_to", "open_prev AS price"))
     return ranges.unionByName(opening)
 
 
@@ -192,16 +172,14 @@ def prices_as_of(prices: DataFrame, at: dt.datetime | str) -> DataFrame:
     One aggregation per key with map-side combining: the winner at the latest
     time at or before ``at``, else the first winner's previous price.
     """
-    at_col = F.lit(at).cast("timestamp") if isinstance(at, str) else F.lit(at)
-    changes = usable_changes(prices)
-    return (changes.groupBy(*KEY)
-            .agg(F.max_by("curr_price_amt",
-                          F.when(F.col("activation_ts") <= at_col, _latest_winner_order()))
-                 .alias("_current"),
-                 F.max(F.when(F.col("activation_ts") <= at_col, F.lit(1))).alias("_any"),
-                 F.max_by("prev_price_amt", _earliest_winner_order()).alias("_opening"))
-            .select(*KEY, F.when(F.col("_any") == 1, F.col("_current"))
-                    .otherwise(F.col("_opening")).alias("price")))
+    at_sql = (f"TIMESTAMP '{at}'" if isinstance(at, str)
+              else f"TIMESTAMP '{at.isoformat(sep=' ')}'")
+    return (usable_changes(prices).groupBy(*KEY)
+            .agg(F.expr(f"max_by(curr_price_amt, CASE WHEN activation_ts <= {at_sql} "
+                        f"THEN {LATEST_WINNER} END) AS _current"),
+                 F.expr(f"max(CASE WHEN activation_ts <= {at_sql} THEN 1 END) AS _any"),
+                 F.expr(f"max_by(prev_price_amt, {EARLIEST_WINNER}) AS _opening"))
+            .selectExpr(*KEY, "CASE WHEN _any = 1 THEN _current ELSE _opening END AS price"))
 
 
 def broken_price_chains(prices: DataFrame,
@@ -210,26 +188,25 @@ def broken_price_chains(prices: DataFrame,
     winner's price at the latest earlier activation time of the same key."""
     cols = ["source", "event_id", *KEY, "activation_ts", "prev_price_amt", "curr_price_amt"]
     changes = (usable_changes(prices).select(*cols)
-               .withColumn("bucket", time_bucket(F.col("activation_ts"), bucket_seconds))
+               .selectExpr("*", f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket")
                .repartition(*KEY, "bucket")
-               .groupBy(*cols, "bucket").agg(F.lit(1).alias("_one")).drop("_one"))
-    at_time = Window.partitionBy(*KEY, "bucket", "activation_ts")
-    earlier_in_bucket = (Window.partitionBy(*KEY, "bucket")
-                         .orderBy(F.unix_micros("activation_ts"))
-                         .rangeBetween(Window.unboundedPreceding, -1))
-    with_winner = changes.withColumn("_winner", F.max(_goodness()).over(at_time))
-    with_prev = with_winner.withColumn(
-        "_prev_in_bucket", F.last("_winner.curr").over(earlier_in_bucket))
-    closes = (with_winner.groupBy(*KEY, "bucket")
-              .agg(F.max_by("_winner.curr", "activation_ts").alias("close_price")))
-    carry = closes.select(*KEY, "bucket", F.lag("close_price").over(
-        Window.partitionBy(*KEY).orderBy("bucket")).alias("carry_price"))
-    expected = F.coalesce(F.col("_prev_in_bucket"), F.col("carry_price"))
+               .groupBy(*cols, "bucket").count().drop("count"))
+    with_winner = changes.selectExpr(
+        "*", f"max({GOODNESS}) OVER (PARTITION BY {KEY_SQL}, bucket, activation_ts) AS _winner")
+    with_prev = with_winner.selectExpr(
+        "*", f"last(_winner.curr) OVER (PARTITION BY {KEY_SQL}, bucket "
+             "ORDER BY unix_micros(activation_ts) "
+             "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prev_in_bucket")
+    carry = (with_winner.groupBy(*KEY, "bucket")
+             .agg(F.expr("max_by(_winner.curr, activation_ts) AS close_price"))
+             .selectExpr(*KEY, "bucket", f"lag(close_price) OVER (PARTITION BY {KEY_SQL} "
+                                         "ORDER BY bucket) AS carry_price"))
+    expected = "coalesce(_prev_in_bucket, carry_price)"
     return (with_prev.join(carry, [*KEY, "bucket"])
-            .where(expected.isNotNull()
-                   & (F.col("prev_price_amt").isNull() | (F.col("prev_price_amt") != expected)))
-            .select(*KEY, "activation_ts", "source", "event_id", "prev_price_amt",
-                    "curr_price_amt", expected.cast("decimal(15,2)").alias("expected_prev")))
+            .where(f"{expected} IS NOT NULL AND (prev_price_amt IS NULL "
+                   f"OR prev_price_amt <> {expected})")
+            .selectExpr(*KEY, "activation_ts", "source", "event_id", "prev_price_amt",
+                        "curr_price_amt", f"CAST({expected} AS DECIMAL(15,2)) AS expected_prev"))
 
 
 def price_change_summary(prices: DataFrame) -> DataFrame:
@@ -238,10 +215,10 @@ def price_change_summary(prices: DataFrame) -> DataFrame:
     cols = ["source", "event_id", *KEY, "activation_ts", "prev_price_amt", "curr_price_amt"]
     distinct_changes = usable_changes(prices).select(*cols).distinct()
     return (distinct_changes.groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("changes"),
-                 F.countDistinct("activation_ts").alias("change_times"),
-                 F.min("activation_ts").alias("first_change"),
-                 F.max("activation_ts").alias("last_change"),
-                 F.min("curr_price_amt").alias("min_price"),
-                 F.max("curr_price_amt").alias("max_price"),
-                 F.count(F.when(F.col("source") == "live", F.lit(1))).alias("live_changes")))
+            .agg(F.expr("count(1) AS changes"),
+                 F.expr("count(DISTINCT activation_ts) AS change_times"),
+                 F.expr("min(activation_ts) AS first_change"),
+                 F.expr("max(activation_ts) AS last_change"),
+                 F.expr("min(curr_price_amt) AS min_price"),
+                 F.expr("max(curr_price_amt) AS max_price"),
+                 F.expr("count(CASE WHEN source = 'live' THEN 1 END) AS live_changes")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepoint.functions.fiscal import fiscal_attributes
+from pricepoint.functions.fiscal import fiscal_attributes_sql
 from pricepoint.operators import (clustering, conform, dimensions, forecast, kpis, legacy,
                                   pricing, quality, reports)
 from pricepoint.operators.conform import CONFORMED_PRICE_COLUMNS, CONFORMED_SALES_COLUMNS
@@ -69,7 +69,7 @@ def fiscal_period_derive(spark: SparkSession, source_dir: str) -> DataFrame:
     dates = (RetailInputs(spark, source_dir).conformed_sales
              .where(F.col("sale_date").isNotNull())
              .select(F.col("sale_date").alias("calendar_date")).distinct())
-    return dates.select("calendar_date", *fiscal_attributes(F.col("calendar_date")))
+    return dates.selectExpr("calendar_date", *fiscal_attributes_sql("calendar_date"))
 
 
 # --- KPIs ------------------------------------------------------------------------

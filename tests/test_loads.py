@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricepoint.functions import fiscal
 from pricepoint.functions.parsing import text_timestamp, whole_number
@@ -68,7 +67,7 @@ def test_item_keys_are_cleaned(spark):
 ])
 def test_fiscal_rule(spark, day, expected):
     row = (spark.createDataFrame([(day,)], "d date")
-           .select(*fiscal.fiscal_attributes(F.col("d"))).first())
+           .select(*fiscal.fiscal_attributes("d")).first())
     assert tuple(row) == expected
 
 
