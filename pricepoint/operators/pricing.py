@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
+# Base of the salted buckets given to sales that cannot be priced.
+UNPRICABLE_BUCKET = -(2 ** 62)
 KEY = ["item_id", "store_id"]
 
 
@@ -81,7 +83,11 @@ def price_sales_as_of(sales: DataFrame, prices: DataFrame,
     others = [c for c in sale_cols if c not in KEY]
     price_type = changes.schema["curr_price_amt"].dataType.simpleString()
     pricable = "item_id IS NOT NULL AND store_id IS NOT NULL AND sale_ts IS NOT NULL"
-    bucket = time_bucket_sql("sale_ts", bucket_seconds)
+    # Sales that cannot be priced travel with the rest but under a salted
+    # bucket far below any real time, which matches no change: however many
+    # there are, they spread over many partitions and get basis 'none'.
+    bucket = (f"CASE WHEN {pricable} THEN {time_bucket_sql('sale_ts', bucket_seconds)} "
+              f"ELSE {UNPRICABLE_BUCKET} - pmod(xxhash64({', '.join(sale_cols)}), 1024) END")
     priced_in = sales.where(pricable)
 
     # Across buckets: for every bucket holding sales, the last closing price
@@ -112,7 +118,7 @@ def price_sales_as_of(sales: DataFrame, prices: DataFrame,
         "activation_ts AS _t", "0 AS _kind", f"{GOODNESS} AS _g", "curr_price_amt AS _p",
         *[f"CAST(NULL AS {schema[c].dataType.simpleString()}) AS {c}" for c in others])
     goodness_type = change_rows.schema["_g"].dataType.simpleString()
-    sale_rows = priced_in.selectExpr(
+    sale_rows = sales.selectExpr(
         *KEY, f"{bucket} AS bucket", "sale_ts AS _t", "1 AS _kind",
         f"CAST(NULL AS {goodness_type}) AS _g", f"CAST(NULL AS {price_type}) AS _p", *others)
     within = (change_rows.unionByName(sale_rows)
@@ -122,15 +128,12 @@ def price_sales_as_of(sales: DataFrame, prices: DataFrame,
               .where("_kind = 1"))
 
     change_price = "coalesce(_in_bucket, carry_price)"
-    priced = (within.join(carry, [*KEY, "bucket"], "left")
-              .selectExpr(*sale_cols,
-                          f"CAST(CASE WHEN {change_price} IS NOT NULL THEN {change_price} "
-                          f"WHEN has_change THEN first_prev END AS {price_type}) AS sale_price",
-                          f"CASE WHEN {change_price} IS NOT NULL THEN 'change' "
-                          "WHEN has_change THEN 'before_first' ELSE 'none' END AS price_basis"))
-    unpriced = sales.where(f"NOT ({pricable})").selectExpr(
-        *sale_cols, f"CAST(NULL AS {price_type}) AS sale_price", "'none' AS price_basis")
-    return priced.unionByName(unpriced)
+    return (within.join(carry, [*KEY, "bucket"], "left")
+            .selectExpr(*sale_cols,
+                        f"CAST(CASE WHEN {change_price} IS NOT NULL THEN {change_price} "
+                        f"WHEN has_change THEN first_prev END AS {price_type}) AS sale_price",
+                        f"CASE WHEN {change_price} IS NOT NULL THEN 'change' "
+                        "WHEN has_change THEN 'before_first' ELSE 'none' END AS price_basis"))
 
 
 def price_ranges(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

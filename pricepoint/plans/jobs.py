@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepoint.functions.fiscal import fiscal_attributes_sql
-from pricepoint.operators import (clustering, conform, dimensions, forecast, kpis, legacy,
-                                  pricing, quality, reports)
+from pricepoint.operators import (clustering, conform, dimensions, enrich, forecast, kpis,
+                                  legacy, pricing, quality, reports)
+from pricepoint.operators.enrich import ENRICHED_COLUMNS
 from pricepoint.operators.conform import CONFORMED_PRICE_COLUMNS, CONFORMED_SALES_COLUMNS
 from pricepoint.plans import warehouse_jobs
 from pricepoint.plans.inputs import RetailInputs
@@ -29,7 +30,12 @@ DEFAULT_AS_OF = "2020-06-01 00:00:00"
 # --- conformed facts and pricing -------------------------------------------------
 
 def history_live_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return RetailInputs(spark, source_dir).conformed_sales.select(*CONFORMED_SALES_COLUMNS)
+    """All sales, history and live, written once as a warehouse table
+    partitioned by sale_date and returned as stored."""
+    warehouse, _ = _fresh_warehouse(spark, "conformed_sales")
+    return warehouse_jobs.write_by_date(
+        RetailInputs(spark, source_dir).conformed_sales, warehouse, "history_live_sales",
+        "sale_date", CONFORMED_SALES_COLUMNS)
 
 
 def history_live_prices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +63,12 @@ def price_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return RetailInputs(spark, source_dir).enriched_sales
+    """Priced and enriched sales, written once partitioned by sale_date (the
+    table every KPI reads) and returned as stored."""
+    warehouse, _ = _fresh_warehouse(spark, "enriched_sales")
+    return warehouse_jobs.write_by_date(
+        RetailInputs(spark, source_dir).enriched_sales, warehouse, "enriched_sales",
+        "sale_date", ENRICHED_COLUMNS)
 
 
 def clean_item_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,9 +344,17 @@ def dimension_warehouse_import(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def kpi_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conform sales once (written by date), price and enrich them, write the
+    enriched table once and every KPI table from it."""
     warehouse, _ = _fresh_warehouse(spark, "kpi_refresh")
-    return warehouse_jobs.refresh_kpis(spark, RetailInputs(spark, source_dir).enriched_sales,
-                                       warehouse)
+    inputs = RetailInputs(spark, source_dir)
+    conformed = warehouse_jobs.write_by_date(inputs.conformed_sales, warehouse,
+                                             "history_live_sales", "sale_date",
+                                             CONFORMED_SALES_COLUMNS)
+    priced = pricing.price_sales_as_of(conformed, inputs.pricing_changes, inputs.bucket_seconds)
+    enriched = enrich.enrich_sales(priced, inputs.clean_items, inputs.dimension("currency"),
+                                   inputs.dimension("calendar"))
+    return warehouse_jobs.refresh_kpis(spark, enriched, warehouse)
 
 
 # --- keyed copies of the live tables -------------------------------------------------

@@ -47,6 +47,14 @@ def load_dimension_table(lines: DataFrame, spec: dimensions.DimensionSpec,
     return rows
 
 
+def write_by_date(df: DataFrame, warehouse: Warehouse, table: str, date_column: str,
+                  columns: list[str]) -> DataFrame:
+    """Write ``df`` as a warehouse table partitioned by ``date_column`` and
+    return it as stored, columns in ``columns`` order."""
+    warehouse.overwrite(df, table, partition_by=[date_column])
+    return warehouse.table(table).select(*columns)
+
+
 def load_history_table(raw: DataFrame, fields, warehouse: Warehouse, table: str,
                        partition_column: str) -> DataFrame:
     """Name an exported history table by position (after checking its
