@@ -52,3 +52,19 @@ def assign(model: KMeansModel, rows: DataFrame, features: list[str]) -> DataFram
     """Each row with the index of its nearest centre (ties to the lower index)."""
     return (model.transform(assemble(rows, features))
             .select(*features, F.col("prediction").cast("int").alias("prediction")))
+
+
+def index_labels(df: DataFrame, column: str, output: str = "label") -> DataFrame:
+    """Index a column's values, most frequent first (MLlib ``StringIndexer``).
+
+    The fitted indexer holds every distinct value on the driver, so use it
+    only on columns with a bounded number of values -- never on row ids.
+    """
+    from pyspark.ml.feature import StringIndexer
+    return StringIndexer(inputCol=column, outputCol=output).fit(df).transform(df)
+
+
+def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """A unique, increasing (not consecutive) id per row, computed per
+    partition without a shuffle."""
+    return df.withColumn(name, F.monotonically_increasing_id())

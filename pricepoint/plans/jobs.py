@@ -332,13 +332,12 @@ def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension_warehouse_import(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the dimensions into the database, then import them into a second
-    warehouse in two key ranges each."""
-    _, database = _fresh_warehouse(spark, "dimension_source")
+    """Load the dimensions (promoting them into the database), then import
+    them into a second warehouse in two key ranges each."""
+    staging, database = _fresh_warehouse(spark, "dimension_stage")
     inputs = RetailInputs(spark, source_dir)
-    scratch, _ = _fresh_warehouse(spark, "dimension_stage")
     for name, spec in dimensions.SPECS.items():
-        warehouse_jobs.load_dimension_table(inputs.lines(name), spec, scratch, database)
+        warehouse_jobs.load_dimension_table(inputs.lines(name), spec, staging, database)
     target, _ = _fresh_warehouse(spark, "dimension_import")
     return warehouse_jobs.import_dimensions(spark, database, target)
 
