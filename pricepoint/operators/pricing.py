@@ -27,6 +27,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepoint.functions.parsing import sql_string, text_timestamp_sql
+
 DEFAULT_BUCKET_SECONDS = 3600
 # Base of the salted buckets given to sales that cannot be priced.
 UNPRICABLE_BUCKET = -(2 ** 62)
@@ -170,13 +172,15 @@ def price_ranges(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 
 
 def prices_as_of(prices: DataFrame, at: dt.datetime | str) -> DataFrame:
-    """The price in force for every item and store at one moment.
+    """The price in force for every item and store at one moment (UTC text
+    ``yyyy-MM-dd HH:mm:ss`` or a naive datetime read as UTC).
 
     One aggregation per key with map-side combining: the winner at the latest
     time at or before ``at``, else the first winner's previous price.
     """
-    at_sql = (f"TIMESTAMP '{at}'" if isinstance(at, str)
-              else f"TIMESTAMP '{at.isoformat(sep=' ')}'")
+    # The moment is read as UTC, whatever the session time zone.
+    text = at if isinstance(at, str) else at.strftime("%Y-%m-%d %H:%M:%S.%f")
+    at_sql = f"({text_timestamp_sql(sql_string(text))})"
     return (usable_changes(prices).groupBy(*KEY)
             .agg(F.expr(f"max_by(curr_price_amt, CASE WHEN activation_ts <= {at_sql} "
                         f"THEN {LATEST_WINNER} END) AS _current"),
