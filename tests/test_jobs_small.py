@@ -10,7 +10,6 @@ from decimal import Decimal as D
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pricepoint.operators import clustering, forecast, reports
 from pricepoint.plans import warehouse_jobs
