@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from pricepoint.llm.storage import stored
+from pricepoint.llm.storage import broadcast_if_small, stored
 
 SLOTS_PER_SHARD = 65536
 NO_ID = -2**63  # a slot's mark for a text whose rows all lack a doc_id
@@ -174,3 +174,15 @@ def exact_copies(docs: DataFrame, history: DataFrame | None = None) -> DataFrame
         rows = looked_up.where("group_size is null").select("doc_id", "digest")
     own = look_up(rows, build_index(rows)).withColumn("kept", F.expr("first and doc_id <=> keep_id")).select(*shown)
     return own if known is None else own.unionByName(known)
+
+
+def keep_one_copy(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay once exact copies are gone, with all their columns."""
+    text_hash = F.xxhash64(F.lower("text"))
+    surplus = exact_copies(docs).where("not kept").select(
+        F.col("doc_id").alias("_id"), (F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("_repeated")).distinct()
+    surplus = broadcast_if_small(stored(surplus, "surplus-copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    repeated = docs.join(surplus.where("_repeated"), same, "left_semi").withColumn("_text", text_hash)
+    return docs.join(surplus, same, "left_anti").unionByName(
+        repeated.dropDuplicates(["doc_id", "_text"]).drop("_text"))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from pricepoint.llm.components import connected_components
-from pricepoint.llm.storage import stored
+from pricepoint.llm.storage import broadcast_if_small, stored
 
 SEED = 42
 SEGMENTS = 4
@@ -67,7 +67,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
-    distinct = prints.select("fingerprint").distinct()
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").distinct().repartition(partitions)
     width = 64 // SEGMENTS
     ball = ", ".join(
         f"transform(sequence(0, {width - 1}), i -> fingerprint ^ shiftleft(1L, {s * width} + i))"
@@ -102,3 +103,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     groups = labelled.join(lowest, "root").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` names their group of near-copies, with all their columns."""
+    surplus = near_copies(docs, shingle_words, max_bits).where("not doc_id <=> component_id").select(
+        F.col("doc_id").alias("_id")).distinct()
+    surplus = broadcast_if_small(stored(surplus, "surplus-near-copies"))
+    return docs.join(surplus, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepoint.llm import exact_dedup, near_dedup
+from pricepoint.llm import exact_dedup, length_packing, near_dedup, quality_model, repeated_passages
 from pricepoint.sources.raw import read_raw
 
 
@@ -16,3 +16,24 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of near-copies: 3-word shingles, at most 2 bits apart."""
     return near_dedup.near_copies(read_raw(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def trusted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids of documents that people labelled as good and not toxic."""
+    return read_raw(spark, source_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its perplexity under a model of the trusted ones, and whether it passes."""
+    return quality_model.judge_quality(read_raw(spark, source_dir, "documents"), trusted_documents(spark, source_dir))
+
+
+def length_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document dealt to training batches of similar length."""
+    return length_packing.pack_by_length(read_raw(spark, source_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and their original places."""
+    docs = read_raw(spark, source_dir, "documents").select("doc_id", "text")
+    return repeated_passages.cut_repeated_passages(docs)

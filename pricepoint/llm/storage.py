@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from pricepoint.session import new_work_dir
 
@@ -17,3 +17,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, marked for broadcast only if it has at most ``most_rows`` narrow rows.
+
+    A larger table is left to Spark, which shuffles both sides of the join.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df

@@ -1,0 +1,48 @@
+"""Byte-level BPE tokens of whole texts, by a public rank file."""
+
+from __future__ import annotations
+
+import base64
+import os
+import re
+from functools import cache
+
+import tiktoken
+
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Unicode white space.  No token reaches from another character into the white space after it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+\Z")
+REMEMBERED = 500_000  # words held in memory by one task; more are encoded again
+
+
+def rank_file(folder: str | None = None) -> str:
+    """The default rank file, in ``folder`` or the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@cache
+def encoding(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+
+
+class WordTokens(dict):
+    """Token ids by word with the white space before it; each distinct word is encoded once."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.encode = encoding(path).encode_ordinary
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = self.encode(word)
+        return ids
+
+    def of(self, text: str | None) -> list[list[int]]:
+        return [self[word] for word in WORD.findall(text or "")]
