@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from pricepoint.llm.storage import broadcast_if_small
+from pricepoint.llm.storage import broadcast_if_small, stored
 
 UNIT_END = re.compile(r"\s*\n\s*|[.!?]+\s+|[。！？]+\s*")
 UNIT_WORDS = 4
@@ -88,10 +88,9 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     docs = docs.drop("removed")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     digests = _unit_digests(docs.select(rank.alias("doc_id"), "text"))
-    shared = broadcast_if_small(digests.groupBy("high", "low").agg(F.min("doc_id").alias("owner"),
-                                                                 F.max("doc_id").alias("last"))
-                                .where("owner < last").drop("last"))
-    copied = digests.join(shared, ["high", "low"]).where("doc_id > owner").groupBy(F.col("doc_id").alias("_rank")).agg(
+    shared = stored(digests.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                    .where("owner < last").drop("last"), "shared-units")
+    copied = digests.join(broadcast_if_small(shared), ["high", "low"]).where("doc_id > owner").groupBy(F.col("doc_id").alias("_rank")).agg(
         F.collect_set(F.struct("high", "low")).alias("_foreign"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

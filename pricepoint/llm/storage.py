@@ -19,7 +19,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, most_rows: int = 250_000) -> DataFrame:
     """``df``, marked for broadcast only if it has at most ``most_rows`` narrow rows.
 
     A larger table is left to Spark, which shuffles both sides of the join.
