@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pricepoint.llm.storage import stored
-from pricepoint.llm.word_tokens import WordTokens, rank_file
+from pricepoint.llm.tokenizer import encoding, rank_file
 
 SLICE_ROWS = 100_000
 
@@ -49,9 +49,9 @@ def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``(doc_id, n_tokens)`` of each whole text; null counts as empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(ranks_path)
+        encode = encoding(ranks_path).encode_ordinary
         for batch in batches:
-            n = [sum(map(len, words.of(text.as_py()))) for text in batch.column(1)]
+            n = [len(encode(text.as_py() or "")) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricepoint.llm import exact_dedup, length_packing, near_dedup, quality_model, repeated_passages
+from pricepoint.llm import (byte_bpe, exact_dedup, language_id, length_packing, near_dedup, quality_model,
+                            repeated_passages)
 from pricepoint.sources.raw import read_raw
 
 
@@ -37,3 +38,22 @@ def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and their original places."""
     docs = read_raw(spark, source_dir, "documents").select("doc_id", "text")
     return repeated_passages.cut_repeated_passages(docs)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its language, learned from three quarters of the labelled ones.
+
+    The rest is held out, so the share of right answers can be measured on it.
+    """
+    docs = read_raw(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_id.identify_languages(docs, learn=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text they decode to."""
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_raw(spark, source_dir, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -39,3 +39,22 @@ def code_points(text: str) -> np.ndarray:
 def symbols(text: str) -> np.ndarray:
     """The class of each character; those beyond the basic plane count as one kind of letter."""
     return _table()[np.minimum(code_points(text), 0xFFFF)]
+
+
+def _letter(code: int) -> int:
+    """0 for all but letters, 1-26 for a-z in either case, 27-63 for other letters."""
+    char = chr(code).lower()
+    if "a" <= char <= "z":
+        return 1 + ord(char[0]) - ord("a")
+    return 27 + ord(char[0]) % 37 if unicodedata.category(char[0])[0] in "LM" else 0
+
+
+@cache
+def _letters() -> np.ndarray:
+    return np.array([_letter(code) for code in range(0x10000)], np.uint8)
+
+
+def letters(text: str) -> np.ndarray:
+    """The letters of a text as classes, with one 0 for whatever stands between words."""
+    found = _letters()[np.minimum(code_points(text), 0xFFFF)]
+    return found[(found > 0) | np.concatenate([[False], found[:-1] > 0])] if len(found) else found

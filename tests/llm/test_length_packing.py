@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from pricepoint.llm import length_packing
-from pricepoint.llm.word_tokens import WordTokens, encoding, rank_file
+from pricepoint.llm.tokenizer import encoding, rank_file
 from tests.llm.helpers import DOCS, documents
 
 
@@ -43,11 +43,5 @@ def test_every_token_is_in_one_full_batch(spark):
         assert len(places) == 256 // size or number == max(b for s, b in batches if s == size)
 
 
-def test_words_encode_like_whole_texts():
-    tokens, words = encoding(rank_file()), WordTokens(rank_file())
-    for text in ["", " ", "  \n", "a  b\n\n c's  's d'll\t", "1a2!?… x 　y\x85z\x1c \x1cq", "tail \n ", "été\xa0été", "\r\n \n\n  word", "😀 👍🏽 ok<|endoftext|>"]:
-        assert [i for ids in words.of(text) for i in ids] == tokens.encode_ordinary(text)
-
-
 def test_empty_table(spark):
     assert length_packing.pack_by_length(spark.createDataFrame([], DOCS)).count() == 0
