@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from pricepoint.llm.tokenizer import PATTERN, rank_file, read_ranks
 
-# Unicode white space.  No piece of the split pattern reaches from another character into the white space after it.
+# Unicode white space.  No piece of the split pattern reaches from another character into the white space after it,
+# nor from a letter into a comma or full stop.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+\Z")
+WORD = re.compile(rf"[{SPACE}]*+(?:[^{SPACE},.]++(?<=[a-zà-öø-ÿ])(?=[,.])|[^{SPACE}]+)|[{SPACE}]+\Z")
 PIECE = regex.compile(PATTERN)
 SHORT = 40
 REMEMBERED = 400_000
@@ -25,14 +26,17 @@ REMEMBERED = 400_000
 
 def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of a piece: the neighbours that form the lowest rank merge until none form a token."""
+    none = len(ranks)
     parts = [piece[i:i + 1] for i in range(len(piece))]
-    while len(parts) > 1:
-        found = [ranks.get(a + b, len(ranks)) for a, b in zip(parts, parts[1:])]
-        lowest = min(found)
-        if lowest == len(ranks):
-            break
-        at = found.index(lowest)
+    pairs = [ranks.get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+    while pairs and (lowest := min(pairs)) < none:
+        at = pairs.index(lowest)
         parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
     return [ranks[part] for part in parts]
 
 
@@ -62,13 +66,16 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class WordIds(dict):
-    """Ids by word with the white space before it; a task encodes each distinct word once."""
+    """Ids, as 32-bit integers in bytes, by word with the white space before it.
+
+    A task merges each distinct word once, and forgets all words when there are too many.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         ids = []
@@ -78,11 +85,11 @@ class WordIds(dict):
                 ids.append(self.ranks[piece])
             else:
                 ids += (merge_short if len(piece) <= SHORT else merge_long)(piece, self.ranks)
-        self[word] = ids
-        return ids
+        self[word] = packed = array("i", ids).tobytes()
+        return packed
 
-    def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.__getitem__, WORD.findall(text)))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(text))), np.int32)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -94,7 +101,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
         for batch in of:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [np.fromiter(words.encode(text.as_py() or ""), np.int32) for text in part.column(1)]
+                ids = [words.encode(text.as_py() or "") for text in part.column(1)]
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
@@ -119,8 +126,11 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
         for batch in of:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [b"".join(_pieces(path).take(ids.values).to_pylist()) if ids.is_valid else b""
-                         for ids in part.column(1)]
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+                ids = part.column(1)
+                pieces = _pieces(path).take(ids.flatten())
+                # The pieces lie one after the other, so a text ends where the last of its pieces does.
+                ends = np.frombuffer(pieces.buffers()[1], np.int32)[np.cumsum([0, *(len(x or ()) for x in ids)])]
+                texts = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(ends), pieces.buffers()[2]])
+                yield pa.record_batch([*part.columns, texts], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(batches, "doc_id long, ids array<int>, decoded binary")
