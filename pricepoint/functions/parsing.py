@@ -58,33 +58,21 @@ def decimal_number_sql(text: str, dtype: str = "double") -> str:
             f"THEN try_cast(trim({text}) AS {dtype}) END")
 
 
-def _utc_instant_sql(wall_clock: str, session_tz: str | None) -> str:
-    """A TIMESTAMP_NTZ read as a UTC wall clock, as an instant (TIMESTAMP)."""
-    if session_tz is None or session_tz in UTC_NAMES:
-        return f"CAST({wall_clock} AS TIMESTAMP)"
-    return (f"CAST(convert_timezone('UTC', {sql_string(session_tz)}, {wall_clock}) "
-            f"AS TIMESTAMP)")
-
-
-def text_timestamp_sql(text: str, session_tz: str | None = None) -> str:
+def text_timestamp_sql(text: str) -> str:
     """Read a text timestamp as UTC, whatever the session time zone.
 
     The text must match the accepted form exactly; impossible dates and
     times (such as 2021-02-30 or hour 24) give null.
     """
-    tz = session_tz or session_time_zone()
-    wall = f"try_cast(replace({text}, 'T', ' ') AS TIMESTAMP_NTZ)"
     return (f"CASE WHEN {text} RLIKE {sql_string(TEXT_TIMESTAMP)} "
-            f"THEN {_utc_instant_sql(wall, tz)} END")
+            f"THEN try_cast(concat({text}, 'Z') AS TIMESTAMP) END")
 
 
-def date_and_time_sql(day: str, time_text: str, session_tz: str | None = None) -> str:
+def date_and_time_sql(day: str, time_text: str) -> str:
     """A date and a ``HH:mm:ss`` time of day as a UTC timestamp; other time
     text (empty, ``24:00:00``, a missing leading zero) gives null."""
-    tz = session_tz or session_time_zone()
-    wall = f"try_cast(concat_ws(' ', CAST({day} AS STRING), {time_text}) AS TIMESTAMP_NTZ)"
     return (f"CASE WHEN {time_text} RLIKE {sql_string(TIME_OF_DAY)} AND {day} IS NOT NULL "
-            f"THEN {_utc_instant_sql(wall, tz)} END")
+            f"THEN try_cast(concat(CAST({day} AS STRING), ' ', {time_text}, 'Z') AS TIMESTAMP) END")
 
 
 def utc_wall_clock_sql(ts: str, session_tz: str | None = None) -> str:
@@ -93,7 +81,9 @@ def utc_wall_clock_sql(ts: str, session_tz: str | None = None) -> str:
     local = f"CAST({ts} AS TIMESTAMP_NTZ)"
     if tz is None or tz in UTC_NAMES:
         return local
-    return f"convert_timezone({sql_string(tz)}, 'UTC', {local})"
+    # Counted from the epoch, as a local reading is ambiguous when clocks go back.
+    return (f"(TIMESTAMP_NTZ'1970-01-01 00:00:00' + "
+            f"make_dt_interval(0, 0, 0, CAST(unix_micros({ts}) AS DECIMAL(20,0)) / 1000000))")
 
 
 def utc_date_sql(ts: str, session_tz: str | None = None) -> str:

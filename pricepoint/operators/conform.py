@@ -110,8 +110,9 @@ CONFORMED_PRICE_COLUMNS = ["source", "event_id", "item_id", "store_id", "activat
                            "prev_price_amt", "curr_price_amt"]
 
 
-def conform_history_prices(price_history: DataFrame, distinct: bool = True) -> DataFrame:
-    """History price changes, which carry no event id.
+def conform_history_prices(price_history: DataFrame, distinct: bool = True,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
+    """History price changes, which carry no event id; ``keep`` names further columns.
 
     ``distinct`` collapses exact repeats over every exported column (rows
     that differ only in, say, the change reason all stay); pricing does not
@@ -121,19 +122,19 @@ def conform_history_prices(price_history: DataFrame, distinct: bool = True) -> D
         price_history = price_history.distinct()
     return price_history.selectExpr(
         "'history' AS source", "CAST(NULL AS BIGINT) AS event_id", "item_id", "store_id",
-        "price_chng_activation_ts AS activation_ts", "prev_price_amt", "curr_price_amt")
+        "price_chng_activation_ts AS activation_ts", "prev_price_amt", "curr_price_amt", *keep)
 
 
-def conform_live_prices(price_events: DataFrame) -> DataFrame:
+def conform_live_prices(price_events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Live price changes with the activation time parsed from text."""
     return price_events.selectExpr(
         "'live' AS source", "event_id", "item_id", "store_id",
         f"{text_timestamp_sql('price_chng_activation_ts')} AS activation_ts",
-        "prev_price_amt", "curr_price_amt")
+        "prev_price_amt", "curr_price_amt", *keep)
 
 
 def conform_prices(price_history: DataFrame, price_events: DataFrame,
-                   distinct_history: bool = True) -> DataFrame:
+                   distinct_history: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """All price changes, history and live, with a UTC activation time."""
-    return (conform_history_prices(price_history, distinct_history)
-            .unionByName(conform_live_prices(price_events)))
+    return (conform_history_prices(price_history, distinct_history, keep)
+            .unionByName(conform_live_prices(price_events, keep)))

@@ -86,3 +86,32 @@ def daily_profit_pct(enriched: DataFrame) -> DataFrame:
             .withColumn("profit_pct",
                         F.try_divide(F.col("profit_usd") * 100,
                                      F.when(F.col("cost_usd") != 0, F.col("cost_usd")))))
+
+
+def store_day_profit(enriched: DataFrame) -> DataFrame:
+    """Revenue, cost and profit of every store on every day.
+
+    ``unknown_sales`` counts the sales whose profit is unknown; the sums are
+    over the others.
+    """
+    known = F.col("profit_usd").isNotNull()
+    return (enriched.where("sale_date IS NOT NULL AND store_id IS NOT NULL")
+            .groupBy(F.col("sale_date").alias("day"), "store_id")
+            .agg(F.count("*").alias("sales"), F.count_if(~known).alias("unknown_sales"),
+                 *[F.sum(F.when(known, F.col(c))).alias(c) for c in ("revenue_usd", "cost_usd", "profit_usd")]))
+
+
+def comparable_store_sales(enriched: DataFrame, stores: DataFrame) -> DataFrame:
+    """Growth of revenue per month and market over stores that also sold a year earlier."""
+    monthly = (enriched.where("revenue_usd IS NOT NULL AND sale_date IS NOT NULL AND store_id IS NOT NULL")
+               .groupBy("store_id", F.expr("CAST(trunc(sale_date, 'MM') AS DATE) AS month"))
+               .agg(F.sum("revenue_usd").alias("revenue_usd")))
+    earlier = monthly.select("store_id", F.add_months("month", 12).alias("month"),
+                             F.col("revenue_usd").alias("prior_revenue_usd"))
+    growth = 100 * (F.col("revenue_usd") - F.col("prior_revenue_usd")) / F.col("prior_revenue_usd")
+    return (monthly.join(earlier, ["store_id", "month"])
+            .join(stores.select("store_id", "market_number"), "store_id", "left")
+            .groupBy("month", "market_number")
+            .agg(F.count("*").alias("stores"), F.sum("revenue_usd").alias("revenue_usd"),
+                 F.sum("prior_revenue_usd").alias("prior_revenue_usd"))
+            .withColumn("growth_pct", F.when(F.col("prior_revenue_usd") >= 0.01, growth)))

@@ -25,7 +25,7 @@ WIDE = "decimal(38,0)"
 
 
 def _price_rows(price_events: DataFrame, session_tz: str) -> DataFrame:
-    start = text_timestamp_sql("price_chng_activation_ts", session_tz)
+    start = text_timestamp_sql("price_chng_activation_ts")
     return (price_events.where("item_id IS NOT NULL")
             .selectExpr("item_id", f"{utc_date_sql(start, session_tz)} AS date",
                         "CAST(curr_price_amt AS DOUBLE) AS curr_price_amt",
@@ -67,20 +67,19 @@ def item_price_count(price_events: DataFrame, sales_events: DataFrame,
 def item_totals(price_events: DataFrame, sales_events: DataFrame,
                 session_tz: str) -> DataFrame:
     """Per item: rows of the amount join (G x P x S^2) and their amount total
-    (P x S^4 x A), computed in exact decimals and returned as a double."""
+    (P x S^4 x A), a double because it soon exceeds any exact type."""
     s = sales_per_item(sales_events)
     per_item = (_price_rows(price_events, session_tz)
                 .groupBy("item_id")
                 .agg(F.count(F.lit(1)).cast(WIDE).alias("P"),
                      F.sum("_exact_price").alias("A")))
     g = _group_counts(price_events, session_tz)
-    s4 = F.col("S") * F.col("S") * F.col("S") * F.col("S")
+    p, n, amount = (F.col(c).cast("double") for c in ("P", "S", "A"))
     return (per_item.join(s, "item_id").join(g, "item_id")
             .select("item_id",
                     (F.col("G") * F.col("P") * F.col("S") * F.col("S")).cast("bigint")
                     .alias("item_count"),
-                    (F.col("P").cast("decimal(38,0)") * s4.cast("decimal(38,0)")
-                     * F.col("A")).cast("double").alias("total")))
+                    (p * n * n * n * n * amount).alias("total")))
 
 
 def _group_counts(price_events: DataFrame, session_tz: str) -> DataFrame:

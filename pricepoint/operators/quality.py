@@ -74,3 +74,26 @@ def live_event_rejects(sales_events: DataFrame, price_events: DataFrame) -> Data
                   ("no_store", F.col("store_id").isNull()),
                   ("no_price", F.col("curr_price_amt").isNull())]).alias("reasons"))
     return sale.unionByName(price).where(F.col("reasons") != "")
+
+
+def count_keys(check_name: str, rows: DataFrame, keys: list[str], known: DataFrame) -> DataFrame:
+    """How many of ``rows`` have each key, and whether it is 'known', 'missing' or 'null'.
+
+    ``known`` holds the keys of a dimension under the same names; a key is
+    null if any part of it is.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    found = counts.join(known.select(*keys, F.lit("known").alias("_known")).distinct(), keys, "left")
+    complete = F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys))
+    return found.select(F.lit(check_name).alias("check_name"),
+                        F.to_json(F.array(*(F.col(k).cast("string") for k in keys))).alias("key"), "row_count",
+                        F.when(~complete, "null").otherwise(F.coalesce("_known", F.lit("missing"))).alias("status"))
+
+
+def summarise_keys(counted: DataFrame, check_names: list[str]) -> DataFrame:
+    """One row for each check, also for those that had no rows."""
+    rows = lambda status: F.coalesce(F.sum(F.when(F.col("status") == status, F.col("row_count"))), F.lit(0))
+    names = counted.sparkSession.createDataFrame([(n,) for n in check_names], "check_name string")
+    return names.join(counted, "check_name", "left").groupBy("check_name").agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), rows("null").alias("null_rows"),
+        rows("missing").alias("orphan_rows"), F.count_if(F.col("status") == "missing").alias("orphan_keys"))

@@ -278,6 +278,82 @@ FROM (SELECT sale_date AS day, sum(revenue_usd) AS revenue_usd, sum(cost_usd) AS
 """
 
 
+STORE_DAY_PROFIT = """
+SELECT sale_date AS day, store_id, count(*) AS sales,
+       count(*) FILTER (WHERE profit_usd IS NULL) AS unknown_sales,
+       sum(revenue_usd) FILTER (WHERE profit_usd IS NOT NULL) AS revenue_usd,
+       sum(cost_usd) FILTER (WHERE profit_usd IS NOT NULL) AS cost_usd, sum(profit_usd) AS profit_usd
+FROM enriched_sales WHERE sale_date IS NOT NULL AND store_id IS NOT NULL
+GROUP BY sale_date, store_id
+"""
+
+COMPARABLE_STORE_SALES = """
+SELECT *, CASE WHEN prior_revenue_usd >= 0.01
+               THEN 100 * (revenue_usd - prior_revenue_usd) / prior_revenue_usd END AS growth_pct
+FROM (SELECT a.month, s.market_number, count(*) AS stores, sum(a.revenue) AS revenue_usd,
+             sum(b.revenue) AS prior_revenue_usd
+      FROM store_months a
+      JOIN store_months b ON a.store_id = b.store_id AND a.month = b.month + INTERVAL 1 YEAR
+      LEFT JOIN store_rows s ON a.store_id = s.store_id
+      GROUP BY 1, 2)
+"""
+_step("store_months", """
+SELECT store_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, sum(revenue_usd) AS revenue
+FROM enriched_sales WHERE revenue_usd IS NOT NULL AND sale_date IS NOT NULL AND store_id IS NOT NULL
+GROUP BY 1, 2
+""", "enriched_sales")
+
+# Every item and complete week (Saturday to Friday), with zeros, and the weeks that are tested.
+DEMAND_FORECAST_ACCURACY = """
+SELECT n AS window_weeks, item_id, count(*) AS tests, sum(units) AS units,
+       round(sum(forecast), 6) AS forecast_units, avg(abs(forecast - units)) AS mean_abs_error
+FROM (SELECT w.n, a.item_id, a.units,
+             (SELECT sum(b.units) FROM item_weeks b
+              WHERE b.item_id = a.item_id AND b.week BETWEEN a.week - w.n AND a.week - 1) / w.n AS forecast
+      FROM item_weeks a, (VALUES (4), (8), (13)) w(n)
+      WHERE a.week >= 13 AND a.week > a.first_week)
+GROUP BY GROUPING SETS ((n, item_id), (n))
+"""
+_step("dated_sales", """
+SELECT item_id, quantity, (sale_date - DATE '2000-01-01') // 7 AS week,
+       min((sale_date - DATE '2000-01-01') // 7) OVER (PARTITION BY item_id) AS first_week,
+       (min(sale_date) OVER () - DATE '2000-01-01' + 6) // 7 AS from_week,
+       (max(sale_date) OVER () - DATE '2000-01-01' + 1) // 7 - 1 AS to_week
+FROM conformed_sales WHERE item_id IS NOT NULL AND sale_date IS NOT NULL AND quantity IS NOT NULL
+""", "conformed_sales")
+_step("item_weeks", """
+SELECT i.item_id, i.first_week - i.from_week AS first_week, w.week - i.from_week AS week,
+       coalesce(s.units, 0) AS units
+FROM (SELECT DISTINCT item_id, first_week, from_week, to_week FROM dated_sales) i
+JOIN (SELECT unnest(range(0, 3000)) AS week) w ON w.week BETWEEN i.from_week AND i.to_week
+LEFT JOIN (SELECT item_id, week, sum(quantity) AS units FROM dated_sales GROUP BY 1, 2) s
+  ON i.item_id = s.item_id AND w.week = s.week
+""", "dated_sales")
+
+
+def _key_check(name: str, table: str, keys: str, known: str, known_keys: str) -> str:
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in keys.split(", "))
+    missing = f"{complete} AND ({keys}) NOT IN (SELECT ({known_keys}) FROM {known} WHERE {known_keys.split(', ')[0]} IS NOT NULL)"
+    return (f"SELECT '{name}' AS check_name, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE NOT ({complete})) AS null_rows, "
+            f"count(*) FILTER (WHERE {missing}) AS orphan_rows, "
+            f"count(DISTINCT ({keys})) FILTER (WHERE {missing}) AS orphan_keys FROM {table}")
+
+
+_DEPARTMENT = "department_number, department_category_number, department_sub_catg_number"
+WAREHOUSE_KEY_CHECK = "\nUNION ALL\n".join([
+    _key_check("sales_item", "conformed_sales", "item_id", "item_rows", "item_id"),
+    _key_check("sales_store", "conformed_sales", "store_id", "store_rows", "store_id"),
+    _key_check("sales_currency", "conformed_sales", "currency_code", "currency_rows",
+               "upper(trim(currency_code))"),
+    _key_check("sales_date", "conformed_sales", "strftime(sale_date,'%Y-%m-%d')",
+               "calendar_rows", "calendar_date"),
+    _key_check("price_item", "conformed_prices", "item_id", "item_rows", "item_id"),
+    _key_check("price_store", "conformed_prices", "store_id", "store_rows", "store_id"),
+    _key_check("item_department", "clean_items", _DEPARTMENT, "department_rows", _DEPARTMENT),
+])
+
+
 def report_statements() -> dict[str, str]:
     """DuckDB statements keyed by report name."""
     out = {
@@ -381,6 +457,63 @@ SELECT item_id, store_id, CAST(NULL AS TIMESTAMP), min(activation_ts),
 FROM price_winners GROUP BY item_id, store_id
 """
 
+_step("price_ranges", PRICE_RANGES, "price_winners")
+
+PRICE_CHANGE_MARGIN = """
+SELECT *, margin_usd < 0 AS below_cost
+FROM (SELECT r.*, c.usd_rate, i.unit_cost,
+             round(CAST(r.price AS DOUBLE) * c.usd_rate - i.unit_cost, 8) AS margin_usd
+      FROM price_ranges r
+      LEFT JOIN (SELECT store_id, currency_code FROM conformed_sales
+                 WHERE store_id IS NOT NULL AND currency_code IS NOT NULL
+                 GROUP BY store_id, currency_code
+                 QUALIFY row_number() OVER (PARTITION BY store_id
+                                            ORDER BY count(*) DESC, currency_code) = 1) s
+        ON r.store_id = s.store_id
+      LEFT JOIN (SELECT upper(trim(currency_code)) AS code, any_value(usd_exchange_rate) AS usd_rate
+                 FROM currency_rows GROUP BY 1 HAVING count(*) = 1) c ON s.currency_code = c.code
+      LEFT JOIN item_rows i ON r.item_id = i.item_id) r
+"""
+
+CHANGE_REASONS = f"""
+SELECT item_id, store_id, activation_ts, price_change_reason AS reason FROM (
+  SELECT CAST(NULL AS BIGINT) AS event_id, _col0 AS item_id, _col1 AS store_id,
+         timezone('UTC', _col2) AS activation_ts, _col4 AS price_change_reason,
+         _col6 AS prev_price_amt, _col7 AS curr_price_amt FROM price_history
+  UNION ALL
+  SELECT event_id, item_id, store_id, {_ts('price_chng_activation_ts')}, price_change_reason,
+         prev_price_amt, curr_price_amt FROM price_events)
+WHERE curr_price_amt IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY item_id, store_id, activation_ts
+    ORDER BY event_id IS NOT NULL DESC, event_id DESC, curr_price_amt DESC,
+             prev_price_amt DESC NULLS LAST, price_change_reason NULLS LAST) = 1
+"""
+_step("change_reasons", CHANGE_REASONS)
+
+PRICE_CHANGE_RESPONSE = """
+SELECT *, CASE WHEN units_before > 0 THEN
+            100 * ((units_after / days_after) / (units_before / days_before) - 1) END AS response_pct
+FROM (
+  SELECT c.reason, CASE WHEN a.price > b.price THEN 'up' ELSE 'down' END AS direction,
+         count(*) AS changes, sum(b.days) AS days_before, sum(b.units) AS units_before,
+         sum(a.days) AS days_after, sum(a.units) AS units_after
+  FROM sold_in_range a
+  JOIN sold_in_range b ON a.item_id = b.item_id AND a.store_id = b.store_id AND a.valid_from = b.valid_to
+  LEFT JOIN change_reasons c
+    ON a.item_id = c.item_id AND a.store_id = c.store_id AND a.valid_from = c.activation_ts
+  WHERE a.price <> b.price
+  GROUP BY 1, 2)
+"""
+_step("sold_in_range", """
+SELECT r.item_id, r.store_id, r.valid_from, r.valid_to, r.price,
+       epoch_us(r.valid_to - r.valid_from) / 86400e6 AS days, coalesce(sum(s.quantity), 0) AS units
+FROM price_ranges r LEFT JOIN conformed_sales s
+  ON r.item_id = s.item_id AND r.store_id = s.store_id
+ AND s.sale_ts >= r.valid_from AND s.sale_ts < r.valid_to
+WHERE r.valid_from IS NOT NULL AND r.valid_to IS NOT NULL
+GROUP BY r.item_id, r.store_id, r.valid_from, r.valid_to, r.price
+""", "price_ranges", "conformed_sales")
+
 PRICES_AS_OF = """
 SELECT item_id, store_id,
        CASE WHEN max(activation_ts) FILTER (WHERE activation_ts <= TIMESTAMP '2020-06-01 00:00:00')
@@ -638,6 +771,15 @@ EXTRA_REPORTS: dict[str, str] = {
     "broken_price_chains": statement(BROKEN_PRICE_CHAINS, "usable_distinct", "price_winners"),
     "unpriced_sales": statement(UNPRICED_SALES, "priced_sales"),
     "repriced_sale_days": statement(REPRICED_SALE_DAYS, "priced_sales", "history_priced"),
+    "store_day_profit": statement(STORE_DAY_PROFIT, "enriched_sales"),
+    "comparable_store_sales": statement(COMPARABLE_STORE_SALES, "store_months", "store_rows"),
+    "price_change_margin": statement(PRICE_CHANGE_MARGIN, "price_ranges", "conformed_sales",
+                                     "currency_rows", "item_rows"),
+    "price_change_response": statement(PRICE_CHANGE_RESPONSE, "sold_in_range", "change_reasons"),
+    "demand_forecast_accuracy": statement(DEMAND_FORECAST_ACCURACY, "item_weeks"),
+    "warehouse_key_check": statement(
+        WAREHOUSE_KEY_CHECK, "conformed_sales", "conformed_prices", "clean_items", "store_rows",
+        "currency_rows", "calendar_rows"),
     "store_currency_check": statement(STORE_CURRENCY_CHECK, "conformed_sales"),
     "live_event_rejects": LIVE_EVENT_REJECTS,
     "legacy_item_day_count": statement(LEGACY_ITEM_DAY_COUNT, "legacy_extract"),

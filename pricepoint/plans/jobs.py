@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricepoint.functions.fiscal import fiscal_attributes_sql
 from pricepoint.operators import (clustering, conform, dimensions, enrich, forecast, kpis,
-                                  legacy, pricing, quality, reports)
+                                  legacy, price_effects, pricing, quality, reports)
 from pricepoint.operators.enrich import ENRICHED_COLUMNS
 from pricepoint.operators.conform import CONFORMED_PRICE_COLUMNS, CONFORMED_SALES_COLUMNS
 from pricepoint.plans import warehouse_jobs
@@ -141,6 +141,30 @@ def daily_profit_pct(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.daily_profit_pct(_enriched(spark, source_dir))
 
 
+def store_day_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.store_day_profit(_enriched(spark, source_dir))
+
+
+def comparable_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RetailInputs(spark, source_dir)
+    return kpis.comparable_store_sales(inputs.enriched_sales, inputs.dimension("store"))
+
+
+def price_change_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RetailInputs(spark, source_dir)
+    return price_effects.price_change_margin(
+        pricing.price_ranges(inputs.pricing_changes), inputs.conformed_sales,
+        inputs.dimension("item"), inputs.dimension("currency"))
+
+
+def price_change_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RetailInputs(spark, source_dir)
+    prices = conform.conform_prices(inputs.price_history, inputs.price_events,
+                                    distinct_history=False, keep=("price_change_reason",))
+    return price_effects.price_change_response(
+        pricing.price_ranges(inputs.pricing_changes), inputs.conformed_sales, prices)
+
+
 # --- data quality ----------------------------------------------------------------
 
 def unpriced_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,9 +181,44 @@ def store_currency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.store_currency_check(RetailInputs(spark, source_dir).conformed_sales)
 
 
-def live_event_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+def live_event_rejects(spark: SparkSession, source_dir: str,
+                       warehouse: Warehouse | None = None) -> DataFrame:
+    """Live rows that cannot be used, written to a quarantine table and returned as stored."""
+    warehouse = warehouse or _fresh_warehouse(spark, "quarantine")[0]
+    inputs = RetailInputs(spark, source_dir)
+    warehouse.overwrite(quality.live_event_rejects(inputs.sales_events, inputs.price_events),
+                        "live_event_rejects")
+    return warehouse.table("live_event_rejects")
+
+
+def warehouse_key_check(spark: SparkSession, source_dir: str,
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Keys of sales, prices and items that no dimension row has.
+
+    The table ``missing_keys`` lists them with their numbers of rows; the
+    result counts them per check.
+    """
+    warehouse = warehouse or _fresh_warehouse(spark, "key_check")[0]
     inputs = RetailInputs(spark, source_dir)
-    return quality.live_event_rejects(inputs.sales_events, inputs.price_events)
+    sales = inputs.conformed_sales.withColumn("calendar_date", F.col("sale_date").cast("string"))
+    currencies = inputs.dimension("currency").select(conform.clean_code("currency_code").alias("currency_code"))
+    departments = ["department_number", "department_category_number", "department_sub_catg_number"]
+    checks = {
+        "sales_item": (sales, ["item_id"], inputs.dimension("item")),
+        "sales_store": (sales, ["store_id"], inputs.dimension("store")),
+        "sales_currency": (sales, ["currency_code"], currencies),
+        "sales_date": (sales, ["calendar_date"], inputs.dimension("calendar")),
+        "price_item": (inputs.conformed_prices(), ["item_id"], inputs.dimension("item")),
+        "price_store": (inputs.conformed_prices(), ["store_id"], inputs.dimension("store")),
+        "item_department": (inputs.clean_items, departments, inputs.dimension("department")),
+    }
+    for i, (name, (rows, keys, known)) in enumerate(checks.items()):
+        counted = quality.count_keys(name, rows, keys, known)
+        every = counted if i == 0 else every.unionByName(counted)
+    warehouse.overwrite(every, "checked_keys")
+    counted = warehouse.table("checked_keys")
+    warehouse.overwrite(counted.where("status = 'missing'").drop("status"), "missing_keys")
+    return quality.summarise_keys(counted, list(checks))
 
 
 # --- the original event report chain ---------------------------------------------
@@ -237,6 +296,10 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_next_week(RetailInputs(spark, source_dir).conformed_sales)
 
 
+def demand_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_accuracy(RetailInputs(spark, source_dir).conformed_sales)
+
+
 # --- warehouse loads ---------------------------------------------------------------
 
 def _fresh_warehouse(spark: SparkSession, purpose: str):

@@ -35,9 +35,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
 
 def export_csv(df: DataFrame, path: str, files: int = 1) -> None:
     """Write ``df`` as ``files`` header-less CSV files; fails without writing
-    if ``path`` exists.  Coalescing gathers the rows into that many tasks, so
-    keep ``files`` in proportion to the extract's size."""
-    df.coalesce(files).write.mode("errorifexists").csv(path, header=False)
+    if ``path`` exists.  The rows are shuffled to their files, so what
+    computes them keeps its own number of tasks."""
+    df.repartition(files).write.mode("errorifexists").csv(path, header=False)
 
 
 def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:

@@ -76,15 +76,17 @@ class IncrementalIngest:
             raise
         return row[0] or 0, row[1]
 
-    def _ledger(self) -> DataFrame | None:
+    def _ledger(self, last_batch: int) -> DataFrame | None:
+        """Ids of finished batches; a later one stopped before its position was saved and runs again."""
         try:
-            return self.spark.read.schema(
-                T.StructType([T.StructField(self.id_col, T.LongType())])
-            ).parquet(self._ledger_path())
+            ledger = self.spark.read.schema(T.StructType([
+                T.StructField(self.id_col, T.LongType()), T.StructField("batch", T.IntegerType())
+            ])).parquet(self._ledger_path())
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+        return ledger.where(F.col("batch") <= last_batch).select(self.id_col)
 
     # --- polling -----------------------------------------------------------------
 
@@ -95,7 +97,7 @@ class IncrementalIngest:
         idc = F.col(self.id_col)
         if position is not None and not reconcile:
             source = source.where(idc > F.lit(position - self.lookback))
-        ledger = self._ledger()
+        ledger = self._ledger(batch)
         if ledger is not None:
             if position is not None and not reconcile:
                 ledger = ledger.where(idc > F.lit(position - self.lookback))

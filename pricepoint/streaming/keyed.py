@@ -41,16 +41,18 @@ class KeyedCopy:
         n = self.latest()
         return None if n is None else self.spark.read.parquet(self._snapshot_path(n))
 
+    def merged(self, rows: DataFrame | None) -> DataFrame | None:
+        """The copy as it will be once ``rows`` (one per key) are loaded."""
+        current = self.read()
+        if current is None or rows is None:
+            return current if rows is None else rows
+        return (current.join(rows.select(*self.key), self.key, "left_anti")
+                .unionByName(rows.select(*current.columns)))
+
     def load(self, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` (one per key) into the copy; returns the new snapshot."""
-        current = self.read()
-        if current is None:
-            merged = rows
-        else:
-            merged = (current.join(rows.select(*self.key), self.key, "left_anti")
-                      .unionByName(rows.select(*current.columns)))
         n = (self.latest() or 0) + 1
-        merged.write.mode("overwrite").parquet(self._snapshot_path(n))
+        self.merged(rows).write.mode("overwrite").parquet(self._snapshot_path(n))
         (self.spark.createDataFrame([(n,)], "snapshot INT")
          .write.mode("append").parquet(self._log))
         return self.spark.read.parquet(self._snapshot_path(n))

@@ -11,7 +11,8 @@ from decimal import Decimal as D
 import numpy as np
 import pytest
 
-from pricepoint.operators import clustering, forecast, reports
+from pricepoint.functions import parsing
+from pricepoint.operators import clustering, forecast, legacy, reports
 from pricepoint.plans import warehouse_jobs
 from pricepoint.sources.warehouse import CatalogDatabase, Warehouse
 from pricepoint.streaming.ingest import IncrementalIngest
@@ -24,9 +25,9 @@ def test_kmeans_invariants(spark):
     rows += [(float("nan"), 1.0), (None, 2.0)]      # dropped rows
     df = spark.createDataFrame(rows, "a double, b double")
     kept = clustering.feature_rows(df, ["a", "b"])
-    model = clustering.fit_kmeans(kept, ["a", "b"], k=4)
-    centers = np.array(model.clusterCenters())
-    assigned = clustering.assign(model, kept, ["a", "b"]).collect()
+    found = clustering.fit_kmeans(kept, ["a", "b"], k=4)
+    centers = np.array(found)
+    assigned = clustering.assign(found, kept, ["a", "b"]).collect()
     assert len(assigned) == 100
     pts = np.array([(r.a, r.b) for r in assigned])
     pred = np.array([r.prediction for r in assigned])
@@ -35,10 +36,21 @@ def test_kmeans_invariants(spark):
     assert (dist.argmin(axis=1) == pred).all()
     for k in range(4):
         assert np.allclose(pts[pred == k].mean(axis=0), centers[k], rtol=1e-4)
-    frame = clustering.centers_frame(spark, model, ["a", "b"]).collect()
+    frame = clustering.centers_frame(spark, found, ["a", "b"]).collect()
     assert len(frame) == 8
 
 
+def test_kmeans_refills_centres_and_reports_unsettled_ones(spark):
+    points = [(0.0,), (0.0,), (1.0,), (10.0,), (11.0,)]
+    df = spark.createDataFrame(points, "a double")
+    # Two centres on one spot: the second has no rows and moves to the farthest one.
+    assert clustering._next_centers(df, ["a"], [[0.0], [0.0]]) == [[4.4], [11.0]]
+    assert sorted(clustering.fit_kmeans(df, ["a"], k=9)) == [[0.0], [1.0], [10.0], [11.0]]
+    with pytest.raises(RuntimeError):
+        clustering.fit_kmeans(df, ["a"], k=2, max_passes=0)
+    assert clustering.fit_kmeans(df.limit(0), ["a"]) == []
+
+
 def test_numeric_summary_skips_nan(spark):
     df = spark.createDataFrame([(1.0, 1), (3.0, None), (float("nan"), 5)], "x double, y int")
     out = {r.column_name: r for r in reports.numeric_summary(df, ["x", "y"]).collect()}
@@ -77,31 +89,46 @@ def test_box_stats_sketch_rank_error(spark):
 def test_forecast_matches_brute_force(spark):
     rnd = random.Random(11)
     start = dt.date(2021, 1, 2)           # a Saturday
-    rows = []
-    for i in range(200):
-        day = start + dt.timedelta(days=rnd.randint(0, 90))
-        rows.append(("history", i, rnd.randint(1, 4), day, D(rnd.randint(-2, 9))))
+    rows = [("history", i, rnd.randint(1, 4), start + dt.timedelta(days=rnd.randint(0, 83)),
+             D(rnd.randint(-2, 9))) for i in range(200)]
+    # The last week has two days and doesn't count; item 7 sold only at the start.
+    rows += [("history", 500, 1, start + dt.timedelta(days=85), D(400)), ("history", 501, 7, start, D(3))]
     rows.append(("history", 999, 9, None, D("1.00")))       # no date: ignored
     df = spark.createDataFrame(rows, "source string, sales_id bigint, item_id bigint, "
                                      "sale_date date, quantity decimal(9,2)")
     got = {r.item_id: r for r in forecast.forecast_next_week(df, window_weeks=4).collect()}
-    dated = [r for r in rows if r[3] is not None]
-    last_week = max(r[3] - dt.timedelta(days=(r[3].weekday() + 2) % 7) for r in dated)
-    for item in {r[2] for r in dated}:
-        weekly = [0.0] * 4
-        for r in dated:
-            if r[2] != item:
-                continue
-            week = r[3] - dt.timedelta(days=(r[3].weekday() + 2) % 7)
-            age = (last_week - week).days // 7
-            if age < 4:
-                weekly[3 - age] += float(r[4])
-        if not any(weekly) and item not in got:
-            continue
-        assert got[item].forecast_units == pytest.approx(sum(weekly) / 4)
-        slope = np.polyfit(range(4), weekly, 1)[0]
-        assert got[item].weekly_trend == pytest.approx(slope, abs=1e-9)
-        assert got[item].forecast_week_start == last_week + dt.timedelta(days=7)
+    assert got.keys() == {1, 2, 3, 4, 7}
+    for item, r in got.items():
+        weekly = [0.0] * 13
+        for row in rows:
+            if row[2] == item and row[3]:
+                weekly[(row[3] - start).days // 7] += float(row[4])
+        assert r.forecast_units == pytest.approx(sum(weekly[8:12]) / 4)
+        assert r.weekly_trend == pytest.approx(np.polyfit(range(4), weekly[8:12], 1)[0], abs=1e-9)
+        assert r.forecast_week_start == start + dt.timedelta(days=84)
+    assert forecast.forecast_next_week(df.limit(0)).count() == 0
+    one_day = forecast.forecast_next_week(df.where("sales_id = 501")).first()
+    assert (one_day.item_id, one_day.forecast_units) == (7, None)
+
+
+def test_very_busy_item_has_a_total(spark):
+    n = 100_000
+    sales = spark.range(n).selectExpr("1L item_id", "CAST(id % 5 AS INT) store_id")
+    prices = spark.range(1000).selectExpr(
+        "1L item_id", "'2021-02-01 10:00:00' price_chng_activation_ts", "CAST(99999 AS DECIMAL(15,2)) curr_price_amt")
+    out = legacy.item_totals(prices, sales, "UTC").first()
+    assert out.total == pytest.approx(1000.0 * n ** 4 * 99999 * 1000)
+
+
+def test_text_times_in_the_repeated_autumn_hour(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2020-11-01 05:30:00",), ("2020-11-01 06:30:00",)], "t string")
+        ts = parsing.text_timestamp_sql("t")
+        rows = df.selectExpr(f"unix_seconds({ts}) s", f"CAST({parsing.utc_wall_clock_sql(ts)} AS STRING) w", "t").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.s for r in rows] == [1604208600, 1604212200] and all(r.w == r.t for r in rows)
 
 
 def test_keyed_copy_replaces_by_key(spark):
@@ -143,6 +170,33 @@ def test_incremental_landing_catches_late_rows(spark):
                       (6, None)]
 
 
+def test_landing_stopped_before_its_position_is_saved(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="landing-")
+    source = os.path.join(work, "source")
+    schema = "id bigint"
+
+    def job():
+        return IncrementalIngest(spark, lambda: spark.read.schema(schema).parquet(source), "id",
+                                 spark.read.schema(schema).parquet(source).schema,
+                                 os.path.join(work, "landing"), os.path.join(work, "state"), lookback=3)
+
+    spark.createDataFrame([(1,), (2,)], schema).write.mode("append").parquet(source)
+    stopped = job()
+    # The new position can't be saved: the job stops after the rows and their ids.
+    write = spark.createDataFrame
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(spark, "createDataFrame", fail)
+    with pytest.raises(RuntimeError):
+        stopped.poll_once()
+    monkeypatch.setattr(spark, "createDataFrame", write)
+    spark.createDataFrame([(3,)], schema).write.mode("append").parquet(source)
+    assert job().poll_once() == 3
+    assert sorted(r.id for r in job().landed().collect()) == [1, 2, 3]
+
+
 def test_text_table_import_round_trip(spark):
     root = tempfile.mkdtemp(prefix="import-")
     warehouse = Warehouse.fresh(spark, root, "wh")
