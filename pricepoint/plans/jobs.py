@@ -3,7 +3,8 @@
 Every function reads the raw tables in ``source_dir`` and returns the
 result DataFrame without collecting it.  Jobs that must also write tables
 (loads, refreshes, imports) write below the session's shared work folder and
-return what they wrote, read back.
+return what they wrote, read back.  They take a :class:`Warehouse` to replace
+its earlier tables; without one they open a new one below the work folder.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ DEFAULT_AS_OF = "2020-06-01 00:00:00"
 
 # --- conformed facts and pricing -------------------------------------------------
 
-def history_live_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def history_live_sales(spark: SparkSession, source_dir: str,
+                       warehouse: Warehouse | None = None) -> DataFrame:
     """All sales, history and live, written once as a warehouse table
     partitioned by sale_date and returned as stored."""
-    warehouse, _ = _fresh_warehouse(spark, "conformed_sales")
+    warehouse = warehouse or _fresh_warehouse(spark, "conformed_sales")[0]
     return warehouse_jobs.write_by_date(
         RetailInputs(spark, source_dir).conformed_sales, warehouse, "history_live_sales",
         "sale_date", CONFORMED_SALES_COLUMNS)
@@ -62,10 +64,11 @@ def price_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.price_change_summary(RetailInputs(spark, source_dir).conformed_prices())
 
 
-def enrich_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def enrich_sales(spark: SparkSession, source_dir: str,
+                 warehouse: Warehouse | None = None) -> DataFrame:
     """Priced and enriched sales, written once partitioned by sale_date (the
     table every KPI reads) and returned as stored."""
-    warehouse, _ = _fresh_warehouse(spark, "enriched_sales")
+    warehouse = warehouse or _fresh_warehouse(spark, "enriched_sales")[0]
     return warehouse_jobs.write_by_date(
         RetailInputs(spark, source_dir).enriched_sales, warehouse, "enriched_sales",
         "sale_date", ENRICHED_COLUMNS)
@@ -311,41 +314,49 @@ def _fresh_warehouse(spark: SparkSession, purpose: str):
     return warehouse, database
 
 
-def _dimension_load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    warehouse, database = _fresh_warehouse(spark, f"{name}_load")
+def _dimension_load(spark: SparkSession, source_dir: str, name: str,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    fresh, database = _fresh_warehouse(spark, f"{name}_load")
     return warehouse_jobs.load_dimension_table(
-        RetailInputs(spark, source_dir).lines(name), dimensions.SPECS[name], warehouse, database)
+        RetailInputs(spark, source_dir).lines(name), dimensions.SPECS[name], warehouse or fresh, database)
 
 
-def calendar_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dimension_load(spark, source_dir, "calendar")
+def calendar_load(spark: SparkSession, source_dir: str,
+                  warehouse: Warehouse | None = None) -> DataFrame:
+    return _dimension_load(spark, source_dir, "calendar", warehouse)
 
 
-def department_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dimension_load(spark, source_dir, "department")
+def department_load(spark: SparkSession, source_dir: str,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    return _dimension_load(spark, source_dir, "department", warehouse)
 
 
-def store_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dimension_load(spark, source_dir, "store")
+def store_load(spark: SparkSession, source_dir: str,
+               warehouse: Warehouse | None = None) -> DataFrame:
+    return _dimension_load(spark, source_dir, "store", warehouse)
 
 
-def currency_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dimension_load(spark, source_dir, "currency")
+def currency_load(spark: SparkSession, source_dir: str,
+                  warehouse: Warehouse | None = None) -> DataFrame:
+    return _dimension_load(spark, source_dir, "currency", warehouse)
 
 
-def item_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dimension_load(spark, source_dir, "item")
+def item_load(spark: SparkSession, source_dir: str,
+              warehouse: Warehouse | None = None) -> DataFrame:
+    return _dimension_load(spark, source_dir, "item", warehouse)
 
 
-def price_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    warehouse, _ = _fresh_warehouse(spark, "price_history_load")
+def price_history_load(spark: SparkSession, source_dir: str,
+                       warehouse: Warehouse | None = None) -> DataFrame:
+    warehouse = warehouse or _fresh_warehouse(spark, "price_history_load")[0]
     return warehouse_jobs.load_history_table(
         RetailInputs(spark, source_dir).read(raw.PRICE_HISTORY),
         conform.PRICE_HISTORY_FIELDS, warehouse, "price_history", "business_date")
 
 
-def sales_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    warehouse, _ = _fresh_warehouse(spark, "sales_history_load")
+def sales_history_load(spark: SparkSession, source_dir: str,
+                       warehouse: Warehouse | None = None) -> DataFrame:
+    warehouse = warehouse or _fresh_warehouse(spark, "sales_history_load")[0]
     return warehouse_jobs.load_history_table(
         RetailInputs(spark, source_dir).read(raw.SALES_HISTORY),
         conform.SALES_HISTORY_FIELDS, warehouse, "sales_history", "scan_date")
@@ -405,10 +416,11 @@ def dimension_warehouse_import(spark: SparkSession, source_dir: str) -> DataFram
     return warehouse_jobs.import_dimensions(spark, database, target)
 
 
-def kpi_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_batch_refresh(spark: SparkSession, source_dir: str,
+                      warehouse: Warehouse | None = None) -> DataFrame:
     """Conform sales once (written by date), price and enrich them, write the
     enriched table once and every KPI table from it."""
-    warehouse, _ = _fresh_warehouse(spark, "kpi_refresh")
+    warehouse = warehouse or _fresh_warehouse(spark, "kpi_refresh")[0]
     inputs = RetailInputs(spark, source_dir)
     conformed = warehouse_jobs.write_by_date(inputs.conformed_sales, warehouse,
                                              "history_live_sales", "sale_date",

@@ -9,7 +9,7 @@ back, so callers see exactly the stored rows.
 from __future__ import annotations
 
 import logging
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,23 +141,25 @@ def refresh_kpis(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse)
     """Write enriched sales once (partitioned by sale_date), then every KPI
     table from it.
 
-    KPI tables are written under new versioned names and published by
-    re-pointing one view per KPI only after all of them were written, so a
-    failed step leaves every published KPI as it was.
+    Each KPI is a view of the latest published version of its table.  A run
+    writes its rows as a new version and publishes all KPIs together by adding
+    one row to ``published_kpis``, so readers never see a mix and a failed run
+    changes nothing for them.
     """
     warehouse.overwrite(enriched, "enriched_sales", partition_by=["sale_date"])
     stored = warehouse.table("enriched_sales")
-    version = uuid.uuid4().hex[:8]
-    written = {}
+    published = warehouse.qualified("published_kpis")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {published} (version STRING) USING parquet")
+    version = f"v{time.time_ns():020d}"
     for name, build in KPI_TABLES.items():
-        target = f"{name}__v{version}"
-        warehouse.create(build(stored), target)
-        written[name] = target
-    for name, target in written.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {warehouse.qualified(name)} AS "
-                  f"SELECT * FROM {warehouse.qualified(target)}")
-    counts = [stored.agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit("enriched_sales").alias("table_name"), "row_count")]
-    counts += [warehouse.table(n).agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(n).alias("table_name"), "row_count") for n in written]
-    return _union(counts)
+        versions = warehouse.qualified(f"{name}_versions")
+        rows = build(stored)
+        (rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version")
+         .saveAsTable(versions))
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {warehouse.qualified(name)} AS "
+                  f"SELECT {', '.join(rows.columns)} FROM {versions} "
+                  f"WHERE version = (SELECT max(version) FROM {published})")
+    spark.sql(f"INSERT INTO {published} VALUES ('{version}')")
+    return _union([warehouse.table(n).agg(F.count(F.lit(1)).alias("row_count"))
+                   .select(F.lit(n).alias("table_name"), "row_count")
+                   for n in ("enriched_sales", *KPI_TABLES)])

@@ -1,6 +1,7 @@
 """Dimension loads on dirty lines built here, and the fiscal rule."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 
@@ -8,6 +9,9 @@ from pricepoint.functions import fiscal
 from pricepoint.functions.parsing import text_timestamp, whole_number
 from pricepoint.operators import conform, dimensions
 from pricepoint.operators.enrich import clean_item_keys
+from pricepoint.plans import jobs, warehouse_jobs
+from pricepoint.plans.inputs import RetailInputs
+from pricepoint.sources.warehouse import Warehouse
 
 TAB = "\t"
 
@@ -87,3 +91,27 @@ def test_history_export_schema_is_checked(spark):
     bad = spark.createDataFrame([(1, 2)], "_col0 bigint, _col1 int")
     with pytest.raises(conform.ExportSchemaError):
         conform.load_price_history(bad)
+
+
+def test_loads_into_one_warehouse_and_kpis_published_together(spark, small_dir, monkeypatch):
+    warehouse = Warehouse.fresh(spark, tempfile.mkdtemp(prefix="warehouse-"), "named")
+    for _ in range(2):  # the second load replaces the first one's tables
+        rows = jobs.currency_load(spark, small_dir, warehouse).count()
+        assert warehouse.table("currency").count() == rows > 0
+    rejected = RetailInputs(spark, small_dir).dimension_rejects("currency").count()
+    assert warehouse.table("currency_rejects").count() == rejected
+    two = {"daily_profit_pct": warehouse_jobs.KPI_TABLES["daily_profit_pct"],
+           "sales_totals_week": warehouse_jobs.KPI_TABLES["sales_totals_week"]}
+    monkeypatch.setattr(warehouse_jobs, "KPI_TABLES", two)
+    jobs.kpi_batch_refresh(spark, small_dir, warehouse)
+    days, weeks = (warehouse.table(n).count() for n in two)
+    assert days > weeks > 0
+    # The second table fails: neither changes, although the first was written.
+    monkeypatch.setattr(warehouse_jobs, "KPI_TABLES", {
+        "daily_profit_pct": lambda e: two["daily_profit_pct"](e).limit(1), "sales_totals_week": lambda e: 1 / 0})
+    with pytest.raises(ZeroDivisionError):
+        jobs.kpi_batch_refresh(spark, small_dir, warehouse)
+    assert [warehouse.table(n).count() for n in two] == [days, weeks]
+    monkeypatch.setattr(warehouse_jobs, "KPI_TABLES", two)
+    counts = {r.table_name: r.row_count for r in jobs.kpi_batch_refresh(spark, small_dir, warehouse).collect()}
+    assert (counts["daily_profit_pct"], counts["sales_totals_week"]) == (days, weeks)
