@@ -30,8 +30,8 @@ def simhash(text: str | None) -> str:
     digest = xxhash.xxh3_128_digest
     spans = list(zip(starts, ends[1:] or ends))
     votes = np.zeros(BITS)
-    for at in range(0, len(spans), 65536):
-        part = spans[at:at + 65536]
+    for at in range(0, len(spans), 8192):
+        part = spans[at:at + 8192]
         bits = np.unpackbits(np.frombuffer(b"".join(digest(joined[a:b]) for a, b in part), np.uint8)).reshape(-1, BITS)
         weights = np.array([b - a for a, b in part], np.float32)
         votes += 2.0 * (weights @ bits.astype(np.float32)) - weights.sum(dtype=np.float64)
