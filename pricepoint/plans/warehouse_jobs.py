@@ -68,12 +68,14 @@ def load_history_table(raw: DataFrame, fields, warehouse: Warehouse, table: str,
 
 
 def import_table(database: Database, source_table: str, split_column: str,
-                 warehouse: Warehouse, target: str) -> DataFrame:
-    """Copy a database table into a new comma-delimited warehouse text table,
-    reading it in two ranges of ``split_column``.  Fails if ``target`` exists."""
+                 warehouse: Warehouse, target: str, columns: list[str] | None = None) -> DataFrame:
+    """Copy a database table, or the given columns of it, into a new comma-delimited
+    warehouse text table, reading it in two ranges of ``split_column``.  Fails if
+    ``target`` exists."""
     if warehouse.exists(target):
         raise FileExistsError(f"warehouse table {target} already exists")
     rows = database.read_split(source_table, split_column, 2)
+    rows = rows.select(*columns) if columns else rows
     path = f"{warehouse.location}/{target}"
     rows.write.mode("errorifexists").options(**CSV_TEXT_OPTIONS).csv(path)
     warehouse.register(target, rows.schema, path, "csv", CSV_TEXT_OPTIONS)

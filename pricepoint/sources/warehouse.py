@@ -10,6 +10,7 @@ same three operations, so jobs do not care which one they use.
 from __future__ import annotations
 
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,15 +108,25 @@ class JdbcDatabase:
         return self.spark.read.jdbc(self.url, table, properties=self.properties)
 
     def read_split(self, table: str, column: str, parts: int = 2) -> DataFrame:
-        """Spark's partitioned JDBC read: one query per range of a numeric,
-        date or timestamp column; nulls fall in the first range."""
-        bounds = (self.read(table).agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-                  .first())
+        """One query per range of a number, date, timestamp or text column; the
+        database finds the column's min and max, and nulls fall in the first range."""
+        bounds = self.read(f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {table}) bounds").first()
         if bounds["lo"] is None:
             return self.read(table)
-        return self.spark.read.jdbc(self.url, table, column=column, lowerBound=bounds["lo"],
-                                    upperBound=bounds["hi"], numPartitions=parts,
-                                    properties=self.properties)
+        return self.spark.read.jdbc(self.url, table, properties=self.properties,
+                                    predicates=range_predicates(column, bounds["lo"], bounds["hi"], parts))
+
+
+def range_predicates(column: str, lo, hi, parts: int) -> list[str]:
+    """SQL conditions that together hold for every row exactly once."""
+    def literal(value) -> str:
+        return str(value) if isinstance(value, (int, float, Decimal)) else "'" + str(value).replace("'", "''") + "'"
+
+    cuts = [literal(cut) for cut in _cuts(lo, hi, parts)]
+    if not cuts:
+        return [f"{column} IS NULL OR {column} IS NOT NULL"]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
 
 def split_by_range(df: DataFrame, column: str, parts: int = 2) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from pricepoint.operators import clustering
-from pricepoint.sources import files
+from pricepoint.sources import files, warehouse
 
 
 def test_extract_round_trip(spark):
@@ -38,3 +38,13 @@ def test_inferred_csv_and_views(spark):
     assert len({r.row_id for r in ids}) == 2
     labels = clustering.index_labels(df, "cylinders").select("label").distinct().collect()
     assert [r.label for r in labels] == [0.0]
+
+
+def test_import_ranges_hold_every_row_once(spark):
+    df = spark.createDataFrame([("2018-01-01", 1), ("2019-06-30", 2), ("2022-12-31", 30), (None, None), ("2020-02-02", 7)],
+                               "day string, n int")
+    for column, lo, hi in (("day", "2018-01-01", "2022-12-31"), ("n", 1, 30)):
+        for parts in (1, 2, 3):
+            ranges = warehouse.range_predicates(column, lo, hi, parts)
+            assert len(ranges) == parts
+            assert sum(df.where(r).count() for r in ranges) == df.count()
