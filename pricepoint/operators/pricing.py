@@ -146,29 +146,30 @@ def price_ranges(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     per time, the last one open-ended.
     """
     changes = usable_changes(prices).selectExpr(
-        "*", f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket")
+        "*", f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket").where("bucket IS NOT NULL")
     # One exchange by (item, store, bucket) serves the per-time winners, the
-    # per-bucket summaries and the within-bucket window.
+    # per-bucket summaries and the within-bucket window.  The filter, which
+    # the join below implies, keeps its plan alike for both of its readers.
     winners = (changes.repartition(*KEY, "bucket")
                .groupBy(*KEY, "bucket", "activation_ts")
                .agg(F.expr(f"max({GOODNESS}) AS w")))
     buckets = (winners.groupBy(*KEY, "bucket")
                .agg(F.expr("min(activation_ts) AS first_ts"),
-                    F.expr("min_by(w.prev, activation_ts) AS open_prev")))
-    bucket_links = buckets.selectExpr(
-        *KEY, "bucket", "first_ts", "open_prev",
-        f"lead(first_ts) OVER (PARTITION BY {KEY_SQL} ORDER BY bucket) AS next_bucket_ts",
-        f"row_number() OVER (PARTITION BY {KEY_SQL} ORDER BY bucket) AS _n")
-    ranges = (winners
-              .selectExpr("*", f"lead(activation_ts) OVER (PARTITION BY {KEY_SQL}, bucket "
-                               "ORDER BY activation_ts) AS _next")
-              .join(bucket_links.select(*KEY, "bucket", "next_bucket_ts"), [*KEY, "bucket"])
-              .selectExpr(*KEY, "activation_ts AS valid_from",
-                          "coalesce(_next, next_bucket_ts) AS valid_to", "w.curr AS price"))
-    opening = (bucket_links.where("_n = 1")
-               .selectExpr(*KEY, "CAST(NULL AS TIMESTAMP) AS valid_from",
-                           "first_ts AS valid_to", "open_prev AS price"))
-    return ranges.unionByName(opening)
+                    F.expr("min_by(w.prev, activation_ts) AS open_prev"))
+               .selectExpr(*KEY, "bucket", "first_ts", "open_prev",
+                           f"lead(first_ts) OVER (PARTITION BY {KEY_SQL} ORDER BY bucket) AS next_bucket_ts",
+                           f"row_number() OVER (PARTITION BY {KEY_SQL} ORDER BY bucket) AS _n"))
+    # The first change of a key also gives its opening range.
+    opens = "_n = 1 AND activation_ts = first_ts"
+    return (winners
+            .selectExpr("*", f"lead(activation_ts) OVER (PARTITION BY {KEY_SQL}, bucket "
+                             "ORDER BY activation_ts) AS _next")
+            .join(buckets, [*KEY, "bucket"])
+            .selectExpr(*KEY, "named_struct('valid_from', activation_ts, "
+                              "'valid_to', coalesce(_next, next_bucket_ts), 'price', w.curr) AS _own",
+                        f"CASE WHEN {opens} THEN named_struct('valid_from', CAST(NULL AS TIMESTAMP), "
+                        "'valid_to', first_ts, 'price', open_prev) END AS _opening")
+            .selectExpr(*KEY, "inline(CASE WHEN _opening IS NULL THEN array(_own) ELSE array(_opening, _own) END)"))
 
 
 def prices_as_of(prices: DataFrame, at: dt.datetime | str) -> DataFrame:

@@ -4,24 +4,23 @@ Every poll reads the source rows whose id lies above the last saved position
 minus a look-back margin, drops those already landed, and writes the rest as
 comma-delimited text into one landing folder.  Rows can commit late -- after
 a higher id was landed -- so the look-back re-reads recent ids, and a full
-reconciliation against everything landed runs periodically and whenever a
-poll finds nothing new, so a late row is landed however late it is.
-
-Each poll is one batch: its rows are materialised once (a reliable
-checkpoint, so the source growing meanwhile cannot change what is written),
-written to ``batch=N`` (overwritten if a previous attempt died half way),
-their ids recorded in a ledger, and only then is the new position appended
-to the position log.  Restarting at any moment therefore neither loses nor
-repeats a row.  Files roll by size: a batch is cut into files of about
-``roll_bytes`` each, estimated from the text length of its rows.
+reconciliation against everything landed runs now and then, so a late row is
+landed however late it is.
+
+Files roll by size alone: a poll writes its rows together with those of the
+last unfilled file, and goes on to further files once ``roll_bytes`` are
+reached.  What a poll writes is a new version of these files.  It counts only
+once one log entry lists it, which also saves the position; until then readers
+see the version before.  Stopping at any moment neither loses, repeats nor
+hides a row.
 """
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +42,7 @@ class IncrementalIngest:
 
     def __init__(self, spark: SparkSession, read_source: Callable[[], DataFrame],
                  id_col: str, schema: T.StructType, landing_dir: str, state_dir: str,
-                 lookback: int = 10_000, reconcile_every: int = 12,
+                 lookback: int = 10_000, reconcile_every: int = 720,
                  roll_bytes: int = ROLL_BYTES, poll_seconds: float = 5.0):
         self.spark = spark
         self.read_source = read_source
@@ -59,82 +58,89 @@ class IncrementalIngest:
 
     # --- state -------------------------------------------------------------------
 
-    def _log_path(self) -> str:
-        return f"{self.state_dir}/positions"
-
-    def _ledger_path(self) -> str:
-        return f"{self.state_dir}/ledger"
-
-    def _state(self):
-        """(last batch number, saved position) from the position log."""
-        try:
-            row = (self.spark.read.parquet(self._log_path())
-                   .agg(F.max("batch"), F.max("position")).first())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return 0, None
-            raise
-        return row[0] or 0, row[1]
-
-    def _ledger(self, last_batch: int) -> DataFrame | None:
-        """Ids of finished batches; a later one stopped before its position was saved and runs again."""
+    def _files(self) -> DataFrame | None:
+        """The log of landed files (``version``, ``file``, ``bytes``, ``position``), or None before the first."""
         try:
-            ledger = self.spark.read.schema(T.StructType([
-                T.StructField(self.id_col, T.LongType()), T.StructField("batch", T.IntegerType())
-            ])).parquet(self._ledger_path())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return self.spark.read.parquet(f"{self.state_dir}/files")
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-        return ledger.where(F.col("batch") <= last_batch).select(self.id_col)
+
+    def _log(self, files: DataFrame) -> None:
+        files.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/files")
+
+    def _text(self, path: str, *parts: T.StructField) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, *parts])
+        return self.spark.read.schema(schema).options(**TEXT_OPTIONS).csv(path)
+
+    def _landed_ids(self, files: DataFrame) -> DataFrame:
+        ids = self.spark.read.schema(T.StructType([
+            T.StructField(self.id_col, T.LongType()), T.StructField("version", T.StringType())
+        ])).parquet(f"{self.state_dir}/ids")
+        return ids.join(files.select("version").distinct(), "version", "left_semi").select(self.id_col)
 
     # --- polling -----------------------------------------------------------------
 
     def poll_once(self, reconcile: bool = False) -> int:
         """Land the rows not landed yet; returns how many were landed."""
-        batch, position = self._state()
-        source = self.read_source().select(*[f.name for f in self.schema.fields])
+        names = [f.name for f in self.schema.fields]
         idc = F.col(self.id_col)
-        if position is not None and not reconcile:
-            source = source.where(idc > F.lit(position - self.lookback))
-        ledger = self._ledger(batch)
-        if ledger is not None:
-            if position is not None and not reconcile:
-                ledger = ledger.where(idc > F.lit(position - self.lookback))
-            source = source.join(ledger, self.id_col, "left_anti")
-        fresh = source.checkpoint(eager=True)
-        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(idc).alias("hi"),
-                          F.sum(F.length(F.to_csv(F.struct(*fresh.columns))) + 1)
-                          .alias("bytes")).first()
-        if not stats["n"]:
+        source = self.read_source().select(*names)
+        files = self._files()
+        last = None
+        if files is not None:
+            last = files.orderBy(F.desc("version"), F.desc("file")).first()
+            ids = self._landed_ids(files)
+            if not reconcile:
+                recent = idc > F.lit(last["position"] - self.lookback)
+                source, ids = source.where(recent), ids.where(recent)
+            source = source.join(ids, self.id_col, "left_anti").select(*names)
+        fresh = source.checkpoint(eager=True)  # the source may grow meanwhile
+        n, position, size = fresh.agg(
+            F.count(F.lit(1)), F.max(idc), F.sum(F.octet_length(F.to_csv(F.struct(*names), TEXT_OPTIONS)) + 1)).first()
+        if not n:
             return 0
-        n = batch + 1
-        files = max(1, math.ceil((stats["bytes"] or 0) / self.roll_bytes))
-        (fresh.repartition(files).write.mode("overwrite").options(**TEXT_OPTIONS)
-         .csv(f"{self.landing_dir}/batch={n}"))
-        (fresh.select(idc).write.mode("overwrite")
-         .parquet(f"{self._ledger_path()}/batch={n}"))
-        new_position = stats["hi"] if position is None else max(position, stats["hi"])
-        (self.spark.createDataFrame([(n, int(new_position), int(stats["n"]))],
-                                    "batch INT, position LONG, rows LONG")
-         .write.mode("append").parquet(self._log_path()))
-        return int(stats["n"])
+        version = f"v{time.time_ns():020d}"
+        rows, first = fresh, 0
+        if last is not None:
+            position = max(position, last["position"])
+            first = last["file"] + 1
+            if last["bytes"] < self.roll_bytes:
+                first, size = last["file"], size + last["bytes"]
+                unfilled = self._text(f"{self.landing_dir}/version={last['version']}",
+                                      T.StructField("file", T.IntegerType()))
+                rows = unfilled.where(F.col("file") == first).select(*names).unionByName(fresh)
+        count = -(-size // self.roll_bytes)
+        # Rows are dealt by a hash of their id, so that all files but the last are full.
+        file = F.floor(F.pmod(F.xxhash64(idc), F.lit(size)) / self.roll_bytes).cast("int") + first
+        (rows.withColumn("file", file).repartition(count, "file").write.partitionBy("file")
+         .options(**TEXT_OPTIONS).csv(f"{self.landing_dir}/version={version}"))
+        fresh.select(idc.cast("long")).write.parquet(f"{self.state_dir}/ids/version={version}")
+        self._log(self.spark.range(count).select(
+            F.lit(version).alias("version"), (F.col("id") + first).cast("int").alias("file"),
+            F.least(F.lit(self.roll_bytes), size - F.col("id") * self.roll_bytes).cast("long").alias("bytes"),
+            F.lit(position).cast("long").alias("position")))
+        return n
 
     def run(self, max_polls: int | None = None, stop_when_idle: bool = False) -> None:
-        """Poll every ``poll_seconds``; reconcile fully every
-        ``reconcile_every`` polls and after any poll that found nothing."""
+        """Poll every ``poll_seconds``; compare with the whole source every
+        ``reconcile_every`` polls and before stopping because nothing is new."""
         polls = 0
         while max_polls is None or polls < max_polls:
             polls += 1
             landed = self.poll_once(reconcile=polls % self.reconcile_every == 0)
-            if landed == 0:
-                landed = self.poll_once(reconcile=True)
-                if landed == 0 and stop_when_idle:
-                    return
+            if landed == 0 and stop_when_idle and self.poll_once(reconcile=True) == 0:
+                return
             time.sleep(self.poll_seconds)
 
     def landed(self) -> DataFrame:
         """Every landed row, read back with the source's column types."""
         names = [f.name for f in self.schema.fields]
-        return (self.spark.read.schema(self.schema).options(**TEXT_OPTIONS)
-                .csv(self.landing_dir).select(*names))
+        files = self._files()
+        if files is None:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self._text(self.landing_dir, T.StructField("version", T.StringType()),
+                          T.StructField("file", T.IntegerType()))
+        current = files.groupBy("file").agg(F.max("version").alias("version"))
+        return rows.join(current, ["version", "file"], "left_semi").select(*names)

@@ -1,58 +1,70 @@
 """A keyed copy of a table, written as a sequence of snapshots.
 
-Each load merges its rows into the latest snapshot by key -- a reloaded key
-replaces its row, keys absent from the load keep their last values -- and
-writes the result as a new snapshot folder.  A small log of finished
-snapshots, appended only after a snapshot is fully written, says which one
-is current, so a failed load leaves the previous snapshot in force and a
-repeated load changes nothing.
+Each load merges its rows into the copy by key: a reloaded key replaces its
+row, keys absent from the load keep their last values.  The copy is cut into
+ranges of keys.  A load writes a new version of the ranges that it touches and
+leaves the others as they are; one log entry then makes the new versions
+current, so a failed load leaves the previous snapshot in force and a repeated
+load changes nothing.
 """
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 class KeyedCopy:
-    def __init__(self, spark: SparkSession, root: str, key: str | list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = [key] if isinstance(key, str) else list(key)
+    """A copy below ``root`` with one row for each ``key``, an integer column.
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_snapshots"
+    ``range_keys`` is the width of a range, and so the most rows it can hold.
+    """
 
-    def _snapshot_path(self, n: int) -> str:
-        return f"{self.root}/snapshot={n}"
+    def __init__(self, spark: SparkSession, root: str, key: str, range_keys: int = 1_000_000):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self._range = F.coalesce(F.floor(F.col(key) / range_keys), F.lit(0)).cast("long")
 
-    def latest(self) -> int | None:
-        """Number of the current snapshot, or None before the first load."""
+    def _folders(self) -> dict[int, str]:
+        """The current folder of each range."""
         try:
-            row = self.spark.read.parquet(self._log).agg(F.max("snapshot")).first()
-        except Exception as exc:  # the log does not exist before the first load
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+            log = self.spark.read.parquet(f"{self.root}/snapshots")
+        except AnalysisException as exc:  # the log does not exist before the first load
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return {}
             raise
-        return row[0]
+        return {r["range"]: f"{self.root}/version={r['version']}/_range={r['range']}"
+                for r in log.groupBy("range").agg(F.max("version").alias("version")).collect()}
 
     def read(self) -> DataFrame | None:
-        n = self.latest()
-        return None if n is None else self.spark.read.parquet(self._snapshot_path(n))
+        """The current snapshot, or None before the first load."""
+        folders = self._folders()
+        return self.spark.read.parquet(*folders.values()) if folders else None
+
+    def _merge(self, current: DataFrame | None, rows: DataFrame) -> DataFrame:
+        if current is None:
+            return rows
+        return (current.join(rows.select(self.key), self.key, "left_anti").select(*current.columns)
+                .unionByName(rows.select(*current.columns)))
 
     def merged(self, rows: DataFrame | None) -> DataFrame | None:
         """The copy as it will be once ``rows`` (one per key) are loaded."""
-        current = self.read()
-        if current is None or rows is None:
-            return current if rows is None else rows
-        return (current.join(rows.select(*self.key), self.key, "left_anti")
-                .unionByName(rows.select(*current.columns)))
+        return self.read() if rows is None else self._merge(self.read(), rows)
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` (one per key) into the copy; returns the new snapshot."""
-        n = (self.latest() or 0) + 1
-        self.merged(rows).write.mode("overwrite").parquet(self._snapshot_path(n))
-        (self.spark.createDataFrame([(n,)], "snapshot INT")
-         .write.mode("append").parquet(self._log))
-        return self.spark.read.parquet(self._snapshot_path(n))
+        folders = self._folders()
+        touched = [r[0] for r in rows.select(self._range).distinct().collect()]
+        old = [folders[r] for r in touched if r in folders]
+        merged = self._merge(self.spark.read.parquet(*old) if old else None, rows)
+        version = f"v{time.time_ns():020d}"
+        (merged.withColumn("_range", self._range).hint("rebalance", "_range")
+         .write.partitionBy("_range").parquet(f"{self.root}/version={version}"))
+        (self.spark.createDataFrame([(r, version) for r in touched], "range LONG, version STRING")
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/snapshots"))
+        snapshot = self.read()
+        return rows if snapshot is None else snapshot

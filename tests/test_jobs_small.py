@@ -2,6 +2,7 @@
 on small inputs built here."""
 
 import datetime as dt
+import glob
 import math
 import os
 import random
@@ -10,6 +11,7 @@ from decimal import Decimal as D
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pricepoint.functions import parsing
 from pricepoint.operators import clustering, forecast, legacy, reports
@@ -140,6 +142,16 @@ def test_keyed_copy_replaces_by_key(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "B"), (3, None), (4, "d")]
 
 
+def test_keyed_copy_rewrites_only_touched_ranges(spark):
+    copy = KeyedCopy(spark, tempfile.mkdtemp(prefix="keyed-"), "id", range_keys=10)
+    before = copy.load(spark.createDataFrame([(-3, "z"), (1, "a"), (12, "b"), (35, "c")], "id bigint, v string"))
+    after = copy.load(spark.createDataFrame([(12, "B"), (13, "d")], "id bigint, v string"))
+    assert sorted(tuple(r) for r in after.collect()) == [(-3, "z"), (1, "a"), (12, "B"), (13, "d"), (35, "c")]
+    replaced = set(before.inputFiles()) - set(after.inputFiles())
+    assert len(replaced) == 1 and "_range=1/" in replaced.pop()
+    assert copy.load(spark.createDataFrame([], "id bigint, v string")).count() == 5
+
+
 def test_incremental_landing_catches_late_rows(spark):
     work = tempfile.mkdtemp(prefix="landing-")
     schema = "id bigint, note string"
@@ -170,31 +182,54 @@ def test_incremental_landing_catches_late_rows(spark):
                       (6, None)]
 
 
-def test_landing_stopped_before_its_position_is_saved(spark, monkeypatch):
-    work = tempfile.mkdtemp(prefix="landing-")
+def _landing_job(spark, work, **options):
     source = os.path.join(work, "source")
-    schema = "id bigint"
+    schema = spark.read.parquet(source).schema
+    return IncrementalIngest(spark, lambda: spark.read.schema(schema).parquet(source), "id", schema,
+                             os.path.join(work, "landing"), os.path.join(work, "state"), poll_seconds=0, **options)
 
-    def job():
-        return IncrementalIngest(spark, lambda: spark.read.schema(schema).parquet(source), "id",
-                                 spark.read.schema(schema).parquet(source).schema,
-                                 os.path.join(work, "landing"), os.path.join(work, "state"), lookback=3)
 
-    spark.createDataFrame([(1,), (2,)], schema).write.mode("append").parquet(source)
-    stopped = job()
-    # The new position can't be saved: the job stops after the rows and their ids.
-    write = spark.createDataFrame
+def _land(spark, work, ids, **options):
+    spark.createDataFrame([(i,) for i in ids], "id bigint").write.mode("append").parquet(os.path.join(work, "source"))
+    return _landing_job(spark, work, **options).poll_once()
 
-    def fail(*args, **kwargs):
-        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(spark, "createDataFrame", fail)
-    with pytest.raises(RuntimeError):
-        stopped.poll_once()
-    monkeypatch.setattr(spark, "createDataFrame", write)
-    spark.createDataFrame([(3,)], schema).write.mode("append").parquet(source)
-    assert job().poll_once() == 3
-    assert sorted(r.id for r in job().landed().collect()) == [1, 2, 3]
+@pytest.mark.parametrize("step", ["csv 1", "parquet 1", "parquet 2"])  # rows, their ids, the log entry
+def test_landing_stopped_at_each_write(spark, monkeypatch, step):
+    work = tempfile.mkdtemp(prefix="landing-")
+    assert _land(spark, work, [1, 2]) == 2
+    spark.createDataFrame([(3,)], "id bigint").write.mode("append").parquet(os.path.join(work, "source"))
+    kind, fails_at = step.split()
+    write, calls = getattr(DataFrameWriter, kind), []
+
+    def stop_after(self, *args, **kwargs):
+        write(self, *args, **kwargs) if step != "parquet 2" or not calls else None
+        calls.append(1)
+        if len(calls) == int(fails_at):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, kind, stop_after)
+        with pytest.raises(RuntimeError):
+            _landing_job(spark, work).poll_once()
+    assert sorted(r.id for r in _landing_job(spark, work).landed().collect()) == [1, 2]
+    assert _land(spark, work, [4]) == 2
+    assert sorted(r.id for r in _landing_job(spark, work).landed().collect()) == [1, 2, 3, 4]
+
+
+def test_landed_files_roll_by_size_only(spark):
+    work = tempfile.mkdtemp(prefix="landing-")
+    for start in (100, 200, 300):
+        _land(spark, work, range(start, start + 50))  # 4 bytes a row
+    newest = max(glob.glob(os.path.join(work, "landing", "version=*")))
+    assert len(glob.glob(newest + "/*/*.csv")) == 1  # one unfilled file takes the rows of every poll
+    _land(spark, work, range(400, 900), roll_bytes=1000)
+    job = _landing_job(spark, work, roll_bytes=1000)
+    assert sorted(r.id for r in job.landed().collect()) == [*range(100, 150), *range(200, 250),
+                                                            *range(300, 350), *range(400, 900)]
+    newest = max(glob.glob(os.path.join(work, "landing", "version=*")))
+    sizes = [os.path.getsize(f) for f in sorted(glob.glob(newest + "/*/*.csv"))]
+    assert len(sizes) == 3 and all(800 < size < 1200 for size in sizes[:2]) and sum(sizes) == 4 * 650
 
 
 def test_text_table_import_round_trip(spark):

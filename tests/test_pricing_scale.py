@@ -3,6 +3,7 @@ gathers a key's raw rows in one partition."""
 
 import re
 
+from pricepoint.plans import jobs
 from pricepoint.plans.inputs import RetailInputs
 
 
@@ -25,3 +26,10 @@ def test_raw_rows_are_partitioned_with_the_time_bucket(spark, sf_dir):
     # Exchanges on (item_id, store_id) alone carry only per-bucket summaries
     # and sale-bucket markers; raw changes and sales go by bucket too.
     assert re.search(r"Window \[[^\]]*last\(_p", plan)
+
+
+def test_price_ranges_read_each_history_once(spark, sf_dir):
+    ranges = jobs.price_ranges(spark, sf_dir)
+    ranges.collect()
+    plan = ranges._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 2  # past and live changes
