@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from pricepoint.llm.storage import broadcast_if_small, stored
+from pricepoint.llm.storage import stored, without_surplus
 
 SLOTS_PER_SHARD = 65536
 NO_ID = -2**63  # a slot's mark for a text whose rows all lack a doc_id
@@ -177,12 +178,12 @@ def exact_copies(docs: DataFrame, history: DataFrame | None = None) -> DataFrame
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay once exact copies are gone, with all their columns."""
-    text_hash = F.xxhash64(F.lower("text"))
+    """The rows of ``docs`` that stay once exact copies are gone, with all their columns.
+
+    Rows are told apart by ``doc_id`` and text together, so one without an id,
+    or with an id that another text has too, goes only if its own text is a copy.
+    """
     surplus = exact_copies(docs).where("not kept").select(
-        F.col("doc_id").alias("_id"), (F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("_repeated")).distinct()
-    surplus = broadcast_if_small(stored(surplus, "surplus-copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    repeated = docs.join(surplus.where("_repeated"), same, "left_semi").withColumn("_text", text_hash)
-    return docs.join(surplus, same, "left_anti").unionByName(
-        repeated.dropDuplicates(["doc_id", "_text"]).drop("_text"))
+        "doc_id", F.col("text_sha256").alias("text_key"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeated"))
+    small = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return without_surplus(docs, surplus.distinct(), F.expr(f"sha2({small}, 256)"))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from pricepoint.llm.components import connected_components
-from pricepoint.llm.storage import broadcast_if_small, stored
+from pricepoint.llm.storage import stored, without_surplus
 
 SEED = 42
 SEGMENTS = 4
@@ -42,15 +42,17 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)``, one row for each row of ``docs``."""
+    """``(doc_id, text_hash, fingerprint)``, one row for each row of ``docs``."""
 
     def batches(of: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in of:
-            prints = [simhash(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            prints = [simhash(text.as_py(), shingle_words) for text in batch.column(2)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(prints, pa.int64())],
+                                  ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        batches, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+                       F.col("text").cast("binary")).mapInArrow(
+        batches, "doc_id long, text_hash long, fingerprint long")
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -84,6 +86,21 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return met.where(f"a <> b and bit_count(a ^ b) <= {max_bits}").select("a", "b").distinct()
 
 
+def _with_first(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The fingerprint of each row, and ``first``: the row that stands for its group of near-copies.
+
+    That is the one with the smallest ``doc_id``; rows without an id come last.
+    """
+    rows = stored(fingerprint_documents(docs, shingle_words), "fingerprints")
+    first = rows.groupBy("fingerprint").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+    roots = connected_components(link_fingerprints(rows, max_bits))
+    labelled = stored(first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "fingerprint-groups")
+    lowest = labelled.groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(labelled.drop("first").join(lowest, "root").select("fingerprint", "first"), "fingerprint")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row for each document with its group of near-copies.
 
@@ -94,20 +111,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     return a row.  A null ``doc_id`` never names a group that has another id.
     Other columns are ignored, and no rows give no rows.
     """
-    rows = stored(fingerprint_documents(docs, shingle_words), "fingerprints")
-    first = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(link_fingerprints(rows, max_bits))
-    labelled = stored(first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "fingerprint-groups")
-    lowest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(lowest, "root").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _with_first(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their group of near-copies, with all their columns."""
-    surplus = near_copies(docs, shingle_words, max_bits).where("not doc_id <=> component_id").select(
-        F.col("doc_id").alias("_id")).distinct()
-    surplus = broadcast_if_small(stored(surplus, "surplus-near-copies"))
-    return docs.join(surplus, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """One row of ``docs`` for each group of near-copies, with all its columns.
+
+    It is the one with the smallest ``doc_id``.  Rows are told apart by
+    ``doc_id`` and text together, so null and reused ids cost no other text.
+    """
+    stays = F.expr("doc_id <=> first.doc_id and text_hash = first.text_hash")
+    surplus = _with_first(docs, shingle_words, max_bits).groupBy("doc_id", F.col("text_hash").alias("text_key")).agg(
+        F.first(stays).alias("repeated"), F.count("*").alias("n")).where("not repeated or n > 1")
+    return without_surplus(docs, surplus, F.xxhash64("text"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pricepoint.session import new_work_dir
 
@@ -25,3 +25,18 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 250_000) -> DataFrame:
     A larger table is left to Spark, which shuffles both sides of the join.
     """
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def without_surplus(docs: DataFrame, surplus: DataFrame, text_key: Column) -> DataFrame:
+    """The rows of ``docs`` that ``surplus`` doesn't name by both ``doc_id`` and text.
+
+    ``surplus`` has ``doc_id``, ``text_key`` and ``repeated``, once for each
+    ``doc_id`` and text; of rows that are ``repeated`` one stays.  ``text_key``
+    computes the key of a text in ``docs``, only where the ``doc_id`` is named.
+    """
+    surplus = stored(surplus.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "repeated"), "surplus")
+    ids = broadcast_if_small(surplus.select("_id").distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    named = docs.join(ids, same, "left_semi").withColumn("_key", text_key)
+    left = named.join(broadcast_if_small(surplus.where("not repeated")), same & (F.col("_key") == F.col("_text")), "left_anti")
+    return docs.join(ids, same, "left_anti").unionByName(left.dropDuplicates(["doc_id", "_key"]).drop("_key"))

@@ -2,8 +2,9 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
-from pricepoint.llm import exact_dedup
+from pricepoint.llm import exact_dedup, near_dedup
 from tests.llm.helpers import DOCS, documents
 
 ROWS = [(1, "Alpha"), (2, "aLPHA"), (3, "beta"), (4, None), (5, ""), (6, "Ünder"), (7, "ünder"), (8, "x" * 300_000),
@@ -42,6 +43,16 @@ def test_history_wins_and_new_texts_group_apart(spark):
     assert [(out[i].keep_id, out[i].kept) for i in (11, 12, 13)] == [(12, False), (12, True), (13, True)]
 
 
+@pytest.mark.parametrize("keep", [exact_dedup.keep_one_copy, near_dedup.keep_one_of_each_group])
+def test_null_and_reused_ids_cost_no_other_text(spark, keep):
+    def left(rows):
+        return sorted(r.text for r in keep(documents(spark, rows)).collect())
+
+    assert left([(3, "beta"), (None, "beta"), (None, "gamma"), (None, "gamma")]) == ["beta", "gamma"]
+    assert left([(9, "A"), (5, "A"), (5, "B"), (5, "B")]) == ["A", "B"]
+    assert left([(5, "A"), (9, "A"), (9, "B"), (9, "Ü"), (9, "ü")]) == ["A", "B", "Ü", "ü"]
+
+
 def test_empty_table(spark):
     assert exact_dedup.exact_copies(spark.createDataFrame([], DOCS)).count() == 0
 
