@@ -1,9 +1,10 @@
-"""Passages that several documents share, removed from all but the first."""
+"""Lines and passages that several documents share, removed from all but the first."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,31 +20,59 @@ PASSAGE_WORDS = 20
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def units(text: str) -> tuple[list[int], list[int], list[bytes]]:
-    """Where each unit of a text ends, its number of words, and its digest.
+def _digest(words: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
+
+
+def units_and_lines(text: str) -> tuple[tuple[list[int], list[int], list[bytes]], tuple[list[int], list[int], list[bytes]]]:
+    """Where each unit of a text ends, its number of words, and its digest; then the same for whole lines.
 
     Units are lines, cut further at the ends of sentences, as a copied passage
     rarely begins or ends with a line.  Together they cover the text.  For the
     digest, letters are lower-cased and white space is one blank.
     """
-    ends = [m.end() for m in UNIT_END.finditer(text)]
+    marks = list(UNIT_END.finditer(text))
+    ends = [m.end() for m in marks]
+    last = [i for i, m in enumerate(marks) if "\n" in m.group()]  # the last unit of each line
     if not ends or ends[-1] < len(text):
         ends.append(len(text))
+    if not last or last[-1] < len(ends) - 1:
+        last.append(len(ends) - 1)
     words = [text[a:b].lower().split() for a, b in zip([0, *ends], ends)]
-    return ends, [len(w) for w in words], [xxhash.xxh3_128_digest(" ".join(w).encode("utf-8", "replace")) for w in words]
+    sizes, digests = [len(w) for w in words], [_digest(w) for w in words]
+    lines = [(a, b + 1) for a, b in zip([0, *(i + 1 for i in last)], last)]
+    return (ends, sizes, digests), (
+        [ends[i] for i in last], [sum(sizes[a:b]) for a, b in lines],
+        [digests[a] if b == a + 1 else _digest([w for of in words[a:b] for w in of]) for a, b in lines])
 
 
-def removed_spans(text: str, foreign: set[bytes], passage_words: int = PASSAGE_WORDS) -> list[tuple[int, int]]:
+def units(text: str) -> tuple[list[int], list[int], list[bytes]]:
+    """The units of :func:`units_and_lines`."""
+    return units_and_lines(text)[0]
+
+
+def removed_spans(text: str, foreign: Set[bytes], foreign_lines: Set[bytes],
+                  passage_words: int = PASSAGE_WORDS) -> list[tuple[int, int]]:
     """Character spans of ``text`` that repeat an earlier document or an earlier part of the text.
 
-    ``foreign`` holds the digests that an earlier document has.  A span is a
-    run of repeated units of at least ``passage_words`` words in all.  Units
-    under ``UNIT_WORDS`` words are too common to tell a copy; they go with the
-    repeated units around them.
+    ``foreign`` holds the digests that an earlier document has, and
+    ``foreign_lines`` those that are a whole line there.  A span is a repeated
+    line, whatever stands around it, or a run of repeated units of at least
+    ``passage_words`` words in all.  Units and lines under ``UNIT_WORDS`` words
+    are too common to tell a copy; they go with the repeated units around them.
     """
+    of_units, of_lines = units_and_lines(text)
     spans, seen = [], set()
+    before = 0
+    for end, n, digest in zip(*of_lines):
+        if n >= UNIT_WORDS:
+            if digest in foreign_lines or digest in seen:
+                spans.append((before, end))
+            seen.add(digest)
+        before = end
+    seen = set()
     start = stop = before = n_words = 0
-    for end, n, digest in [*zip(*units(text)), (len(text), UNIT_WORDS, b"")]:
+    for end, n, digest in [*zip(*of_units), (len(text), UNIT_WORDS, b"")]:
         if n >= UNIT_WORDS:
             if digest in foreign or digest in seen:
                 start, n_words = (start, n_words) if n_words else (before, 0)
@@ -54,29 +83,39 @@ def removed_spans(text: str, foreign: set[bytes], passage_words: int = PASSAGE_W
                 n_words = 0
             seen.add(digest)
         before = end
-    return spans
+    joined: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            start, stop = joined[-1][0], max(stop, joined.pop()[1])
+        joined.append((start, stop))
+    return joined
 
 
 def _unit_digests(docs: DataFrame) -> DataFrame:
-    """``(doc_id, high, low)`` for each distinct unit of each document."""
+    """``(doc_id, high, low, line)`` for each distinct unit and line of each document; ``line`` marks whole lines."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [{d for n, d in zip(*units(text.as_py() or "")[1:]) if n >= UNIT_WORDS} for text in batch.column(1)]
+            found = []
+            for text in batch.column(1):
+                parts = units_and_lines(text.as_py() or "")
+                found.append({d: whole for whole, (_, sizes, digests) in zip((False, True), parts)
+                              for n, d in zip(sizes, digests) if n >= UNIT_WORDS})
             halves = np.frombuffer(b"".join(d for of in found for d in of), "<i8").reshape(-1, 2)
+            whole = pa.array([line for of in found for line in of.values()], pa.bool_())
             ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
             for at in range(0, len(ids), 100_000):
                 part = slice(at, at + 100_000)
                 yield pa.record_batch([ids[part], np.ascontiguousarray(halves[part, 0]),
-                                       np.ascontiguousarray(halves[part, 1])], ["doc_id", "high", "low"])
+                                       np.ascontiguousarray(halves[part, 1]), whole[part]], ["doc_id", "high", "low", "line"])
 
-    return docs.select("doc_id", "text").mapInArrow(split, "doc_id long, high long, low long")
+    return docs.select("doc_id", "text").mapInArrow(split, "doc_id long, high long, low long, line boolean")
 
 
 def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and what was cut.
+    """``docs`` with repeated lines and passages cut out of ``text``, and what was cut.
 
-    A passage stays in the document with the smallest ``doc_id``, at its first
+    A line or passage stays in the document with the smallest ``doc_id``, at its first
     place there.  All columns stay; ``removed`` is added: an array of
     (``start``, ``end``) character offsets in the original text.
 
@@ -88,17 +127,18 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     docs = docs.drop("removed")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     digests = _unit_digests(docs.select(rank.alias("doc_id"), "text"))
-    shared = stored(digests.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    shared = stored(digests.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
+                                                         F.min(F.when(F.col("line"), F.col("doc_id"))).alias("line_owner"))
                     .where("owner < last").drop("last"), "shared-units")
-    copied = digests.join(broadcast_if_small(shared), ["high", "low"]).where("doc_id > owner").groupBy(F.col("doc_id").alias("_rank")).agg(
-        F.collect_set(F.struct("high", "low")).alias("_foreign"))
+    copied = digests.drop("line").join(broadcast_if_small(shared), ["high", "low"]).where("doc_id > owner").groupBy(
+        F.col("doc_id").alias("_rank")).agg(F.collect_set(F.struct("high", "low", F.expr("coalesce(doc_id > line_owner, false)").alias("line"))).alias("_foreign"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
             for text, foreign in zip(batch.column("text").to_pylist(), batch.column("_foreign")):
-                of = {np.array([d["high"], d["low"]], "<i8").tobytes() for d in foreign.as_py() or ()}
-                spans = removed_spans(text or "", of, passage_words)
+                of = {pack("<qq", d["high"], d["low"]): d["line"] for d in foreign.as_py() or ()}
+                spans = removed_spans(text or "", of.keys(), {d for d, line in of.items() if line}, passage_words)
                 kept = zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(text or "")])
                 texts.append(None if text is None else "".join(text[a:b] for a, b in kept))
                 removed.append([{"start": a, "end": b} for a, b in spans])

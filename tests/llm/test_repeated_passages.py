@@ -33,6 +33,17 @@ def test_repeat_inside_a_document_and_repeated_rows(spark):
     assert sorted(r.text for r in out) == sorted(["", f"{passage}\n{rest}\n", f"{passage}\n{rest}\n"])
 
 
+def test_short_repeated_line_stays_at_its_first_place_only(spark):
+    draw = random.Random(9)
+    line = "Share this page with friends. Thanks!"
+    own = [sentences(draw, 2) for _ in range(8)]
+    rows = [(1, f"{own[0]}\n{line}\n{own[1]}\n{line}\n{own[2]}"), (2, f"{own[3]}\n  {line.upper()}\n{own[4]}"),
+            (3, f"{own[5]} {line} {own[6]}"), (4, line), (5, f"{own[7]}\nThanks!")]
+    out = {r.doc_id: r.text for r in cut_repeated_passages(documents(spark, rows)).collect()}
+    assert out == {1: f"{own[0]}\n{line}\n{own[1]}\n{own[2]}", 2: f"{own[3]}\n  {own[4]}", 3: rows[2][1], 4: "",
+                   5: rows[4][1]}
+
+
 def test_units_cover_the_text():
     for text in ("", "a", "One. Two!  Three\n\n four。五。", " \n.\n", "No end", "x" * 100_000):
         ends, n_words, digests = units(text)
