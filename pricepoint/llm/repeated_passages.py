@@ -14,7 +14,14 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pricepoint.llm.storage import broadcast_if_small, stored
 
-UNIT_END = re.compile(r"\s*\n\s*|[.!?]+\s+|[。！？]+\s*")
+# Line ends, sentence marks before white space, and full-width marks.  All start
+# with one character class, which lets the search skip from one to the next.
+UNIT_END = re.compile(r"[\s.!?。！？](?:(?<=\n)\s*|(?<=\s)\s*\n\s*|(?<=[.!?])[.!?]*\s+|(?<=[。！？])[。！？]*\s*)")
+# Scripts that don't part words: a word is about two characters of Chinese or
+# Japanese and four of Thai, Lao, Burmese or Khmer, which part phrases by blanks.
+PHRASED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+UNPARTED = re.compile(f"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{{2}}|[{PHRASED}]{{4}}")
+UNPARTED_END = re.compile(rf"{UNIT_END.pattern}|[｡．។။]+\s*|(?<=[{PHRASED}])\s+(?=[{PHRASED}])")
 UNIT_WORDS = 4
 PASSAGE_WORDS = 20
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -29,9 +36,11 @@ def units_and_lines(text: str) -> tuple[tuple[list[int], list[int], list[bytes]]
 
     Units are lines, cut further at the ends of sentences, as a copied passage
     rarely begins or ends with a line.  Together they cover the text.  For the
-    digest, letters are lower-cased and white space is one blank.
+    digest, letters are lower-cased and white space is one blank.  In scripts
+    that don't part words their number is estimated from the characters.
     """
-    marks = list(UNIT_END.finditer(text))
+    unparted = not text.isascii() and UNPARTED.search(text) is not None
+    marks = list((UNPARTED_END if unparted else UNIT_END).finditer(text))
     ends = [m.end() for m in marks]
     last = [i for i, m in enumerate(marks) if "\n" in m.group()]  # the last unit of each line
     if not ends or ends[-1] < len(text):
@@ -40,10 +49,12 @@ def units_and_lines(text: str) -> tuple[tuple[list[int], list[int], list[bytes]]
         last.append(len(ends) - 1)
     words = [text[a:b].lower().split() for a, b in zip([0, *ends], ends)]
     sizes, digests = [len(w) for w in words], [_digest(w) for w in words]
+    if unparted:
+        sizes = [n + len(UNPARTED.findall(text[a:b])) for n, a, b in zip(sizes, [0, *ends], ends)]
     lines = [(a, b + 1) for a, b in zip([0, *(i + 1 for i in last)], last)]
     return (ends, sizes, digests), (
         [ends[i] for i in last], [sum(sizes[a:b]) for a, b in lines],
-        [digests[a] if b == a + 1 else _digest([w for of in words[a:b] for w in of]) for a, b in lines])
+        [digests[a] if b == a + 1 else xxhash.xxh3_128_digest(b"".join(digests[a:b])) for a, b in lines])
 
 
 def units(text: str) -> tuple[list[int], list[int], list[bytes]]:
@@ -126,7 +137,7 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     """
     docs = docs.drop("removed")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    digests = _unit_digests(docs.select(rank.alias("doc_id"), "text"))
+    digests = stored(_unit_digests(docs.select(rank.alias("doc_id"), "text")), "unit-digests")
     shared = stored(digests.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
                                                          F.min(F.when(F.col("line"), F.col("doc_id"))).alias("line_owner"))
                     .where("owner < last").drop("last"), "shared-units")

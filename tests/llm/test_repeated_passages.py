@@ -44,6 +44,16 @@ def test_short_repeated_line_stays_at_its_first_place_only(spark):
                    5: rows[4][1]}
 
 
+def test_passages_in_scripts_without_blanks_between_words(spark):
+    passages = ["河水从古老的石桥下面缓缓流过。孩子们在岸边放风筝和唱歌。傍晚时分所有的灯都亮了起来。",
+                "แม่น้ำไหลผ่านใต้สะพานหินเก่าแก่ เด็กเด็กเล่นว่าวอยู่ริมฝั่งแม่น้ำ ตอนเย็นไฟทุกดวงก็สว่างขึ้นมา "]
+    before = ["今天早上天气非常好。", "昨天夜里下了一场大雨。", "วันนี้อากาศดีมากจริงจริง ", "เมื่อคืนนี้ฝนตกหนักมาก "]
+    after = ["我们吃过早饭就出发了。", "他一个人留在家里看书。", "เราออกเดินทางหลังอาหารเช้า", "เขาอยู่บ้านอ่านหนังสือคนเดียว"]
+    rows = [(i, before[i] + passages[i // 2] + after[i]) for i in range(4)]
+    out = {r.doc_id: r.text for r in cut_repeated_passages(documents(spark, rows)).collect()}
+    assert out == {0: rows[0][1], 1: before[1] + after[1], 2: rows[2][1], 3: before[3] + after[3]}
+
+
 def test_units_cover_the_text():
     for text in ("", "a", "One. Two!  Three\n\n four。五。", " \n.\n", "No end", "x" * 100_000):
         ends, n_words, digests = units(text)
