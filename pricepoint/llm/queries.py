@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricepoint.llm import (byte_bpe, exact_dedup, language_id, length_packing, near_dedup, quality_model,
-                            repeated_passages)
+from pricepoint.llm import (byte_bpe, exact_dedup, filter_audit, language_id, length_packing, near_dedup, quality_model,
+                            repeated_passages, shingle_join, token_alignment)
 from pricepoint.sources.raw import read_raw
 
 
@@ -57,3 +57,18 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its group of those that share at least 85 % of their 4-word runs."""
+    return shingle_join.join_similar(read_raw(spark, source_dir, "documents"), width=4, percent=85)
+
+
+def filter_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order of them, for each source."""
+    return filter_audit.audit_filters(read_raw(spark, source_dir, "documents"), read_raw(spark, source_dir, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's groups of tokens that two tokenizers cut at the same places, and how usual its token pairs are."""
+    return token_alignment.align_documents(read_raw(spark, source_dir, "documents"))
