@@ -101,13 +101,13 @@ def _count_shared(docs: DataFrame, width: int) -> DataFrame:
             return packs.select(["block", "docs", "single"])
         single = [np.frombuffer(x.as_py(), "<u4") for x in packs["single"]]
         every = np.concatenate([*single, *(np.frombuffer(x.as_py(), "<u4") for x in packs["repeated"])])
-        values, times = np.unique(every, return_counts=True)
-        common = values[times > 1]
-        found = []
+        _, place, times = np.unique(every, return_inverse=True, return_counts=True)
+        common, at, found = times[place] > 1, 0, []
         for mine, counts in zip(single, packs["docs"]):
             counts = np.frombuffer(counts.as_py(), "<u4")
             owner = np.repeat(np.arange(len(counts)), counts)
-            found.append(np.bincount(owner[np.isin(mine, common)], minlength=len(counts)).astype("<u4").tobytes())
+            found.append(np.bincount(owner[common[at:at + len(mine)]], minlength=len(counts)).astype("<u4").tobytes())
+            at += len(mine)
         return pa.table({"block": packs["block"], "docs": pa.array([b""] * len(found), pa.binary()),
                          "single": pa.array(found, pa.binary())})
 
