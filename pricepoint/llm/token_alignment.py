@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -101,7 +102,7 @@ class Segments(dict):
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = list(segments)
-        of_a = self.a.encode_batch([" " + s for s in new], add_special_tokens=False)
+        of_a = self.a.encode_batch_fast([" " + s for s in new], add_special_tokens=False)
         for s, found, b in zip(new, of_a, self.b.encode(new, num_threads=1)):
             a, pieces = found.ids, [self.b_bytes[i] for i in b]
             if b"".join(pieces) != b" " + s.encode():
@@ -109,7 +110,7 @@ class Segments(dict):
                 continue
             groups, links = align(a, b, ends([self.a_sizes[i] for i in a]), ends(list(map(len, pieces))))
             shown = ";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups])
-            self[s] = len(a), len(b), len(groups), shown, np.array(links, "<u4").tobytes()
+            self[s] = len(a), len(b), len(groups), shown, array("I", links).tobytes()
 
 
 @cache
