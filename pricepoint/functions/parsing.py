@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# A whole number: optional sign and decimal digits.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# A whole number: optional sign and decimal digits.  \z, unlike $, doesn't match before a last line break.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A finite decimal number, optionally in scientific notation.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Text timestamps accepted from the live tables: yyyy-MM-dd HH:mm:ss, with an
 # optional fraction of a second and an optional T in place of the space.
-TEXT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TEXT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # A time of day written HH:mm:ss with two digits each.
-TIME_OF_DAY = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_OF_DAY = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Session time-zone names that are UTC.
 UTC_NAMES = ("UTC", "Etc/UTC", "Z", "+00:00", "GMT")
 

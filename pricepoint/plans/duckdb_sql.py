@@ -486,7 +486,7 @@ SELECT item_id, store_id, activation_ts, price_change_reason AS reason FROM (
 WHERE curr_price_amt IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY item_id, store_id, activation_ts
     ORDER BY event_id IS NOT NULL DESC, event_id DESC, curr_price_amt DESC,
-             prev_price_amt DESC NULLS LAST, price_change_reason NULLS LAST) = 1
+             price_change_reason NULLS LAST) = 1
 """
 _step("change_reasons", CHANGE_REASONS)
 

@@ -15,19 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepoint.operators import conform, dimensions, kpis
+from pricepoint.sources import text_rows
 from pricepoint.sources.warehouse import CatalogDatabase, JdbcDatabase, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Options that make comma-delimited text give back every value exactly:
-# quotes are doubled, spaces kept, the empty string written as "" and null
-# as the marker \N (as database text dumps do), so the two stay apart.
-CSV_TEXT_OPTIONS = {
-    "sep": ",", "quote": '"', "escape": '"', "header": "false",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-}
-
 Database = CatalogDatabase | JdbcDatabase
 
 
@@ -71,14 +63,19 @@ def import_table(database: Database, source_table: str, split_column: str,
                  warehouse: Warehouse, target: str, columns: list[str] | None = None) -> DataFrame:
     """Copy a database table, or the given columns of it, into a new comma-delimited
     warehouse text table, reading it in two ranges of ``split_column``.  Fails if
-    ``target`` exists."""
+    ``target`` exists.
+
+    ``target`` is a view that gives back every value of the table
+    ``<target>_text``, whose files hold the rows as lines."""
     if warehouse.exists(target):
         raise FileExistsError(f"warehouse table {target} already exists")
     rows = database.read_split(source_table, split_column, 2)
     rows = rows.select(*columns) if columns else rows
     path = f"{warehouse.location}/{target}"
-    rows.write.mode("errorifexists").options(**CSV_TEXT_OPTIONS).csv(path)
-    warehouse.register(target, rows.schema, path, "csv", CSV_TEXT_OPTIONS)
+    text_rows.written(rows).write.mode("errorifexists").options(**text_rows.OPTIONS).csv(path)
+    warehouse.register(f"{target}_text", rows.schema, path, "csv", text_rows.OPTIONS)
+    warehouse.create_view(target, f"SELECT {', '.join(text_rows.decoded_sql(rows.schema))} "
+                                  f"FROM {warehouse.qualified(target + '_text')}")
     return warehouse.table(target)
 
 

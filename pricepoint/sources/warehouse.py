@@ -16,6 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def deal_by_range(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Deal rows over all tasks by ranges of ``columns``, as a writer partitioned by them needs.
+
+    A value lies in one range, so it gets few files, but a hot one is cut over
+    several.  Many small partitions are written side by side.
+    """
+    spread = F.xxhash64(*(F.col(c) for c in df.columns if c not in columns))
+    return df.repartitionByRange(*columns, spread)
+
+
 class Warehouse:
     """A catalog database whose tables live under ``location``."""
 
@@ -43,10 +53,7 @@ class Warehouse:
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
         if partition_by:
-            # Rebalance on the partition columns: each output partition is
-            # written by few tasks, and adaptive execution splits a hot value
-            # over several, so neither small files nor one huge task appear.
-            df = df.hint("rebalance", *partition_by)
+            df = deal_by_range(df, partition_by)
         writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -64,6 +71,9 @@ class Warehouse:
         self.spark.catalog.createTable(f"{self.name}.{table}", path=path, source=fmt,
                                        schema=schema, **(options or {}))
 
+    def create_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {query}")
+
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.name))
 

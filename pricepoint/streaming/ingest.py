@@ -26,15 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricepoint.session import work_root
+from pricepoint.sources import text_rows
 
 ROLL_BYTES = 256 * 1024 * 1024
-# Comma-delimited text that reads back exactly: quotes doubled, spaces kept,
-# the empty string written as "" and null as the marker \N.
-TEXT_OPTIONS = {
-    "sep": ",", "quote": '"', "escape": '"', "header": "false",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-}
 
 
 class IncrementalIngest:
@@ -72,7 +66,7 @@ class IncrementalIngest:
 
     def _text(self, path: str, *parts: T.StructField) -> DataFrame:
         schema = T.StructType([*self.schema.fields, *parts])
-        return self.spark.read.schema(schema).options(**TEXT_OPTIONS).csv(path)
+        return text_rows.read(self.spark, path, schema)
 
     def _landed_ids(self, files: DataFrame) -> DataFrame:
         ids = self.spark.read.schema(T.StructType([
@@ -97,8 +91,9 @@ class IncrementalIngest:
                 source, ids = source.where(recent), ids.where(recent)
             source = source.join(ids, self.id_col, "left_anti").select(*names)
         fresh = source.checkpoint(eager=True)  # the source may grow meanwhile
-        n, position, size = fresh.agg(
-            F.count(F.lit(1)), F.max(idc), F.sum(F.octet_length(F.to_csv(F.struct(*names), TEXT_OPTIONS)) + 1)).first()
+        line = F.to_csv(F.struct(*names), text_rows.OPTIONS)
+        n, position, size = text_rows.written(fresh).agg(
+            F.count(F.lit(1)), F.max(idc), F.sum(F.octet_length(line) + 1)).first()
         if not n:
             return 0
         version = f"v{time.time_ns():020d}"
@@ -114,8 +109,8 @@ class IncrementalIngest:
         count = -(-size // self.roll_bytes)
         # Rows are dealt by a hash of their id, so that all files but the last are full.
         file = F.floor(F.pmod(F.xxhash64(idc), F.lit(size)) / self.roll_bytes).cast("int") + first
-        (rows.withColumn("file", file).repartition(count, "file").write.partitionBy("file")
-         .options(**TEXT_OPTIONS).csv(f"{self.landing_dir}/version={version}"))
+        (text_rows.written(rows).withColumn("file", file).repartition(count, "file").write.partitionBy("file")
+         .options(**text_rows.OPTIONS).csv(f"{self.landing_dir}/version={version}"))
         fresh.select(idc.cast("long")).write.parquet(f"{self.state_dir}/ids/version={version}")
         self._log(self.spark.range(count).select(
             F.lit(version).alias("version"), (F.col("id") + first).cast("int").alias("file"),
