@@ -115,3 +115,21 @@ def comparable_store_sales(enriched: DataFrame, stores: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("stores"), F.sum("revenue_usd").alias("revenue_usd"),
                  F.sum("prior_revenue_usd").alias("prior_revenue_usd"))
             .withColumn("growth_pct", F.when(F.col("prior_revenue_usd") >= 0.01, growth)))
+
+
+# The KPI tables of the dashboards: the period they report on, and how each is computed from enriched sales.
+KPI_TABLES = {
+    "sales_totals_day": ("day", lambda e: sales_totals(e, "day")),
+    "sales_totals_week": ("week", lambda e: sales_totals(e, "week")),
+    "sales_totals_quarter": ("quarter", lambda e: sales_totals(e, "quarter")),
+    "top_categories_amount": ("day", lambda e: top_categories(e, "amount")),
+    "top_categories_quantity": ("day", lambda e: top_categories(e, "quantity")),
+    "top_profit_items_day": ("day", lambda e: top_profit(e, "day", "item_id")),
+    "top_profit_items_week": ("week", lambda e: top_profit(e, "week", "item_id")),
+    "top_profit_items_quarter": ("quarter", lambda e: top_profit(e, "quarter", "item_id")),
+    "top_profit_stores_day": ("day", lambda e: top_profit(e, "day", "store_id")),
+    "top_profit_stores_week": ("week", lambda e: top_profit(e, "week", "store_id")),
+    "top_profit_stores_month": ("month", lambda e: top_profit(e, "month", "store_id")),
+    "top_profit_stores_quarter": ("quarter", lambda e: top_profit(e, "quarter", "store_id")),
+    "daily_profit_pct": ("day", daily_profit_pct),
+}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepoint.functions.fiscal import fiscal_attributes_sql
+from pricepoint.functions.parsing import text_timestamp_sql
 from pricepoint.operators import (clustering, conform, dimensions, enrich, forecast, kpis,
                                   legacy, price_effects, pricing, quality, reports)
 from pricepoint.operators.enrich import ENRICHED_COLUMNS
@@ -22,6 +23,7 @@ from pricepoint.plans.inputs import RetailInputs
 from pricepoint.session import new_work_dir, work_root
 from pricepoint.sources import raw
 from pricepoint.sources.warehouse import CatalogDatabase, Warehouse
+from pricepoint.streaming.daily_kpis import DailyKpis
 from pricepoint.streaming.keyed import KeyedCopy
 
 # The moment used by the point-in-time price report when none is given.
@@ -431,6 +433,25 @@ def kpi_batch_refresh(spark: SparkSession, source_dir: str,
     return warehouse_jobs.refresh_kpis(spark, enriched, warehouse)
 
 
+def kpi_daily_refresh(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load the histories, then the live rows of one insertion day after the other, and keep all KPI tables current.
+
+    Returns what each load restated.  Rows without a readable insertion time
+    come last.  With a ``state_dir`` the next run goes on from its state.
+    """
+    inputs = RetailInputs(spark, source_dir)
+    job = DailyKpis(spark, state_dir or new_work_dir(spark, "daily-kpis"), inputs.sales_history, inputs.price_history,
+                    inputs.clean_items, inputs.dimension("currency"), inputs.dimension("calendar"))
+    job.bootstrap()
+    inserted = F.to_date(F.expr(f"CASE WHEN ({text_timestamp_sql('row_insertion_dttm')}) IS NOT NULL "
+                                "THEN substring(row_insertion_dttm, 1, 10) END"))
+    live = [df.withColumn("_loaded", inserted) for df in (inputs.sales_events, inputs.price_events)]
+    days = {r[0] for r in live[0].select("_loaded").union(live[1].select("_loaded")).distinct().collect()}
+    for day in sorted(days, key=lambda d: (d is None, d)):
+        job.load(day, *(df.where(F.col("_loaded").eqNullSafe(F.lit(day))).drop("_loaded") for df in live))
+    return job.restatements()
+
+
 # --- keyed copies of the live tables -------------------------------------------------
 
 def _keyed_copy(spark: SparkSession, source_dir: str, table: str, key: str) -> DataFrame:

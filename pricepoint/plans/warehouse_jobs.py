@@ -117,25 +117,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-# The KPI tables of the batch refresh and how each is computed from
-# enriched sales.
-KPI_TABLES = {
-    "sales_totals_day": lambda e: kpis.sales_totals(e, "day"),
-    "sales_totals_week": lambda e: kpis.sales_totals(e, "week"),
-    "sales_totals_quarter": lambda e: kpis.sales_totals(e, "quarter"),
-    "top_categories_amount": lambda e: kpis.top_categories(e, "amount"),
-    "top_categories_quantity": lambda e: kpis.top_categories(e, "quantity"),
-    "top_profit_items_day": lambda e: kpis.top_profit(e, "day", "item_id"),
-    "top_profit_items_week": lambda e: kpis.top_profit(e, "week", "item_id"),
-    "top_profit_items_quarter": lambda e: kpis.top_profit(e, "quarter", "item_id"),
-    "top_profit_stores_day": lambda e: kpis.top_profit(e, "day", "store_id"),
-    "top_profit_stores_week": lambda e: kpis.top_profit(e, "week", "store_id"),
-    "top_profit_stores_month": lambda e: kpis.top_profit(e, "month", "store_id"),
-    "top_profit_stores_quarter": lambda e: kpis.top_profit(e, "quarter", "store_id"),
-    "daily_profit_pct": kpis.daily_profit_pct,
-}
-
-
 def refresh_kpis(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write enriched sales once (partitioned by sale_date), then every KPI
     table from it.
@@ -150,7 +131,7 @@ def refresh_kpis(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse)
     published = warehouse.qualified("published_kpis")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {published} (version STRING) USING parquet")
     version = f"v{time.time_ns():020d}"
-    for name, build in KPI_TABLES.items():
+    for name, (_, build) in kpis.KPI_TABLES.items():
         versions = warehouse.qualified(f"{name}_versions")
         rows = build(stored)
         (rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version")
@@ -161,4 +142,4 @@ def refresh_kpis(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse)
     spark.sql(f"INSERT INTO {published} VALUES ('{version}')")
     return _union([warehouse.table(n).agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(n).alias("table_name"), "row_count")
-                   for n in ("enriched_sales", *KPI_TABLES)])
+                   for n in ("enriched_sales", *kpis.KPI_TABLES)])
