@@ -378,10 +378,16 @@ def sales_events_import(spark: SparkSession, source_dir: str) -> DataFrame:
     return _events_import(spark, source_dir, raw.SALES_EVENTS, "sales_id")
 
 
-def load_warehouse(spark: SparkSession, source_dir: str):
-    """Run every load into one new warehouse: the five dimensions (staged
-    and promoted in its database), both histories and both event imports."""
-    warehouse, database = _fresh_warehouse(spark, "retail")
+# The warehouse tables written by the loads, in load order.
+WAREHOUSE_TABLES = ["calendar", "department", "item", "store", "currency", "price_history",
+                    "sales_history", "price_events", "sales_events"]
+
+
+def load_warehouse(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> Warehouse:
+    """Run every load into one warehouse: the five dimensions (staged and
+    promoted in a new database), both histories and both event imports."""
+    fresh, database = _fresh_warehouse(spark, "retail")
+    warehouse = warehouse or fresh
     inputs = RetailInputs(spark, source_dir)
     for name, spec in dimensions.SPECS.items():
         warehouse_jobs.load_dimension_table(inputs.lines(name), spec, warehouse, database)
@@ -391,19 +397,33 @@ def load_warehouse(spark: SparkSession, source_dir: str):
     warehouse_jobs.load_history_table(inputs.read(raw.SALES_HISTORY),
                                       conform.SALES_HISTORY_FIELDS, warehouse,
                                       "sales_history", "scan_date")
-    for table, key in ((raw.PRICE_EVENTS, "event_id"), (raw.SALES_EVENTS, "sales_id")):
+    for table, (key, columns) in raw.EVENT_IMPORTS.items():
         database.overwrite(inputs.read(table), table)
-        warehouse_jobs.import_table(database, table, key, warehouse, table)
-    return warehouse, database
+        warehouse_jobs.import_table(database, table, key, warehouse, table, columns, replace=True)
+    return warehouse
 
 
-# The warehouse tables written by the loads, in load order.
-WAREHOUSE_TABLES = ["calendar", "department", "item", "store", "currency", "price_history",
-                    "sales_history", "price_events", "sales_events"]
+def open_warehouse(spark: SparkSession, name: str = "retail_warehouse", root: str | None = None) -> Warehouse:
+    """The named warehouse below ``root`` (by default the shared work folder), with the tables of earlier sessions."""
+    return Warehouse.open(spark, name, f"{(root or work_root(spark)).rstrip('/')}/{name}")
+
+
+def warehouse_build(spark: SparkSession, source_dir: str, name: str = "retail_warehouse",
+                    root: str | None = None) -> DataFrame:
+    """Build all nine tables under a name that later sessions can open, in place of an earlier build.
+
+    Returns for each table how many input rows were read, written, rejected and dropped.
+    """
+    warehouse = load_warehouse(spark, source_dir, open_warehouse(spark, name, root))
+    warehouse.save_catalog()
+    inputs = RetailInputs(spark, source_dir)
+    lines = {dimension: inputs.lines(dimension) for dimension in dimensions.SPECS}
+    return warehouse_jobs.build_report(warehouse, {
+        **lines, **{table: inputs.read(table) for table in WAREHOUSE_TABLES if table not in lines}})
 
 
 def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    warehouse, _ = load_warehouse(spark, source_dir)
+    warehouse = load_warehouse(spark, source_dir)
     return warehouse_jobs.audit(warehouse, WAREHOUSE_TABLES)
 
 

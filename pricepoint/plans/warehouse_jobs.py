@@ -60,19 +60,20 @@ def load_history_table(raw: DataFrame, fields, warehouse: Warehouse, table: str,
 
 
 def import_table(database: Database, source_table: str, split_column: str,
-                 warehouse: Warehouse, target: str, columns: list[str] | None = None) -> DataFrame:
+                 warehouse: Warehouse, target: str, columns: list[str] | None = None,
+                 replace: bool = False) -> DataFrame:
     """Copy a database table, or the given columns of it, into a new comma-delimited
     warehouse text table, reading it in two ranges of ``split_column``.  Fails if
-    ``target`` exists.
+    ``target`` exists, unless it is to be replaced.
 
     ``target`` is a view that gives back every value of the table
     ``<target>_text``, whose files hold the rows as lines."""
-    if warehouse.exists(target):
+    if warehouse.exists(target) and not replace:
         raise FileExistsError(f"warehouse table {target} already exists")
     rows = database.read_split(source_table, split_column, 2)
     rows = rows.select(*columns) if columns else rows
-    path = f"{warehouse.location}/{target}"
-    text_rows.written(rows).write.mode("errorifexists").options(**text_rows.OPTIONS).csv(path)
+    path = warehouse.new_folder(target)
+    text_rows.written(rows).write.options(**text_rows.OPTIONS).csv(path)
     warehouse.register(f"{target}_text", rows.schema, path, "csv", text_rows.OPTIONS)
     warehouse.create_view(target, f"SELECT {', '.join(text_rows.decoded_sql(rows.schema))} "
                                   f"FROM {warehouse.qualified(target + '_text')}")
@@ -110,6 +111,28 @@ def audit(warehouse: Warehouse, tables: list[str]) -> DataFrame:
     return _union(parts)
 
 
+def build_report(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
+    """What became of the input rows of each table.
+
+    ``rows_rejected`` counts the distinct lines in the table's rejects, and
+    ``rows_dropped`` header, empty and repeated lines; both are 0 for tables
+    that aren't loaded from lines.
+    """
+    counts = []
+    for name, source in sources.items():
+        found = {"rows_read": source.agg(F.count("*")), "rows_written": warehouse.table(name).agg(F.count("*"))}
+        if name in dimensions.SPECS:
+            lines = dimensions.candidate_lines(source, dimensions.SPECS[name])
+            found |= {"rows_rejected": warehouse.table(f"{name}_rejects").agg(F.count_distinct("value")),
+                      "lines": lines.agg(F.count_distinct("value"))}
+        counts += [n.toDF("n").select(F.lit(name).alias("table_name"), F.lit(count).alias("count"), "n")
+                   for count, n in found.items()]
+    total = "coalesce(sum(n) FILTER (WHERE count = '{0}'), 0)".format
+    return _union(counts).groupBy("table_name").agg(
+        *(F.expr(total(c)).alias(c) for c in ("rows_read", "rows_written", "rows_rejected")),
+        F.expr(f"if(count_if(count = 'lines') > 0, {total('rows_read')} - {total('lines')}, 0)").alias("rows_dropped"))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

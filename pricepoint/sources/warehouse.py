@@ -1,7 +1,6 @@
 """Warehouse and database tables as read and written by the jobs.
 
-``Warehouse`` is a catalog database at a chosen location; its tables are
-written with ``saveAsTable``.  ``Database`` is where staged rows go before
+``Warehouse`` is a catalog database at a chosen location.  ``Database`` is where staged rows go before
 promotion: either a JDBC database (``JdbcDatabase``) or, where none is
 reachable, a second catalog database (``CatalogDatabase``).  Both expose the
 same three operations, so jobs do not care which one they use.
@@ -15,6 +14,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepoint.functions.parsing import sql_string
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, on any file system that Spark reaches; none if it doesn't exist."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(where) if f.isDirectory()] if files.exists(where) else []
+
 
 def deal_by_range(df: DataFrame, columns: list[str]) -> DataFrame:
     """Deal rows over all tasks by ranges of ``columns``, as a writer partitioned by them needs.
@@ -27,13 +35,19 @@ def deal_by_range(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 class Warehouse:
-    """A catalog database whose tables live under ``location``."""
+    """A catalog database whose tables live under ``location``.
+
+    Every write of a table goes to a folder of its own, and the catalog then
+    names the new one, so readers of the old rows are not disturbed and a
+    stopped write changes nothing.  No folder is ever deleted.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
         self.location = location
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+        self._statements: dict[str, str] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_string(location)}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str, prefix: str = "warehouse") -> "Warehouse":
@@ -41,6 +55,31 @@ class Warehouse:
         tag = uuid.uuid4().hex[:10]
         return cls(spark, f"{prefix}_{tag}", f"{root.rstrip('/')}/{prefix}_{tag}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, location: str) -> "Warehouse":
+        """The warehouse at ``location``, with the tables that an earlier session saved (see :meth:`save_catalog`).
+
+        Tables that the session's catalog still knows stay as they are.
+        """
+        warehouse = cls(spark, name, location)
+        for number in sorted(folders_in(spark, f"{location}/_catalog"), reverse=True):
+            saved = spark.read.schema("position int, name string, statement string").json(
+                f"{location}/_catalog/{number}").orderBy("position").collect()
+            if saved:  # a stopped write left none
+                for row in saved:
+                    warehouse._statements[row["name"]] = row["statement"]
+                    if not warehouse.exists(row["name"]):
+                        warehouse._run(row["statement"])
+                break
+        return warehouse
+
+    def save_catalog(self) -> None:
+        """Write beside the tables what a later session needs to find them: names, columns, formats and folders."""
+        number = max(map(int, folders_in(self.spark, f"{self.location}/_catalog")), default=0) + 1
+        rows = [(i, name, statement) for i, (name, statement) in enumerate(self._statements.items())]
+        self.spark.createDataFrame(rows, "position int, name string, statement string").coalesce(1).write.json(
+            f"{self.location}/_catalog/{number:012d}")
+
     def qualified(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"
 
@@ -50,29 +89,49 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.name}.{table}")
 
+    def new_folder(self, table: str) -> str:
+        return f"{self.location}/{table}-{uuid.uuid4().hex[:10]}"
+
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-        if partition_by:
-            df = deal_by_range(df, partition_by)
-        writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(table))
+        path = self.new_folder(table)
+        writer = (deal_by_range(df, partition_by) if partition_by else df).write.format(fmt).options(**(options or {}))
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+        self.register(table, df.schema, path, fmt, options, partition_by)
 
     def create(self, df: DataFrame, table: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> None:
         """Write a new table; fails without writing if the table exists."""
-        (df.write.mode("errorifexists").format(fmt).options(**(options or {}))
-         .saveAsTable(self.qualified(table)))
-
-    def register(self, table: str, schema, path: str, fmt: str,
-                 options: dict[str, str] | None = None) -> None:
-        """Declare a table over files already written at ``path``."""
-        self.spark.catalog.createTable(f"{self.name}.{table}", path=path, source=fmt,
-                                       schema=schema, **(options or {}))
+        if self.exists(table):
+            raise FileExistsError(f"table {table} already exists")
+        self.overwrite(df, table, fmt=fmt, options=options)
+
+    def register(self, table: str, schema, path: str, fmt: str, options: dict[str, str] | None = None,
+                 partition_by: list[str] | None = None) -> None:
+        """Declare a table over files already written at ``path``, in place of an earlier one of this name."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        given = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in (options or {}).items())
+        self._declare(table, f"CREATE TABLE {self.qualified(table)} ({columns}) USING {fmt}"
+                      + (f" OPTIONS ({given})" if given else "")
+                      + (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else "")
+                      + f" LOCATION {sql_string(path)}")
 
     def create_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {query}")
+        """Declare a view, in place of an earlier table or view of this name."""
+        self._declare(name, f"CREATE VIEW {self.qualified(name)} AS {query}")
+
+    def _declare(self, name: str, statement: str) -> None:
+        if self.exists(name):
+            kind = "VIEW" if self.spark.catalog.getTable(f"{self.name}.{name}").tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {self.qualified(name)}")
+        self._run(statement)
+        self._statements.pop(name, None)
+        self._statements[name] = statement  # in the order in which they can be run again
+
+    def _run(self, statement: str) -> None:
+        self.spark.sql(statement)
+        if " PARTITIONED BY " in statement:
+            self.spark.sql(f"MSCK REPAIR TABLE {statement.split()[2]}")
 
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.name))

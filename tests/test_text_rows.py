@@ -31,7 +31,7 @@ def test_import_returns_every_value(spark, warehouse):
     database.overwrite(spark.createDataFrame(ROWS, SCHEMA), "source")
     copy = warehouse_jobs.import_table(database, "source", "id", warehouse, "copy")
     assert rows_of(copy) == rows_of(warehouse.table("copy")) == ROWS
-    lines = spark.read.text(f"{warehouse.location}/copy").count()
+    lines = spark.read.text(warehouse.table("copy").inputFiles()).count()
     assert lines == len(ROWS)  # one line for each row
     with pytest.raises(FileExistsError):
         warehouse_jobs.import_table(database, "source", "id", warehouse, "copy")
