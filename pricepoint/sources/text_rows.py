@@ -47,6 +47,6 @@ def decoded_sql(schema: T.StructType) -> list[str]:
     return [decoded(_quoted(f.name)) if f.name in texts else _quoted(f.name) for f in schema.fields]
 
 
-def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of text files, whose columns may end with partition folders."""
+def read(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """The rows of text files, in the column order of ``schema``."""
     return spark.read.schema(schema).options(**OPTIONS).csv(path).selectExpr(*decoded_sql(schema))

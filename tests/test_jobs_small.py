@@ -148,7 +148,8 @@ def test_keyed_copy_rewrites_only_touched_ranges(spark):
     after = copy.load(spark.createDataFrame([(12, "B"), (13, "d")], "id bigint, v string"))
     assert sorted(tuple(r) for r in after.collect()) == [(-3, "z"), (1, "a"), (12, "B"), (13, "d"), (35, "c")]
     replaced = set(before.inputFiles()) - set(after.inputFiles())
-    assert len(replaced) == 1 and "_range=1/" in replaced.pop()
+    assert len(replaced) == 1 and "/part=1/" in replaced.pop()
+    assert len(copy.superseded()) == 1 and copy.superseded()[0].endswith("/part=1")
     assert copy.load(spark.createDataFrame([], "id bigint, v string")).count() == 5
 
 
@@ -194,7 +195,7 @@ def _land(spark, work, ids, **options):
     return _landing_job(spark, work, **options).poll_once()
 
 
-@pytest.mark.parametrize("step", ["csv 1", "parquet 1", "parquet 2"])  # rows, their ids, the log entry
+@pytest.mark.parametrize("step", ["csv 1", "parquet 1", "text 1"])  # rows, their ids, the new state
 def test_landing_stopped_at_each_write(spark, monkeypatch, step):
     work = tempfile.mkdtemp(prefix="landing-")
     assert _land(spark, work, [1, 2]) == 2
@@ -203,7 +204,7 @@ def test_landing_stopped_at_each_write(spark, monkeypatch, step):
     write, calls = getattr(DataFrameWriter, kind), []
 
     def stop_after(self, *args, **kwargs):
-        write(self, *args, **kwargs) if step != "parquet 2" or not calls else None
+        write(self, *args, **kwargs) if kind != "text" else None
         calls.append(1)
         if len(calls) == int(fails_at):
             raise RuntimeError("stopped")
