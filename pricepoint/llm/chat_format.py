@@ -53,11 +53,28 @@ LAYOUTS = dict([
 ])
 
 
-def canonical_turns(record: dict, layout: dict) -> list[tuple[str, str]]:
-    """``(role, text)`` of each turn in order; null texts are empty."""
+TOP_FIELDS = {name for layout in LAYOUTS.values() for name in layout.get("fields", [layout.get("turns")])}
+
+
+def layout_paths(record: dict) -> set[str]:
+    """The field paths that tell the layout: those of fields that no layout has, such as an id, don't count."""
+    return field_paths({name: value for name, value in record.items() if name in TOP_FIELDS}) if TOP_FIELDS & record.keys() \
+        else field_paths(record)
+
+
+def as_text(value: Any) -> str:
+    """Null is empty; numbers and other values are written as JSON."""
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+
+
+def canonical_turns(record: dict, layout: dict) -> list[tuple[str, str]] | None:
+    """``(role, text)`` of each turn in order, or None if a turn is no object."""
     if "fields" in layout:
-        return [(role, record[field] or "") for field, role in layout["fields"].items()]
-    turns = [(turn.get(layout["role"]) or "", turn.get(layout["text"]) or "") for turn in record[layout["turns"]]]
+        return [(role, as_text(record[field])) for field, role in layout["fields"].items()]
+    turns = record[layout["turns"]]
+    if not all(isinstance(turn, dict) for turn in turns):
+        return None
+    turns = [(as_text(turn.get(layout["role"])), as_text(turn.get(layout["text"]))) for turn in turns]
     return [(ROLE_NAMES.get(role, role), text) for role, text in turns]
 
 
@@ -92,11 +109,12 @@ def format_chats(records: DataFrame) -> DataFrame:
     """Training texts of conversations whose JSON records differ in layout.
 
     ``records`` has ``conv_id`` and ``record``.  The hash of a record's nested
-    field paths picks its layout from ``LAYOUTS``.
+    field paths picks its layout from ``LAYOUTS``; fields that no layout has
+    don't count.  Null texts are empty, and other values are written as JSON.
 
     Returns ``conv_id``, ``layout`` (the hash), ``formatted`` and ``loss_spans``
     (``start``, ``end`` in characters of ``formatted``), one row for each
-    record.  A record that is null, no JSON object or of an unknown layout has
+    record.  A record that is null, no JSON object, of an unknown layout or with a turn that is no object has
     null ``formatted`` and no spans, so that it can be found by its hash.  An
     object with an empty list of turns gives an empty text.
     """
@@ -109,12 +127,11 @@ def format_chats(records: DataFrame) -> DataFrame:
         if not isinstance(record, dict):
             return None, None, []
         for name in ("messages", "conversations", "turns"):
-            if record == {name: []}:
+            if record.get(name) == [] and layout_paths(record) == set():
                 return fingerprint({name}), "", []
-        key = fingerprint(field_paths(record))
-        if key not in LAYOUTS:
-            return key, None, []
-        return key, *format_turns(canonical_turns(record, LAYOUTS[key]))
+        key = fingerprint(layout_paths(record))
+        turns = canonical_turns(record, LAYOUTS[key]) if key in LAYOUTS else None
+        return (key, None, []) if turns is None else (key, *format_turns(turns))
 
     def batches(of: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))

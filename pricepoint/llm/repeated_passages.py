@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from pricepoint.llm.storage import broadcast_if_small, stored
+from pricepoint.llm.storage import broadcast_if_small, free_name, stored
 
 # Line ends, sentence marks before white space, and full-width marks.  All start
 # with one character class, which lets the search skip from one to the next.
@@ -137,26 +137,27 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     """
     docs = docs.drop("removed")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    row, others = free_name(docs, "_rank"), free_name(docs, "_foreign")
     digests = stored(_unit_digests(docs.select(rank.alias("doc_id"), "text")), "unit-digests")
     shared = stored(digests.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
                                                          F.min(F.when(F.col("line"), F.col("doc_id"))).alias("line_owner"))
                     .where("owner < last").drop("last"), "shared-units")
     copied = digests.drop("line").join(broadcast_if_small(shared), ["high", "low"]).where("doc_id > owner").groupBy(
-        F.col("doc_id").alias("_rank")).agg(F.collect_set(F.struct("high", "low", F.expr("coalesce(doc_id > line_owner, false)").alias("line"))).alias("_foreign"))
+        F.col("doc_id").alias(row)).agg(F.collect_set(F.struct("high", "low", F.expr("coalesce(doc_id > line_owner, false)").alias("line"))).alias(others))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, foreign in zip(batch.column("text").to_pylist(), batch.column("_foreign")):
+            for text, foreign in zip(batch.column("text").to_pylist(), batch.column(others)):
                 of = {pack("<qq", d["high"], d["low"]): d["line"] for d in foreign.as_py() or ()}
                 spans = removed_spans(text or "", of.keys(), {d for d, line in of.items() if line}, passage_words)
                 kept = zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(text or "")])
                 texts.append(None if text is None else "".join(text[a:b] for a, b in kept))
                 removed.append([{"start": a, "end": b} for a, b in spans])
-            out = batch.drop_columns(["_foreign"])
+            out = batch.drop_columns([others])
             out = out.set_column(out.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
             yield out.append_column("removed", pa.array(removed, SPANS))
 
-    joined = docs.join(copied, rank == F.col("_rank"), "left").drop("_rank")
+    joined = docs.join(copied, rank == F.col(row), "left").drop(row)
     spans = StructType().add("start", "integer").add("end", "integer")
     return joined.mapInArrow(cut, StructType([*docs.schema.fields, StructField("removed", ArrayType(spans))]))

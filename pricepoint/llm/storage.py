@@ -27,6 +27,14 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 250_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def without_surplus(docs: DataFrame, surplus: DataFrame, text_key: Column) -> DataFrame:
     """The rows of ``docs`` that ``surplus`` doesn't name by both ``doc_id`` and text.
 
@@ -34,9 +42,11 @@ def without_surplus(docs: DataFrame, surplus: DataFrame, text_key: Column) -> Da
     ``doc_id`` and text; of rows that are ``repeated`` one stays.  ``text_key``
     computes the key of a text in ``docs``, only where the ``doc_id`` is named.
     """
-    surplus = stored(surplus.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "repeated"), "surplus")
-    ids = broadcast_if_small(surplus.select("_id").distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    named = docs.join(ids, same, "left_semi").withColumn("_key", text_key)
-    left = named.join(broadcast_if_small(surplus.where("not repeated")), same & (F.col("_key") == F.col("_text")), "left_anti")
-    return docs.join(ids, same, "left_anti").unionByName(left.dropDuplicates(["doc_id", "_key"]).drop("_key"))
+    id_, text, key = (free_name(docs, name) for name in ("_id", "_text", "_key"))
+    surplus = stored(surplus.select(F.col("doc_id").alias(id_), F.col("text_key").alias(text), "repeated"), "surplus")
+    ids = broadcast_if_small(surplus.select(id_).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col(id_))
+    named = docs.join(ids, same, "left_semi").withColumn(key, text_key)
+    once = surplus.where("not repeated").drop("repeated")
+    left = named.join(broadcast_if_small(once), same & (F.col(key) == F.col(text)), "left_anti")
+    return docs.join(ids, same, "left_anti").unionByName(left.dropDuplicates(["doc_id", key]).drop(key))

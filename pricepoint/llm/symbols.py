@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 
 N_SYMBOLS = 64
+BEYOND = 0x323B0  # no letters come after the last ideographs; this code itself is unassigned
 
 
 def _symbol(code: int) -> int:
@@ -29,7 +30,7 @@ def _symbol(code: int) -> int:
 
 @cache
 def _table() -> np.ndarray:
-    return np.array([_symbol(code) for code in range(0x10000)], np.uint8)
+    return np.array([_symbol(code) for code in range(BEYOND + 1)], np.uint8)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -37,8 +38,8 @@ def code_points(text: str) -> np.ndarray:
 
 
 def symbols(text: str) -> np.ndarray:
-    """The class of each character; those beyond the basic plane count as one kind of letter."""
-    return _table()[np.minimum(code_points(text), 0xFFFF)]
+    """The class of each character; those beyond all letters count as white space."""
+    return _table()[np.minimum(code_points(text), BEYOND)]
 
 
 def _letter(code: int) -> int:
@@ -51,10 +52,10 @@ def _letter(code: int) -> int:
 
 @cache
 def _letters() -> np.ndarray:
-    return np.array([_letter(code) for code in range(0x10000)], np.uint8)
+    return np.array([_letter(code) for code in range(BEYOND + 1)], np.uint8)
 
 
 def letters(text: str) -> np.ndarray:
     """The letters of a text as classes, with one 0 for whatever stands between words."""
-    found = _letters()[np.minimum(code_points(text), 0xFFFF)]
+    found = _letters()[np.minimum(code_points(text), BEYOND)]
     return found[(found > 0) | np.concatenate([[False], found[:-1] > 0])] if len(found) else found
