@@ -7,9 +7,9 @@ import pytest
 
 from pricepoint.functions import fiscal
 from pricepoint.functions.parsing import text_timestamp, whole_number
-from pricepoint.operators import conform, dimensions
+from pricepoint.operators import conform, dimensions, kpis
 from pricepoint.operators.enrich import clean_item_keys
-from pricepoint.plans import jobs, warehouse_jobs
+from pricepoint.plans import jobs
 from pricepoint.plans.inputs import RetailInputs
 from pricepoint.sources.warehouse import Warehouse
 
@@ -100,18 +100,19 @@ def test_loads_into_one_warehouse_and_kpis_published_together(spark, small_dir,
         assert warehouse.table("currency").count() == rows > 0
     rejected = RetailInputs(spark, small_dir).dimension_rejects("currency").count()
     assert warehouse.table("currency_rejects").count() == rejected
-    two = {"daily_profit_pct": warehouse_jobs.KPI_TABLES["daily_profit_pct"],
-           "sales_totals_week": warehouse_jobs.KPI_TABLES["sales_totals_week"]}
-    monkeypatch.setattr(warehouse_jobs, "KPI_TABLES", two)
+    two = {"daily_profit_pct": kpis.KPI_TABLES["daily_profit_pct"],
+           "sales_totals_week": kpis.KPI_TABLES["sales_totals_week"]}
+    monkeypatch.setattr(kpis, "KPI_TABLES", two)
     jobs.kpi_batch_refresh(spark, small_dir, warehouse)
     days, weeks = (warehouse.table(n).count() for n in two)
     assert days > weeks > 0
     # The second table fails: neither changes, although the first was written.
-    monkeypatch.setattr(warehouse_jobs, "KPI_TABLES", {
-        "daily_profit_pct": lambda e: two["daily_profit_pct"](e).limit(1), "sales_totals_week": lambda e: 1 / 0})
+    monkeypatch.setattr(kpis, "KPI_TABLES", {
+        "daily_profit_pct": ("day", lambda e: two["daily_profit_pct"][1](e).limit(1)),
+        "sales_totals_week": ("week", lambda e: 1 / 0)})
     with pytest.raises(ZeroDivisionError):
         jobs.kpi_batch_refresh(spark, small_dir, warehouse)
     assert [warehouse.table(n).count() for n in two] == [days, weeks]
-    monkeypatch.setattr(warehouse_jobs, "KPI_TABLES", two)
+    monkeypatch.setattr(kpis, "KPI_TABLES", two)
     counts = {r.table_name: r.row_count for r in jobs.kpi_batch_refresh(spark, small_dir, warehouse).collect()}
     assert (counts["daily_profit_pct"], counts["sales_totals_week"]) == (days, weeks)
