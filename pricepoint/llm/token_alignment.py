@@ -15,14 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from pricepoint.llm.storage import stored
+from pricepoint.llm.tokenizer import PATTERN
 
 # One space between two other characters.  Tokens of both kinds begin at such a space and never reach across it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 B_IDS = 1 << 16  # a pair of ids is one number: a * B_IDS + b
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 CHUNK_LINKS = 4_000_000
 
 
@@ -42,15 +44,19 @@ def _byte_letters() -> dict[str, int]:
 
 
 @cache
-def _byte_tokenizer(path: str) -> tuple[Tokenizer, list[int]]:
-    """The tokenizer, and the number of bytes of each token."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+def _byte_tokenizer(path: str) -> tuple[Encoding, list[int]]:
+    """The tokenizer, and the number of bytes of each token.
+
+    Ids of a byte-level vocabulary follow the order of its merges, so they
+    serve as ranks; short segments are then encoded in a third of the time.
+    """
     letters = _byte_letters()
-    sizes = [0] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        sizes[i] = sum(letter in letters for letter in token)
-    return tokenizer, sizes
+    ranks = {bytes(map(letters.get, token)): i for token, i in Tokenizer.from_file(path).get_vocab(False).items()
+             if letters.keys() >= set(token) and not token.startswith("<|")}
+    sizes = [0] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        sizes[i] = len(token)
+    return Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
 @cache
@@ -102,9 +108,8 @@ class Segments(dict):
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = list(segments)
-        of_a = self.a.encode_batch_fast([" " + s for s in new], add_special_tokens=False)
-        for s, found, b in zip(new, of_a, self.b.encode(new, num_threads=1)):
-            a, pieces = found.ids, [self.b_bytes[i] for i in b]
+        for s, b in zip(new, self.b.encode(new, num_threads=1)):
+            a, pieces = self.a.encode_ordinary(" " + s), [self.b_bytes[i] for i in b]
             if b"".join(pieces) != b" " + s.encode():
                 self[s] = None
                 continue
