@@ -524,6 +524,72 @@ SELECT item_id, store_id,
 FROM price_winners GROUP BY item_id, store_id
 """
 
+# Every sale once for each pair of levels, keyed by the columns that the levels name.
+SALES_ROLLUP = """
+SELECT CAST(date_trunc('month', e.sale_date) AS DATE) AS month, i.level AS item_level, s.level AS store_level,
+       CASE WHEN i.level >= 1 THEN e.department_number END AS department_number,
+       CASE WHEN i.level >= 2 THEN e.department_category_number END AS department_category_number,
+       CASE WHEN i.level >= 3 THEN c.department_sub_catg_number END AS department_sub_catg_number,
+       CASE WHEN s.level >= 1 THEN r.region_number END AS region_number,
+       CASE WHEN s.level >= 2 THEN r.market_number END AS market_number,
+       CASE WHEN s.level >= 3 THEN e.store_id END AS store_id,
+       count(*) AS sales, coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS units_sold,
+       coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0) AS units_returned,
+       sum(revenue_usd) AS revenue_usd, sum(profit_usd) AS profit_usd
+FROM enriched_sales e
+CROSS JOIN (SELECT CAST(unnest(range(4)) AS INTEGER) AS level) i
+CROSS JOIN (SELECT CAST(unnest(range(4)) AS INTEGER) AS level) s
+LEFT JOIN clean_items c ON e.item_id = c.item_id
+LEFT JOIN store_rows r ON e.store_id = r.store_id
+WHERE e.sale_date IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
+"""
+
+REVENUE_BRIDGE = """
+SELECT department_number, sum(r0) AS revenue_before_usd,
+       coalesce(sum(u1 * (r1 / u1 - r0 / u0)) FILTER (WHERE kept), 0) AS price_effect_usd,
+       coalesce(sum((u1 - u0) * r0 / u0) FILTER (WHERE kept), 0) AS volume_effect_usd,
+       coalesce(sum(r1) FILTER (WHERE NOT kept), 0) AS new_usd,
+       coalesce(-sum(r0) FILTER (WHERE NOT kept), 0) AS dropped_usd, sum(r1) AS revenue_after_usd
+FROM (
+  SELECT coalesce(a.department_number, b.department_number) AS department_number,
+         coalesce(a.revenue, 0) AS r0, coalesce(b.revenue, 0) AS r1, CAST(a.units AS DOUBLE) AS u0,
+         CAST(b.units AS DOUBLE) AS u1, coalesce(a.units > 0 AND b.units > 0, false) AS kept
+  FROM (SELECT * FROM line_years WHERE NOT later) a FULL JOIN (SELECT * FROM line_years WHERE later) b
+    ON a.item_id IS NOT DISTINCT FROM b.item_id AND a.store_id IS NOT DISTINCT FROM b.store_id)
+GROUP BY department_number
+"""
+# Units and revenue of each item and store in two years, a row for each year.
+_step("line_years", """
+SELECT department_number, item_id, store_id, sale_date >= DATE '2020-02-01' AS later,
+       coalesce(sum(quantity), 0) AS units, sum(revenue_usd) AS revenue
+FROM enriched_sales
+WHERE revenue_usd IS NOT NULL AND sale_date BETWEEN DATE '2019-02-01' AND DATE '2021-01-31' GROUP BY ALL
+""", "enriched_sales")
+
+ASSORTMENT_REVIEW = """
+SELECT p.item_id, p.store_id, p.price, l.day AS last_sale_date, coalesce(e.units, 0) AS units, e.revenue AS revenue_usd,
+       e.profit AS profit_usd, CASE WHEN before < 0.8 * whole THEN 'A' WHEN before < 0.95 * whole THEN 'B'
+                                    WHEN whole IS NOT NULL THEN 'C' END AS sales_class
+FROM priced_items p LEFT JOIN year_earned e USING (item_id, store_id) LEFT JOIN last_sales l USING (item_id, store_id)
+LEFT JOIN ranked_items r USING (item_id, store_id)
+"""
+_step("priced_items", PRICES_AS_OF.replace("2020-06-01", "2021-01-31"), "price_winners")
+_step("year_earned", """
+SELECT item_id, store_id, sum(quantity) AS units, sum(revenue_usd) AS revenue, sum(profit_usd) AS profit
+FROM enriched_sales WHERE sale_date > DATE '2021-01-30' - 364 AND sale_date <= DATE '2021-01-30' GROUP BY ALL
+""", "enriched_sales")
+_step("last_sales", """
+SELECT item_id, store_id, max(sale_date) AS day
+FROM conformed_sales WHERE quantity > 0 AND sale_date <= DATE '2021-01-30' GROUP BY ALL
+""", "conformed_sales")
+# A store's items with revenue, each with the revenue of those that rank before it.
+_step("ranked_items", """
+SELECT item_id, store_id, sum(revenue) OVER (PARTITION BY store_id) AS whole,
+       sum(revenue) OVER (PARTITION BY store_id ORDER BY revenue DESC, item_id ROWS UNBOUNDED PRECEDING) - revenue AS before
+FROM year_earned SEMI JOIN priced_items USING (item_id, store_id) WHERE revenue > 0
+""", "year_earned", "priced_items")
+
 USABLE_DISTINCT = """
 SELECT DISTINCT source, event_id, item_id, store_id, activation_ts, prev_price_amt, curr_price_amt
 FROM conformed_prices
@@ -773,6 +839,9 @@ EXTRA_REPORTS: dict[str, str] = {
     "repriced_sale_days": statement(REPRICED_SALE_DAYS, "priced_sales", "history_priced"),
     "store_day_profit": statement(STORE_DAY_PROFIT, "enriched_sales"),
     "comparable_store_sales": statement(COMPARABLE_STORE_SALES, "store_months", "store_rows"),
+    "sales_rollup": statement(SALES_ROLLUP, "enriched_sales", "store_rows"),
+    "revenue_bridge": statement(REVENUE_BRIDGE, "line_years"),
+    "assortment_review": statement(ASSORTMENT_REVIEW, "last_sales", "ranked_items"),
     "price_change_margin": statement(PRICE_CHANGE_MARGIN, "price_ranges", "conformed_sales",
                                      "currency_rows", "item_rows"),
     "price_change_response": statement(PRICE_CHANGE_RESPONSE, "sold_in_range", "change_reasons"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepoint.operators import conform, dimensions, enrich, pricing
 from pricepoint.sources import raw
@@ -83,5 +84,13 @@ class RetailInputs:
 
     @cached_property
     def enriched_sales(self) -> DataFrame:
-        return enrich.enrich_sales(self.priced_sales, self.clean_items,
-                                   self.dimension("currency"), self.dimension("calendar"))
+        return self._enriched(self.priced_sales)
+
+    def enriched_between(self, first_day: str, last_day: str) -> DataFrame:
+        """Enriched sales of some days; those of other days are never priced."""
+        days = F.col("sale_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+        return self._enriched(pricing.price_sales_as_of(
+            self.conformed_sales.where(days), self.pricing_changes, self.bucket_seconds))
+
+    def _enriched(self, priced: DataFrame) -> DataFrame:
+        return enrich.enrich_sales(priced, self.clean_items, self.dimension("currency"), self.dimension("calendar"))

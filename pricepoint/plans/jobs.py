@@ -9,13 +9,15 @@ its earlier tables; without one they open a new one below the work folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepoint.functions.fiscal import fiscal_attributes_sql
 from pricepoint.functions.parsing import text_timestamp_sql
 from pricepoint.operators import (clustering, conform, dimensions, enrich, forecast, kpis,
-                                  legacy, price_effects, pricing, quality, reports)
+                                  legacy, merchandising, price_effects, pricing, profile, quality, reports)
 from pricepoint.operators.enrich import ENRICHED_COLUMNS
 from pricepoint.operators.conform import CONFORMED_PRICE_COLUMNS, CONFORMED_SALES_COLUMNS
 from pricepoint.plans import warehouse_jobs
@@ -29,6 +31,10 @@ from pricepoint.streaming.keyed import KeyedCopy
 # The moment used by the point-in-time price report when none is given.
 DEFAULT_AS_OF = "2020-06-01 00:00:00"
 
+# The years compared by the revenue bridge, and the date of the assortment review, when none are given.
+BRIDGE_YEARS = ("2019-02-01", "2020-01-31"), ("2020-02-01", "2021-01-31")
+REVIEW_DATE = "2021-01-30"
+
 
 # --- conformed facts and pricing -------------------------------------------------
 
@@ -170,6 +176,28 @@ def price_change_response(spark: SparkSession, source_dir: str) -> DataFrame:
         pricing.price_ranges(inputs.pricing_changes), inputs.conformed_sales, prices)
 
 
+def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales at every level of the item and store hierarchies."""
+    inputs = RetailInputs(spark, source_dir)
+    return merchandising.sales_rollup(inputs.enriched_sales, inputs.clean_items, inputs.dimension("store"))
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str, earlier: tuple[str, str] = BRIDGE_YEARS[0],
+                   later: tuple[str, str] = BRIDGE_YEARS[1]) -> DataFrame:
+    """How much prices, volume, new and dropped items changed each department's revenue."""
+    sales = RetailInputs(spark, source_dir).enriched_between(min(earlier[0], later[0]), max(earlier[1], later[1]))
+    return merchandising.revenue_bridge(sales, earlier, later)
+
+
+def assortment_review(spark: SparkSession, source_dir: str, review_date: str = REVIEW_DATE) -> DataFrame:
+    """Every store's priced items with what they earned in the 364 days up to the review."""
+    inputs = RetailInputs(spark, source_dir)
+    day = dt.date.fromisoformat(review_date)
+    year = inputs.enriched_between((day - dt.timedelta(363)).isoformat(), review_date)
+    prices = pricing.prices_as_of(inputs.pricing_changes, f"{day + dt.timedelta(1)} 00:00:00")
+    return merchandising.assortment_review(prices, inputs.conformed_sales, year, review_date)
+
+
 # --- data quality ----------------------------------------------------------------
 
 def unpriced_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,6 +455,12 @@ def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_jobs.audit(warehouse, WAREHOUSE_TABLES)
 
 
+def warehouse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, placeholders, distinct values, range and skew of every column after the loads."""
+    warehouse = load_warehouse(spark, source_dir)
+    return profile.profile_tables({name: warehouse.table(name) for name in WAREHOUSE_TABLES})
+
+
 def dimension_warehouse_import(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the dimensions (promoting them into the database), then import
     them into a second warehouse in two key ranges each."""
