@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pricepoint.llm.storage import stored
 from pricepoint.llm.tokenizer import encoding, rank_file
 
-SLICE_ROWS = 100_000
+SLICE_TOKENS = 1 << 24  # ids that are put in order at once
+CHUNK = 1 << 20  # ids that leave a task at once, or one longer text
+SEQUENCE_NAMES = ["doc_id", "start_token", "tokens"]
 
 
 def best_bounds(histogram: dict[int, int], n_buckets: int) -> list[int]:
@@ -45,16 +47,30 @@ def best_bounds(histogram: dict[int, int], n_buckets: int) -> list[int]:
     return bounds[::-1]
 
 
-def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``(doc_id, n_tokens)`` of each whole text; null counts as empty."""
+def token_sequences(docs: DataFrame, ranks_path: str, sequence_tokens: int) -> DataFrame:
+    """``(doc_id, start_token, tokens)``: each whole text in sequences of at most ``sequence_tokens`` ids.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A text without tokens, or null, gives one empty sequence.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(ranks_path).encode_ordinary
         for batch in batches:
-            n = [len(encode(text.as_py() or "")) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(n, pa.int64())], ["doc_id", "n_tokens"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")
+            ids, starts, sequences, size = [], [], [], 0
+            for row, text in enumerate(batch.column(1), start=1):
+                tokens = np.array(encode(text.as_py() or ""), np.int32)
+                for start in range(0, max(1, len(tokens)), sequence_tokens):
+                    ids.append(batch.column(0)[row - 1].as_py())
+                    starts.append(start)
+                    sequences.append(tokens[start:start + sequence_tokens])
+                size += len(tokens)
+                if size >= CHUNK or row == batch.num_rows:
+                    yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.ListArray.from_arrays(
+                        np.cumsum([0, *map(len, sequences)], dtype=np.int32), np.concatenate(sequences))], SEQUENCE_NAMES)
+                    ids, starts, sequences, size = [], [], [], 0
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "doc_id long, start_token long, tokens array<int>")
 
 
 def pack_by_length(docs: DataFrame, sequence_tokens: int = 4096, batch_tokens: int = 65536, n_buckets: int = 16,
@@ -68,21 +84,20 @@ def pack_by_length(docs: DataFrame, sequence_tokens: int = 4096, batch_tokens: i
     once padded to the bucket's longest; only its last one may have fewer.
 
     Returns ``doc_id``, ``start_token``, ``n_tokens``, ``padded_tokens``,
-    ``batch`` (counted from 0 in each bucket) and ``position`` in the batch.
+    ``batch`` (counted from 0 in each bucket), ``position`` in the batch and
+    ``tokens``, the ids themselves without padding.
     A text without tokens returns one row with ``n_tokens`` 0 and no batch.
     Repeated rows and null ids are packed like any others.
     """
     if not 0 < sequence_tokens <= batch_tokens:
         raise ValueError("a batch must hold at least one sequence")
-    lengths = count_tokens(docs, ranks_path or rank_file())
-    start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_tokens") - 1, F.lit(0)), F.lit(sequence_tokens)))
-    cut = lengths.select("doc_id", F.col("n_tokens").alias("all"), start.alias("start_token")).select(
-        "doc_id", "start_token", F.least(F.col("all") - F.col("start_token"), F.lit(sequence_tokens)).alias("n_tokens"),
+    cut = token_sequences(docs, ranks_path or rank_file(), sequence_tokens).select(
+        "doc_id", "start_token", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
         F.monotonically_increasing_id().alias("_key"))
     cut = stored(cut, "sequences")
     histogram = dict(tuple(r) for r in cut.where("n_tokens > 0").groupBy("n_tokens").count().collect())
     bounds = best_bounds(histogram, n_buckets)
-    n_slices = -(-sum(histogram.values()) // SLICE_ROWS) or 1
+    n_slices = -(-sum(length * n for length, n in histogram.items()) // SLICE_TOKENS) or 1
     padded = F.expr(f"element_at(filter(array({', '.join(map(str, bounds))}), x -> x >= n_tokens), 1)") if bounds \
         else F.lit(None)
     rows = cut.where("n_tokens > 0").withColumn("padded_tokens", padded.cast("long")).withColumn(
@@ -95,6 +110,6 @@ def pack_by_length(docs: DataFrame, sequence_tokens: int = 4096, batch_tokens: i
     fits = F.expr(f"{batch_tokens} div padded_tokens")
     packed = rows.join(before, ["padded_tokens", "_slice"]).withColumn("_place", place).select(
         "doc_id", "start_token", "n_tokens", "padded_tokens", F.floor(F.col("_place") / fits).alias("batch"),
-        (F.col("_place") % fits).alias("position"))
+        (F.col("_place") % fits).alias("position"), "tokens")
     none = F.lit(None).cast("long")
-    return packed.union(cut.where("n_tokens = 0").select("doc_id", "start_token", "n_tokens", none, none, none))
+    return packed.union(cut.where("n_tokens = 0").select("doc_id", "start_token", "n_tokens", none, none, none, "tokens"))

@@ -43,5 +43,15 @@ def test_every_token_is_in_one_full_batch(spark):
         assert len(places) == 256 // size or number == max(b for s, b in batches if s == size)
 
 
+def test_sequences_decode_to_the_texts(spark):
+    rows = [(1, "A river, two bridges. " * 90), (2, "Ça coule déjà 🙂 中文"), (3, ""), (4, None), (None, "no id"), (5, "same"), (6, "same")]
+    out = length_packing.pack_by_length(documents(spark, rows), sequence_tokens=16, batch_tokens=64, n_buckets=3).collect()
+    pieces = defaultdict(list)
+    for r in sorted(out, key=lambda r: r.start_token):
+        assert len(r.tokens) == r.n_tokens and r.start_token == len(pieces[r.doc_id])
+        pieces[r.doc_id] += r.tokens
+    assert {i: encoding(rank_file()).decode(ids) for i, ids in pieces.items()} == {i: text or "" for i, text in rows}
+
+
 def test_empty_table(spark):
     assert length_packing.pack_by_length(spark.createDataFrame([], DOCS)).count() == 0
