@@ -13,7 +13,6 @@ from pricepoint.llm.tokenizer import encoding, rank_file
 
 SLICE_TOKENS = 1 << 24  # ids that are put in order at once
 CHUNK = 1 << 20  # ids that leave a task at once, or one longer text
-SEQUENCE_NAMES = ["doc_id", "start_token", "tokens"]
 
 
 def best_bounds(histogram: dict[int, int], n_buckets: int) -> list[int]:
@@ -47,30 +46,36 @@ def best_bounds(histogram: dict[int, int], n_buckets: int) -> list[int]:
     return bounds[::-1]
 
 
+def token_type(ranks_path: str) -> np.dtype:
+    """How ids are stored: unsigned and little-endian, in two bytes if the vocabulary allows it, else in four."""
+    return np.dtype("<u2" if encoding(ranks_path).n_vocab <= 1 << 16 else "<u4")
+
+
 def token_sequences(docs: DataFrame, ranks_path: str, sequence_tokens: int) -> DataFrame:
     """``(doc_id, start_token, tokens)``: each whole text in sequences of at most ``sequence_tokens`` ids.
 
-    A text without tokens, or null, gives one empty sequence.
+    Ids are stored as :func:`token_type` says, ready for ``np.frombuffer``.  A
+    text without tokens, or null, gives one empty sequence.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_path).encode_ordinary
+        encode, kind = encoding(ranks_path).encode_ordinary, token_type(ranks_path)
         for batch in batches:
             ids, starts, sequences, size = [], [], [], 0
             for row, text in enumerate(batch.column(1), start=1):
-                tokens = np.array(encode(text.as_py() or ""), np.int32)
+                tokens = np.array(encode(text.as_py() or ""), kind)
                 for start in range(0, max(1, len(tokens)), sequence_tokens):
                     ids.append(batch.column(0)[row - 1].as_py())
                     starts.append(start)
-                    sequences.append(tokens[start:start + sequence_tokens])
+                    sequences.append(tokens[start:start + sequence_tokens].tobytes())
                 size += len(tokens)
                 if size >= CHUNK or row == batch.num_rows:
-                    yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.ListArray.from_arrays(
-                        np.cumsum([0, *map(len, sequences)], dtype=np.int32), np.concatenate(sequences))], SEQUENCE_NAMES)
+                    yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()),
+                                           pa.array(sequences, pa.binary())], ["doc_id", "start_token", "tokens"])
                     ids, starts, sequences, size = [], [], [], 0
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, start_token long, tokens array<int>")
+        cut, "doc_id long, start_token long, tokens binary")
 
 
 def pack_by_length(docs: DataFrame, sequence_tokens: int = 4096, batch_tokens: int = 65536, n_buckets: int = 16,
@@ -85,14 +90,16 @@ def pack_by_length(docs: DataFrame, sequence_tokens: int = 4096, batch_tokens: i
 
     Returns ``doc_id``, ``start_token``, ``n_tokens``, ``padded_tokens``,
     ``batch`` (counted from 0 in each bucket), ``position`` in the batch and
-    ``tokens``, the ids themselves without padding.
+    ``tokens``, the ids themselves without padding (see :func:`token_type`).
     A text without tokens returns one row with ``n_tokens`` 0 and no batch.
     Repeated rows and null ids are packed like any others.
     """
     if not 0 < sequence_tokens <= batch_tokens:
         raise ValueError("a batch must hold at least one sequence")
-    cut = token_sequences(docs, ranks_path or rank_file(), sequence_tokens).select(
-        "doc_id", "start_token", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
+    ranks_path = ranks_path or rank_file()
+    n_tokens = F.expr(f"octet_length(tokens) div {token_type(ranks_path).itemsize}")
+    cut = token_sequences(docs, ranks_path, sequence_tokens).select(
+        "doc_id", "start_token", n_tokens.alias("n_tokens"), "tokens",
         F.monotonically_increasing_id().alias("_key"))
     cut = stored(cut, "sequences")
     histogram = dict(tuple(r) for r in cut.where("n_tokens > 0").groupBy("n_tokens").count().collect())

@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from pricepoint.llm import length_packing
@@ -44,12 +45,13 @@ def test_every_token_is_in_one_full_batch(spark):
 
 
 def test_sequences_decode_to_the_texts(spark):
-    rows = [(1, "A river, two bridges. " * 90), (2, "Ça coule déjà 🙂 中文"), (3, ""), (4, None), (None, "no id"), (5, "same"), (6, "same")]
+    rows = [(1, "A river, two bridges. " * 90), (2, "Ça coule déjà 🙂 中文 <|endoftext|>"), (3, ""), (4, None), (None, "no id"), (5, "same"), (6, "same")]
     out = length_packing.pack_by_length(documents(spark, rows), sequence_tokens=16, batch_tokens=64, n_buckets=3).collect()
     pieces = defaultdict(list)
     for r in sorted(out, key=lambda r: r.start_token):
-        assert len(r.tokens) == r.n_tokens and r.start_token == len(pieces[r.doc_id])
-        pieces[r.doc_id] += r.tokens
+        ids = np.frombuffer(r.tokens, length_packing.token_type(rank_file())).tolist()
+        assert len(ids) == r.n_tokens and r.start_token == len(pieces[r.doc_id])
+        pieces[r.doc_id] += ids
     assert {i: encoding(rank_file()).decode(ids) for i, ids in pieces.items()} == {i: text or "" for i, text in rows}
 
 
