@@ -247,12 +247,13 @@ def test_text_table_import_round_trip(spark):
         warehouse_jobs.import_table(database, "events", "id", warehouse, "events")
 
 
-def test_items_of_the_marks_are_not_sent_to_every_task(spark):
+@pytest.mark.parametrize("statistics", [reports.box_stats, reports.box_stats_approx])
+def test_items_of_the_marks_are_not_sent_to_every_task(spark, statistics):
     prices = spark.sql("SELECT id AS item_id, '2021-02-01 08:30:00' AS price_chng_activation_ts, "
                        "CAST(id AS DECIMAL(15,2)) AS curr_price_amt FROM range(1, 4)")
     sales = spark.sql("SELECT id AS item_id, 5 AS store_id, concat('2021-02-01 ', h, ':10:00') AS sales_timestamp "
                       "FROM range(1, 4) CROSS JOIN (SELECT explode(array('09', '10', '11', '12', '23')) AS h)")
-    boxes = reports.box_stats(reports.price_by_minute(prices, sales, "UTC"))
+    boxes = statistics(reports.price_by_minute(prices, sales, "UTC"))
     found = {r.measure: tuple(r)[4:] for r in boxes.collect()}
     assert found == {"avg_price": (2.0,) * 5, "sum_item_id": (30.0,) * 5, "avg_store_id": (5.0,) * 5}
     plan = boxes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
