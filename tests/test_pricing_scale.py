@@ -3,6 +3,7 @@ gathers a key's raw rows in one partition."""
 
 import re
 
+from pricepoint.operators import price_effects
 from pricepoint.plans import jobs
 from pricepoint.plans.inputs import RetailInputs
 
@@ -33,3 +34,16 @@ def test_price_ranges_read_each_history_once(spark, sf_dir):
     ranges.collect()
     plan = ranges._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 2  # past and live changes
+
+
+def test_reasons_of_changes_are_shuffled_once(spark):
+    # Two equal winners at one time, a change without an id that loses to them, and a winner without a reason.
+    prices = spark.createDataFrame(
+        [(1, 5, 7, "2021-02-01 08:00:00", 2, "b"), (1, 5, 7, "2021-02-01 08:00:00", 2, "a"),
+         (None, 5, 7, "2021-02-01 08:00:00", 9, "c"), (2, 5, 7, "2021-02-02 08:00:00", 3, None)],
+        "event_id long, item_id long, store_id int, at string, curr_price_amt int, price_change_reason string").selectExpr(
+        "*", "CAST(at AS TIMESTAMP) AS activation_ts")
+    reasons = price_effects.change_reasons(prices)
+    assert sorted((r.valid_from.day, r.reason) for r in reasons.collect()) == [(1, "a"), (2, None)]
+    plan = reasons._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange ") == 1
