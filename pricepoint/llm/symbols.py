@@ -9,6 +9,7 @@ import numpy as np
 
 N_SYMBOLS = 64
 BEYOND = 0x323B0  # no letters come after the last ideographs; this code itself is unassigned
+LAST_MARKS = range(0xE0000, 0xE01F1)  # tags and variation selectors; all codes between, and from its last one on, have no class
 
 
 def _symbol(code: int) -> int:
@@ -30,7 +31,10 @@ def _symbol(code: int) -> int:
 
 @cache
 def _table() -> np.ndarray:
-    return np.array([_symbol(code) for code in range(BEYOND + 1)], np.uint8)
+    found = np.zeros(LAST_MARKS.stop, np.uint8)
+    for codes in (range(BEYOND), LAST_MARKS):
+        found[codes.start:codes.stop] = [_symbol(code) for code in codes]
+    return found
 
 
 def code_points(text: str) -> np.ndarray:
@@ -38,8 +42,8 @@ def code_points(text: str) -> np.ndarray:
 
 
 def symbols(text: str) -> np.ndarray:
-    """The class of each character; those beyond all letters count as white space."""
-    return _table()[np.minimum(code_points(text), BEYOND)]
+    """The class of each character; unassigned ones count as white space."""
+    return _table()[np.minimum(code_points(text), LAST_MARKS[-1])]
 
 
 def _letter(code: int) -> int:

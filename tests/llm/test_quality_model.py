@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from pricepoint.llm import quality_model
+from pricepoint.llm import quality_model, symbols
 from pricepoint.llm.symbols import N_SYMBOLS
 from tests.llm.helpers import DOCS, documents
 
@@ -16,6 +16,13 @@ def prose(draw, lang, n=80):
     return " ".join(draw.choice(WORDS[lang]) for _ in range(n)) + "."
 
 
+def test_every_code_point_gets_the_class_of_its_kind():
+    for start in range(0, 0x110000, 1 << 16):
+        codes = np.arange(start, start + (1 << 16), dtype="<u4")
+        text = codes.tobytes().decode("utf-32-le", "surrogatepass")
+        assert symbols.symbols(text).tolist() == [symbols._symbol(code) for code in codes.tolist()]
+
+
 def test_costs_are_probabilities_and_follow_the_formula():
     draw = np.random.default_rng(2)
     codes = draw.integers(0, N_SYMBOLS, 4000) % 11
