@@ -55,10 +55,37 @@ def test_costs_are_probabilities_and_follow_the_formula():
 def test_joined_shards_give_the_direct_perplexity(spark):
     draw = random.Random(1)
     rows = [(i, prose(draw, "en", draw.randrange(1, 200))) for i in range(40)] + [(90, "e " * 200_000)]
-    costs = quality_model.n_gram_costs(np.bincount(quality_model.trigram_codes(rows[0][1]), minlength=quality_model.N_GRAMS))
-    found = {r.doc_id: r.perplexity for r in quality_model.perplexities(documents(spark, rows), costs).collect()}
+    docs = documents(spark, rows)
+    costs = quality_model.train(docs, spark.createDataFrame([(0,)], "doc_id long"))
+    found = {r.doc_id: r.perplexity for r in quality_model.perplexities(docs, costs).collect()}
+    cost_of = dict(map(tuple, costs.collect()))
     for i, text in rows:
-        assert math.isclose(found[i], np.exp(costs[quality_model.trigram_codes(text)].mean()), rel_tol=1e-5)
+        direct = np.exp(np.mean([cost_of[code] for code in quality_model.trigram_codes(text).tolist()]))
+        assert math.isclose(found[i], direct, rel_tol=1e-5)
+
+
+def test_the_joined_model_follows_the_formula(spark):
+    """The same costs as the array of all trigrams gives, for texts of exactly ``N_SYMBOLS`` different characters."""
+    alphabet = "\n" + "".join(chr(0x4E00 + 7 * i) for i in range(N_SYMBOLS - 1))
+    draw = random.Random(7)
+    texts = [alphabet] + ["".join(alphabet[min(draw.randrange(64), draw.randrange(64))] for _ in range(900)) for _ in range(4)]
+    costs = quality_model.train(documents(spark, list(enumerate(texts))), spark.createDataFrame([(1,), (2,), (3,)], "doc_id long"))
+    place = {ord(c): i for i, c in enumerate(alphabet)}
+    at = lambda code: (place[code >> 42] * N_SYMBOLS + place[code >> 21 & 0x1FFFFF]) * N_SYMBOLS + place[code & 0x1FFFFF]
+    learned = [at(code) for text in texts[1:4] for code in quality_model.trigram_codes(text).tolist()]
+    wanted = quality_model.n_gram_costs(np.bincount(learned, minlength=quality_model.N_GRAMS))
+    found = dict(map(tuple, costs.collect()))
+    assert set(found) == {code for text in texts for code in quality_model.trigram_codes(text).tolist()}
+    for code, cost in found.items():
+        assert math.isclose(cost, wanted[at(code)], rel_tol=1e-9)
+
+
+def test_different_letters_have_counts_of_their_own(spark):
+    known, other = "да нет да нет ", "".join(chr(ord(c) + 20) if c > " " else c for c in "да нет да нет ")
+    docs = documents(spark, [(1, known * 50), (2, known * 5), (3, other * 5)])
+    found = {r.doc_id: r.perplexity for r in quality_model.judge_quality(
+        docs, spark.createDataFrame([(1,)], "doc_id long")).collect()}
+    assert found[3] > 3 * found[2]
 
 
 def test_noise_goes_and_clean_text_stays(spark):
