@@ -8,6 +8,7 @@ import pytest
 
 from pricepoint.operators import clustering
 from pricepoint.sources import files, warehouse
+from pricepoint.sources.parts import PartStore
 
 
 def test_extract_round_trip(spark):
@@ -48,3 +49,21 @@ def test_import_ranges_hold_every_row_once(spark):
             ranges = warehouse.range_predicates(column, lo, hi, parts)
             assert len(ranges) == parts
             assert sum(df.where(r).count() for r in ranges) == df.count()
+
+
+def test_small_parts_share_files_and_are_replaced_alone(spark):
+    store = PartStore(spark, tempfile.mkdtemp(prefix="parts-"), ["days"])
+    days = spark.range(300).selectExpr("id", "concat('it''s ', id) AS part")
+    store.publish({"days": (days, None)})
+    assert len(store.read("days").inputFiles()) < 50 and store.read("days").count() == len(store.parts("days")) == 300
+    new = spark.createDataFrame([(-1, "it's 7"), (-2, "new")], "id long, part string")
+    store.publish({"days": (new, ["it's 7", "it's 8", "new"])})
+    other = PartStore(spark, store.root)
+    assert {r.id for r in other.read("days").collect()} == {*range(300), -1, -2} - {7, 8}
+    assert {r.id for r in other.read("days", ["it's 6", "it's 7", "it's 8"]).collect()} == {6, -1}
+    assert store.superseded() == []
+    with pytest.raises(Exception, match="not replaced"):
+        store.publish({"days": (new, ["new"])})
+    assert other.read("days").count() == 300
+    store.publish({"days": (new, None)})
+    assert len(store.superseded()) >= 2 and other.read("days").count() == 2
