repriced_sale_days: price sales with and without live changes in one pass

Symptom: The report shuffled about 12 times the size of its input.
Evidence: Each sale was priced by two separate runs, and each run shuffled all price changes twice, raw and as hourly summaries: 949 MB shuffled and 19.3 million rows read for 0.08 GB.
Fix: One run now finds both prices, and its summaries and windows read a single exchange of the changes, which all other pricing reports use too.
Effect: at 1 GB of input CPU 1436 -> 888 s, shuffle 10.42 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 0.84 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 436 -> 407 MB; at 6 GB of input CPU 6414 -> 3608 s, shuffle 63.78 -> 20.30 GB, spill 0.00 -> 0.00 GB, read 16.93 -> 5.04 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1410 -> 887 s, shuffle 9.98 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 0.82 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 436 -> 438 MB.

@@ -16,8 +16,9 @@ into buckets (an hour by default) and work is split by (item, store, bucket):
   the bucket's closing price and opening previous price -- and a small window
   over those summaries carries the last price forward.
 
-The summaries are built with ``max_by`` aggregations, which Spark combines
-map-side, so a hot key shuffles only its summaries, never its raw rows.
+Changes are dealt to tasks once, by (item, store, bucket); the windows and the
+summaries both read them there.  Only the summaries, never a hot key's raw
+rows, are gathered by item and store.
 """
 
 from __future__ import annotations
@@ -58,28 +59,37 @@ EARLIEST_WINNER = f"named_struct('t', -unix_micros(activation_ts), 'g', {GOODNES
 KEY_SQL = "item_id, store_id"
 
 
-def bucket_summaries(changes: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Per (item, store, bucket): closing price, opening previous price and
-    first activation time.  Partial aggregation keeps hot keys cheap."""
-    return (changes
-            .selectExpr("*", f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket")
-            .groupBy(*KEY, "bucket")
-            .agg(F.expr(f"max_by(curr_price_amt, {LATEST_WINNER}) AS close_price"),
-                 F.expr(f"max_by(prev_price_amt, {EARLIEST_WINNER}) AS open_prev"),
-                 F.expr("min(activation_ts) AS first_ts")))
+def bucket_summaries(changes: DataFrame, among: dict[str, str]) -> DataFrame:
+    """Per (item, store, bucket): closing price and opening previous price.
+
+    ``among`` maps prefixes of these two columns to the changes they are taken from.
+    """
+    return changes.groupBy(*KEY, "bucket").agg(*(
+        F.expr(f"max_by({price}, CASE WHEN {which} THEN {winner} END) AS {prefix}{name}")
+        for prefix, which in among.items()
+        for name, price, winner in (("close_price", "curr_price_amt", LATEST_WINNER), ("open_prev", "prev_price_amt", EARLIEST_WINNER))))
 
 
-def price_sales_as_of(sales: DataFrame, prices: DataFrame,
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def price_sales_as_of(sales: DataFrame, prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                      known: str | None = None) -> DataFrame:
     """Add ``sale_price`` and ``price_basis`` to every sale.
 
     ``sales`` needs item_id, store_id and sale_ts; every input row comes out
     once.  ``price_basis`` is 'change' when a change at or before the sale
     time priced it, 'before_first' when the key's changes all come later (the
     first winner's previous price, possibly null), and 'none' otherwise.
+
+    ``known`` is an SQL condition on price changes.  With it, every sale also
+    gets ``known_sale_price``, its price from the changes that meet it alone.
     """
-    changes = usable_changes(prices).select(*KEY, "activation_ts", "event_id",
-                                            "prev_price_amt", "curr_price_amt")
+    # Prefixes of columns, and the changes that their prices are taken from.
+    among = {"": "true"} | ({"known_": "known"} if known else {})
+    # The summaries and the windows read one exchange of the changes.  The
+    # filter, which a join implies, keeps its plan alike for both.
+    changes = (usable_changes(prices)
+               .selectExpr(*KEY, f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket", "activation_ts", "event_id",
+                           "prev_price_amt", "curr_price_amt", *([f"({known}) AS known"] if known else []))
+               .where("bucket IS NOT NULL").repartition(*KEY, "bucket"))
     schema = sales.schema
     sale_cols = [f.name for f in schema.fields]
     others = [c for c in sale_cols if c not in KEY]
@@ -94,48 +104,40 @@ def price_sales_as_of(sales: DataFrame, prices: DataFrame,
 
     # Across buckets: for every bucket holding sales, the last closing price
     # of an earlier bucket and the key's opening previous price.
-    summaries = bucket_summaries(changes, bucket_seconds)
+    summaries = bucket_summaries(changes, among)
     markers = (priced_in.selectExpr(*KEY, f"{bucket} AS bucket").distinct()
-               .selectExpr(*KEY, "bucket", "0 AS is_change",
-                           f"CAST(NULL AS {price_type}) AS close_price",
-                           f"CAST(NULL AS {price_type}) AS open_prev")
-               .unionByName(summaries.selectExpr(*KEY, "bucket", "1 AS is_change",
-                                                 "close_price", "open_prev")))
+               .selectExpr(*KEY, "bucket", "0 AS is_change")
+               .unionByName(summaries.withColumn("is_change", F.lit(1)), allowMissingColumns=True))
     carry = (markers
-             .selectExpr(
-                 *KEY, "bucket", "is_change",
-                 f"last(close_price, true) OVER (PARTITION BY {KEY_SQL} ORDER BY bucket, "
-                 "is_change ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carry_price",
-                 "min(CASE WHEN is_change = 1 THEN named_struct('bucket', bucket, "
-                 f"'open_prev', open_prev) END) OVER (PARTITION BY {KEY_SQL}) AS first_change")
-             .where("is_change = 0")
-             .selectExpr(*KEY, "bucket", "carry_price", "first_change.open_prev AS first_prev",
-                         "first_change IS NOT NULL AS has_change"))
+             .selectExpr(*KEY, "bucket", "is_change", *(
+                 x for p in among for x in (
+                     f"last({p}close_price, true) OVER (PARTITION BY {KEY_SQL} ORDER BY bucket, "
+                     f"is_change ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS {p}carry_price",
+                     f"min(CASE WHEN {p}close_price IS NOT NULL THEN named_struct('bucket', bucket, "
+                     f"'open_prev', {p}open_prev) END) OVER (PARTITION BY {KEY_SQL}) AS {p}first_change")))
+             .where("is_change = 0").drop("is_change"))
 
     # Within a bucket: order changes before sales at equal times, and among
     # tied changes put the winner last, so the last non-null change price
     # seen by a sale is the price in force.
     change_rows = changes.selectExpr(
-        *KEY, f"{time_bucket_sql('activation_ts', bucket_seconds)} AS bucket",
-        "activation_ts AS _t", "0 AS _kind", f"{GOODNESS} AS _g", "curr_price_amt AS _p",
-        *[f"CAST(NULL AS {schema[c].dataType.simpleString()}) AS {c}" for c in others])
-    goodness_type = change_rows.schema["_g"].dataType.simpleString()
+        *KEY, "bucket", "activation_ts AS _t", "0 AS _kind", f"{GOODNESS} AS _g",
+        *(f"CASE WHEN {which} THEN curr_price_amt END AS {p}_p" for p, which in among.items()))
     sale_rows = sales.selectExpr(
-        *KEY, f"{bucket} AS bucket", "sale_ts AS _t", "1 AS _kind",
-        f"CAST(NULL AS {goodness_type}) AS _g", f"CAST(NULL AS {price_type}) AS _p", *others)
-    within = (change_rows.unionByName(sale_rows)
-              .selectExpr("*", f"last(_p, true) OVER (PARTITION BY {KEY_SQL}, bucket "
-                               "ORDER BY _t, _kind, _g ROWS BETWEEN UNBOUNDED PRECEDING "
-                               "AND CURRENT ROW) AS _in_bucket")
+        *KEY, f"{bucket} AS bucket", "sale_ts AS _t", "1 AS _kind", *others).repartition(*KEY, "bucket")
+    within = (change_rows.unionByName(sale_rows, allowMissingColumns=True)
+              .selectExpr("*", *(f"last({p}_p, true) OVER (PARTITION BY {KEY_SQL}, bucket "
+                                 "ORDER BY _t, _kind, _g ROWS BETWEEN UNBOUNDED PRECEDING "
+                                 f"AND CURRENT ROW) AS {p}in_bucket" for p in among))
               .where("_kind = 1"))
 
-    change_price = "coalesce(_in_bucket, carry_price)"
+    change_price = "coalesce({0}in_bucket, {0}carry_price)"
+    price = f"CAST(coalesce({change_price}, {{0}}first_change.open_prev) AS {price_type}) AS {{0}}sale_price"
     return (within.join(carry, [*KEY, "bucket"], "left")
-            .selectExpr(*sale_cols,
-                        f"CAST(CASE WHEN {change_price} IS NOT NULL THEN {change_price} "
-                        f"WHEN has_change THEN first_prev END AS {price_type}) AS sale_price",
-                        f"CASE WHEN {change_price} IS NOT NULL THEN 'change' "
-                        "WHEN has_change THEN 'before_first' ELSE 'none' END AS price_basis"))
+            .selectExpr(*sale_cols, price.format(""),
+                        f"CASE WHEN {change_price.format('')} IS NOT NULL THEN 'change' "
+                        "WHEN first_change IS NOT NULL THEN 'before_first' ELSE 'none' END AS price_basis",
+                        *(price.format(p) for p in among if p)))
 
 
 def price_ranges(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -24,19 +24,18 @@ def repriced_sale_days(sales: DataFrame, prices: DataFrame,
     """Days whose sales change price once live changes join the history.
 
     Only sales of an item and store that has a usable live change can change
-    price, so both pricings run over those sales alone: the semi-join keeps
-    the work proportional to the live changes rather than to all of history.
+    price, so only those are priced: the semi-join keeps the work proportional
+    to the live changes rather than to all of history.  One pricing finds both
+    prices.  Each row of a repeated id is compared with all rows of that id.
     """
     usable = pricing.usable_changes(prices)
     live_keys = usable.where(F.col("source") == "live").select(*pricing.KEY).distinct()
-    affected = sales.join(live_keys, pricing.KEY, "left_semi")
-    key = ["source", "sales_id"]
-    before = (pricing.price_sales_as_of(affected, usable.where(F.col("source") == "history"),
-                                        bucket_seconds)
-              .select(*key, F.col("sale_price").alias("_before")))
-    after = pricing.price_sales_as_of(affected, usable, bucket_seconds)
-    return (after.join(before, key)
-            .where(~F.col("sale_price").eqNullSafe(F.col("_before")))
+    affected = sales.where("sales_id IS NOT NULL").join(live_keys, pricing.KEY, "left_semi")
+    priced = pricing.price_sales_as_of(affected, usable, bucket_seconds, known="source = 'history'")
+    before = "collect_list(struct(known_sale_price AS price)) OVER (PARTITION BY source, sales_id)"
+    return (priced.selectExpr("sale_date", "quantity", "sale_price", f"{before} AS before")
+            .selectExpr("sale_date", "quantity", "sale_price", "inline(before)")
+            .where("NOT (sale_price <=> price)")
             .groupBy("sale_date")
             .agg(F.count(F.lit(1)).alias("repriced_sales"),
                  F.sum("quantity").alias("repriced_units")))

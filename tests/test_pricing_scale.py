@@ -36,6 +36,13 @@ def test_price_ranges_read_each_history_once(spark, sf_dir):
     assert plan.count("FileScan") == 2  # past and live changes
 
 
+def test_two_prices_of_each_sale_take_one_pass_over_the_changes(spark, sf_dir):
+    days = jobs.repriced_sale_days(spark, sf_dir)
+    days.collect()
+    plan = days._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan.*price_history", plan)) == 1
+
+
 def test_reasons_of_changes_are_shuffled_once(spark):
     # Two equal winners at one time, a change without an id that loses to them, and a winner without a reason.
     prices = spark.createDataFrame(
