@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricepoint.operators import clustering
 from pricepoint.sources import files, warehouse
@@ -67,3 +68,13 @@ def test_small_parts_share_files_and_are_replaced_alone(spark):
     assert other.read("days").count() == 300
     store.publish({"days": (new, None)})
     assert len(store.superseded()) >= 2 and other.read("days").count() == 2
+
+
+def test_a_table_in_folders_is_written_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+    part = F.udf(lambda i: seen.add(1) or f"p{i % 60}")
+    rows = spark.range(0, 3000, 1, 4).withColumn("part", part.asNondeterministic()("id"))
+    store = PartStore(spark, tempfile.mkdtemp(prefix="parts-"))
+    store.publish({"rows": (rows, None)})
+    assert seen.value == 3000
+    assert len(store.parts("rows")) == 60 and store.read("rows", ["p7", "p9"]).count() == 100
